@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral_value() else str(v)
     if isinstance(v, (dt.datetime, dt.date)):
@@ -45,7 +45,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
@@ -68,5 +76,5 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> int:
         d_rows = sorted(d_rows, key=_key)
     assert len(s_rows) == len(d_rows), f"row counts differ: {len(s_rows)} vs {len(d_rows)}"
     for a, b in zip(s_rows, d_rows):
-        assert a == b, f"row differs:\n spark {a}\n sql   {b}"
+        assert _close(a, b), f"row differs:\n spark {a}\n sql   {b}"
     return len(s_rows)

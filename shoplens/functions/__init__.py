@@ -4,6 +4,7 @@ from shoplens.functions.columns import (
     cents,
     day_start,
     month_start,
+    ntz,
     percent,
     rounded_int,
     whole_days,
@@ -14,6 +15,7 @@ __all__ = [
     "cents",
     "day_start",
     "month_start",
+    "ntz",
     "percent",
     "rounded_int",
     "whole_days",

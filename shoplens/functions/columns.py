@@ -74,3 +74,21 @@ def whole_months(start: Column | str, end: Column | str) -> Column:
 def percent(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator x 100 as a double; NULL for a zero or NULL divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)
+
+
+def ntz(value) -> Column:
+    """A timestamp_ntz literal built from its text, independent of any time zone.
+
+    Accepts a datetime, a date (midnight) or ISO text.
+    """
+    import datetime as dt
+
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

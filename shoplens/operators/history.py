@@ -25,13 +25,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import ntz
+
 
 def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value.cast("timestamp_ntz")
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def scd_id(key: str, valid_from: Column) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import day_start
+from shoplens.functions import day_start, ntz
 
 FAILED_STATES = ("failed", "up_for_retry")
 ALERT_COLUMNS = ["alertname", "severity", "pipeline", "task", "fired_at", "resolved_at"]
@@ -25,11 +25,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def _ts(value) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def finished_attempts(runs: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def all_alerts(runs: DataFrame, as_of) -> DataFrame:
 
 
 def _epoch_us(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), ts)
 
 
 def alert_digests(alerts: DataFrame, interval_seconds: int = 10) -> DataFrame:

@@ -18,14 +18,19 @@ def _money_if_present(df: DataFrame, name: str):
     return F.lit(None).cast("decimal(10,2)").alias(name)
 
 
-def stage_orders(raw: DataFrame) -> DataFrame:
-    """order_id, customer_id, order_date (timestamp_ntz), status, total_amount in cents."""
+def stage_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """order_id, customer_id, order_date (timestamp_ntz), status, total_amount in cents.
+
+    ``keep`` names raw columns to carry along unchanged, such as loaded_at for
+    jobs that replay loads in order.
+    """
     return raw.select(
         "order_id",
         "customer_id",
         F.col("order_date").cast("timestamp_ntz").alias("order_date"),
         "status",
         _money_if_present(raw, "total_amount"),
+        *keep,
     )
 
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import ntz
 from shoplens.operators import history
 from shoplens.session import shared_dir
 from shoplens.sources import read_raw
@@ -55,7 +56,7 @@ def dump_times(extracts: DataFrame) -> list[dt.datetime]:
 
 
 def _dump(extracts: DataFrame, ts) -> DataFrame:
-    return extracts.where(F.col("extract_ts") == F.lit(ts).cast("timestamp_ntz")).select(*EXTRACT_COLUMNS)
+    return extracts.where(F.col("extract_ts") == ntz(ts)).select(*EXTRACT_COLUMNS)
 
 
 def snapshot_initial(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def replay_dumps(spark: SparkSession, extracts: DataFrame, root: str) -> DataFra
             continue
         dump = _dump(extracts, ts)
         _, rejected = history.split_source(dump, "customer_id", "updated_at")
-        rejected.withColumn("extract_ts", F.lit(ts).cast("timestamp_ntz")).write.mode("overwrite").parquet(
+        rejected.withColumn("extract_ts", ntz(ts)).write.mode("overwrite").parquet(
             f"{root}/quarantine/extract={ts:%Y%m%dT%H%M%S}"
         )
         if current is None:
@@ -166,7 +167,7 @@ def dim_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from shoplens.operators import staging
 
     raw = read_raw(spark, base_dir, "shop_orders")
-    staged = staging.stage_orders(raw).withColumn("loaded_at", raw["loaded_at"])
+    staged = staging.stage_orders(raw, keep=("loaded_at",))
     return dimension_history(staged)
 
 
@@ -175,7 +176,7 @@ def merge_load_day(spark: SparkSession, orders: DataFrame, day: dt.date, store:
     from shoplens.operators import sales
 
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    loaded = orders.where(F.col("loaded_at") <= F.lit(end).cast("timestamp_ntz"))
+    loaded = orders.where(F.col("loaded_at") <= ntz(end))
     dim = sales.customer_dimension(loaded).where(
         F.col("customer_id").isNotNull() & F.col("last_order_date").isNotNull()
     )

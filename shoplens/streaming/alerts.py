@@ -28,7 +28,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions import ntz
 from shoplens.operators.monitoring import FAILED_STATES
-from shoplens.streaming.common import EPOCH, event_time, read_batches, read_landing_stream, write_batch
+from shoplens.streaming.common import (
+    EPOCH,
+    after_watermark,
+    event_time,
+    read_batches,
+    read_landing_stream,
+    write_batch,
+)
 
 HOUR = 3_600_000_000
 OUTPUT_SCHEMA = (
@@ -150,7 +157,7 @@ def alert_events(runs: DataFrame, lateness: str = "10 minutes", max_silence_hour
         runs.where(F.col("finished_at").isNotNull())
         .withColumn("_event", event_time("finished_at"))
         .withWatermark("_event", lateness)
-        .where(F.col("dag_id").isNotNull())
+        .where(after_watermark(F.col("dag_id").isNotNull()))
         .select(
             "_event", "dag_id", "task_id", "attempt_id", "try_number", "state",
             F.timestamp_diff("MICROSECOND", epoch, F.col("finished_at")).alias("finish_us"),

@@ -36,6 +36,17 @@ def zoneless(col: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), ntz(EPOCH))
 
 
+def after_watermark(condition: Column, event_column: str = "_event") -> Column:
+    """A row filter that stays above the watermark.
+
+    Spark pushes a filter that does not read the event-time column below the
+    watermark, and down into the file scan, where it would also hide the rows
+    that only carry event time. Mentioning the (never NULL) event-time column
+    keeps the filter after the watermark has seen every row.
+    """
+    return condition | F.col(event_column).isNull()
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's output to its own folder, replacing an earlier attempt of it.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.monitoring import FAILED_STATES, seconds_between
-from shoplens.streaming.common import event_time, read_landing_stream, run_available, zoneless
+from shoplens.streaming.common import after_watermark, event_time, read_landing_stream, run_available, zoneless
 
 METRIC_COLUMNS = ["window_start", "dag_id", "task_id", "runs", "failures", "avg_duration_s", "max_duration_s"]
 
@@ -21,7 +21,9 @@ def task_metrics_stream(runs: DataFrame, lateness: str = "10 minutes") -> DataFr
     """
     timed = runs.where(F.col("finished_at").isNotNull()).withColumn("_event", event_time("finished_at"))
     watermarked = timed.withWatermark("_event", lateness)
-    attempts = watermarked.where(F.col("attempt_id").isNotNull()).dropDuplicates(["attempt_id", "_event"])
+    attempts = watermarked.where(after_watermark(F.col("attempt_id").isNotNull())).dropDuplicates(
+        ["attempt_id", "_event"]
+    )
     duration = seconds_between(F.col("started_at"), F.col("finished_at"))
     agg = attempts.groupBy(F.window("_event", "1 day").alias("_w"), "dag_id", "task_id").agg(
         F.count(F.lit(1)).alias("runs"),

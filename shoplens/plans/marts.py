@@ -199,3 +199,14 @@ def order_lines_joined(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched(spark, base_dir)
+
+
+MODEL_CUTOFF = "2025-07-01"
+
+
+def ltv_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime-value predictions for every customer from a model trained on orders before mid-2025."""
+    from shoplens.operators import ltv_model
+
+    frame = ltv_model.training_frame(enriched(spark, base_dir), staged_orders(spark, base_dir), MODEL_CUTOFF)
+    return ltv_model.train_and_score(frame)

@@ -20,8 +20,6 @@ are rejected: they produce no version and leave their key untouched.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

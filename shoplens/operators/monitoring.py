@@ -7,12 +7,11 @@ alertname, severity, pipeline, task, fired_at, resolved_at.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import day_start, ntz
+from shoplens.operators.ranking import with_running_sums
 
 FAILED_STATES = ("failed", "up_for_retry")
 ALERT_COLUMNS = ["alertname", "severity", "pipeline", "task", "fired_at", "resolved_at"]
@@ -80,13 +79,22 @@ def staleness_alerts(runs: DataFrame, as_of, max_silence_hours: int = 25) -> Dat
 
     A gap between consecutive finishes a < b longer than the threshold fires
     at a + threshold and resolves at b; a final gap up to ``as_of`` stays open.
-    Finishes are reduced to distinct (dag, time) pairs before the per-job
-    window, which then holds one row per distinct finish time of that job.
+    Distinct (job, finish time) pairs get global positions from a distributed
+    sort, and each finish finds the next one of its job by an equi-join on
+    (job, position + 1), so no job's history has to fit in one task.
     """
     limit_us = max_silence_hours * HOUR_US
-    finishes = runs.where(F.col("finished_at").isNotNull()).select("dag_id", "finished_at").distinct()
-    w = Window.partitionBy("dag_id").orderBy("finished_at")
-    nxt = finishes.withColumn("_next", F.lead("finished_at").over(w))
+    finishes = (
+        runs.where(F.col("finished_at").isNotNull()).select("dag_id", "finished_at").distinct()
+        .withColumn("_one", F.lit(1))
+    )
+    pos = with_running_sums(finishes, [F.asc_nulls_first("dag_id"), F.asc("finished_at")], {"_pos": "_one"})
+    following = pos.select(
+        F.col("dag_id").alias("_d"), (F.col("_pos") - 1).alias("_p"), F.col("finished_at").alias("_next")
+    )
+    nxt = pos.join(
+        following, (pos["dag_id"].eqNullSafe(following["_d"])) & (pos["_pos"] == following["_p"]), "left"
+    )
     end = F.coalesce(F.col("_next"), _ts(as_of))
     gap = F.timestamp_diff("MICROSECOND", F.col("finished_at"), end)
     return nxt.where(gap > limit_us).select(
@@ -102,28 +110,53 @@ def staleness_alerts(runs: DataFrame, as_of, max_silence_hours: int = 25) -> Dat
 def failure_alerts(runs: DataFrame) -> DataFrame:
     """Critical alerts per (dag, task): a run of consecutive failures is one alert,
     fired at its first failure and resolved by the next success.
+
+    Attempts are ordered by (dag, task, finish, try, attempt) with a
+    distributed sort that also counts successes so far. A failure starts an
+    alert when the attempt just before it (position - 1, same task) is not a
+    failure; it resolves at the task's success numbered one past its count.
+    Both lookups are equi-joins on unique keys, so a task holding a large
+    share of the log is spread over many tasks.
     """
-    attempts = finished_attempts(runs).where(F.col("state").isin("success", *FAILED_STATES))
-    w = Window.partitionBy("dag_id", "task_id").orderBy("finished_at", "try_number", "attempt_id")
     failed = F.col("state").isin(*FAILED_STATES)
-    marked = attempts.select(
-        "dag_id",
-        "task_id",
-        "finished_at",
-        failed.alias("_failed"),
-        F.lag(failed.cast("int")).over(w).alias("_prev_failed"),
-        F.min(F.when(~failed, F.col("finished_at"))).over(
-            w.rowsBetween(1, Window.unboundedFollowing)
-        ).alias("_next_success"),
-    )
-    starts = marked.where(F.col("_failed") & F.coalesce(F.col("_prev_failed") == 0, F.lit(True)))
-    return starts.select(
+    attempts = finished_attempts(runs).where(F.col("state").isin("success", *FAILED_STATES)).select(
+        "dag_id", "task_id", "finished_at", "try_number", "attempt_id",
+        failed.cast("int").alias("_failed"), (~failed).cast("int").alias("_success"), F.lit(1).alias("_one"),
+    )
+    order = [F.asc_nulls_first(c) for c in ("dag_id", "task_id", "finished_at", "try_number", "attempt_id")]
+    pos = with_running_sums(attempts, order, {"_pos": "_one", "_wins": "_success"})
+    same_task = ["dag_id", "task_id"]
+    previous = pos.select(
+        *[F.col(c).alias(f"_p_{c}") for c in same_task], (F.col("_pos") + 1).alias("_p_pos"),
+        F.col("_failed").alias("_prev_failed"),
+    )
+    failures = pos.where(F.col("_failed") == 1)
+    with_prev = failures.join(
+        previous,
+        failures["dag_id"].eqNullSafe(previous["_p_dag_id"]) & failures["task_id"].eqNullSafe(previous["_p_task_id"])
+        & (failures["_pos"] == previous["_p_pos"]),
+        "left",
+    )
+    starts = with_prev.where(F.coalesce(F.col("_prev_failed"), F.lit(0)) == 0).select(
+        "dag_id", "task_id", "finished_at", (F.col("_wins") + 1).alias("_next_win")
+    )
+    wins = pos.where(F.col("_success") == 1).select(
+        F.col("dag_id").alias("_w_dag_id"), F.col("task_id").alias("_w_task_id"), F.col("_wins").alias("_w"),
+        F.col("finished_at").alias("resolved_at"),
+    )
+    resolved = starts.join(
+        wins,
+        starts["dag_id"].eqNullSafe(wins["_w_dag_id"]) & starts["task_id"].eqNullSafe(wins["_w_task_id"])
+        & (starts["_next_win"] == wins["_w"]),
+        "left",
+    )
+    return resolved.select(
         F.lit("TaskFailed").alias("alertname"),
         F.lit("critical").alias("severity"),
         F.col("dag_id").alias("pipeline"),
         F.col("task_id").alias("task"),
         F.col("finished_at").alias("fired_at"),
-        F.col("_next_success").alias("resolved_at"),
+        F.col("resolved_at"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
-from shoplens.operators.ranking import with_global_rank, with_running_sum
+from shoplens.operators.ranking import ranked_with_total, with_running_sum
 
 QUANTILES = (("p05", 0.05), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p95", 0.95))
 
@@ -141,8 +141,7 @@ def _exact_quantiles(df: DataFrame, name: str) -> DataFrame:
     """
     x = F.col(f"`{name}`").cast("double")
     values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    ranked = with_global_rank(values, [F.asc("x")], "_rank")
-    n = ranked.count()
+    ranked, n = ranked_with_total(values, [F.asc("x")], "_rank")
     if n == 0:
         return df.sparkSession.range(1).select(
             *[F.lit(None).cast("double").alias(k) for k, _ in QUANTILES], F.lit(None).cast("double").alias("iqr")

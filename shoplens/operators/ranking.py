@@ -41,12 +41,18 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str) -> DataF
     ``order`` must be a total order (end it with a unique key) for the result
     to be deterministic.
     """
+    return ranked_with_total(df, order, rank_col)[0]
+
+
+def ranked_with_total(df: DataFrame, order: list[Column], rank_col: str) -> tuple[DataFrame, int]:
+    """:func:`with_global_rank` and the number of rows, read from the per-partition counts."""
     tagged = _sorted_and_tagged(df, order)
     counts = tagged.groupBy(_partition_of(F.col("_tag")).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_n", "_offset")
+    offsets = _offsets(counts, "_n", "_offset").cache()
+    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
     joined = tagged.join(F.broadcast(offsets), _partition_of(tagged["_tag"]) == offsets["_part"], "inner")
     rank = F.col("_offset") + F.col("_tag").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1)
-    return joined.withColumn(rank_col, rank).drop("_tag", "_part", "_offset")
+    return joined.withColumn(rank_col, rank).drop("_tag", "_part", "_offset"), int(total)
 
 
 def tile_of_rank(rank: Column, n: int, tiles: int) -> Column:
@@ -70,16 +76,31 @@ def with_running_sum(df: DataFrame, order: list[Column], value: str, out: str) -
     Equivalent to ``sum(value) OVER (ORDER BY ... ROWS UNBOUNDED PRECEDING)``:
     a local running sum per sort partition plus that partition's offset.
     """
+    return with_running_sums(df, order, {out: value})
+
+
+def with_running_sums(df: DataFrame, order: list[Column], sums: dict[str, str]) -> DataFrame:
+    """Add several running sums ``{output: value column}`` over one distributed sort."""
     tagged = _sorted_and_tagged(df, order)
     part = _partition_of(F.col("_tag"))
-    sums = tagged.groupBy(part.alias("_part")).agg(F.sum(value).alias("_s"))
-    offsets = _offsets(sums, "_s", "_offset")
+    names = list(sums.items())
+    per_part = tagged.groupBy(part.alias("_part")).agg(
+        *[F.sum(value).alias(f"_s{i}") for i, (_, value) in enumerate(names)]
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per sort partition: a single-partition window is bounded here
+    offsets = per_part.select(
+        "_part", *[F.coalesce(F.sum(f"_s{i}").over(before), F.lit(0)).alias(f"_o{i}") for i in range(len(names))]
+    )
     local = Window.partitionBy("_part").orderBy("_tag").rowsBetween(Window.unboundedPreceding, 0)
-    running = tagged.withColumn("_part", part).withColumn("_local", F.sum(value).over(local))
+    running = tagged.withColumn("_part", part)
+    for i, (_, value) in enumerate(names):
+        running = running.withColumn(f"_l{i}", F.sum(value).over(local))
     joined = running.join(F.broadcast(offsets), "_part", "inner")
-    value_type = df.schema[value].dataType
-    total = (F.col("_offset") + F.col("_local")).cast(_widened(value_type))
-    return joined.withColumn(out, total).drop("_tag", "_part", "_offset", "_local")
+    for i, (out, value) in enumerate(names):
+        joined = joined.withColumn(out, (F.col(f"_o{i}") + F.col(f"_l{i}")).cast(_widened(df.schema[value].dataType)))
+    drop = ["_tag", "_part"] + [f"_o{i}" for i in range(len(names))] + [f"_l{i}" for i in range(len(names))]
+    return joined.drop(*drop)
 
 
 def _widened(dtype):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import tile_of_rank, with_global_rank
+from shoplens.operators.ranking import ranked_with_total, tile_of_rank, with_global_rank
 
 # Segment rules, first match wins: (name, recency rule, frequency rule, monetary rule)
 SEGMENT_RULES = (
@@ -29,13 +29,12 @@ def rfm_metrics(enriched: DataFrame) -> DataFrame:
 
 
 def _scored(metrics: DataFrame, tiles: int, recent_is_high: bool) -> DataFrame:
-    n = metrics.count()
     tie = F.asc_nulls_last("customer_id")
     recency_order = [
         F.asc_nulls_first("last_order_date") if recent_is_high else F.desc_nulls_first("last_order_date"),
         tie,
     ]
-    ranked = with_global_rank(metrics, recency_order, "_r_rank")
+    ranked, n = ranked_with_total(metrics, recency_order, "_r_rank")
     ranked = with_global_rank(ranked, [F.asc_nulls_last("frequency"), tie], "_f_rank")
     ranked = with_global_rank(ranked, [F.asc_nulls_last("monetary"), tie], "_m_rank")
     return ranked.select(

@@ -88,3 +88,20 @@ def append_results(df: DataFrame, target: str, run_id: str) -> None:
            .write.mode("overwrite").partitionBy("run_id").parquet(target))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def publish_table(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Store a mart as a catalog table ``layer.name`` by full refresh.
+
+    The schema (namespace) is created when missing; the table is replaced
+    in full, optionally partitioned so readers can prune by those columns.
+    Returns the qualified table name.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    qualified = f"`{layer}`.`{name}`"
+    writer.saveAsTable(qualified)
+    return qualified

@@ -21,8 +21,12 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
 def _sorted_and_tagged(df: DataFrame, order: list[Column]) -> DataFrame:
-    tagged = df.orderBy(*order).withColumn("_tag", F.monotonically_increasing_id())
-    return tagged.checkpoint(eager=True)
+    # persisted first, so writing the checkpoint reads the sorted rows instead of sorting again
+    tagged = df.orderBy(*order).withColumn("_tag", F.monotonically_increasing_id()).persist()
+    try:
+        return tagged.checkpoint(eager=True)
+    finally:
+        tagged.unpersist()
 
 
 def _partition_of(tag: Column) -> Column:

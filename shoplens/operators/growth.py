@@ -56,6 +56,7 @@ def sales_dynamics_calendar(monthly: DataFrame) -> DataFrame:
     prev_y = monthly.select(
         F.add_months("month", 12).cast("timestamp_ntz").alias("month"), F.col("revenue").alias("prev_year_revenue")
     ).where(F.col("month").isNotNull())
+    # one row per calendar month: bounded by the calendar, so safe to broadcast
     joined = monthly.join(F.broadcast(prev_m), "month", "left").join(F.broadcast(prev_y), "month", "left")
     return joined.select(
         "month",

@@ -20,7 +20,7 @@ are rejected: they produce no version and leave their key untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import ntz
@@ -39,10 +39,13 @@ def scd_id(key: str, valid_from: Column) -> Column:
 def split_source(source: DataFrame, key: str, updated_at: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with a reason).
 
-    The per-key count is a window over the key, so accepted and rejected rows
-    come from one shuffle of the source.
+    Keys are counted by a grouped aggregation (partial counts before the
+    shuffle) and the counts joined back on the key, so a key repeated across a
+    large share of the source is counted without gathering its rows in one
+    task; adaptive execution splits that key's join partition.
     """
-    counted = source.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    copies = source.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = source.join(copies, source[key].eqNullSafe(copies["_k"]), "left").drop("_k")
     reason = (
         F.when(F.col(key).isNull(), F.lit("null key"))
         .when(F.col("_copies") > 1, F.lit("repeated key"))

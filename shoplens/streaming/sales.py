@@ -34,6 +34,7 @@ def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir
 
     stored = read_batches(spark, partials_dir, _parse_datatype_string(PARTIAL_SCHEMA))
     touched = stored.where(F.col("batch") == batch_id).select(_day_key("sales_day").alias("day_key")).distinct()
+    # the days one batch touches: bounded by the calendar
     days = stored.withColumn("day_key", _day_key("sales_day")).join(F.broadcast(touched), "day_key", "left_semi")
     kpi = days.groupBy("day_key", "sales_day").agg(
         F.count_distinct("order_id").alias("orders_count"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the first two customer dumps' history."""
+"""The same results stated in SQL (DuckDB dialect): the first two customer dumps' history."""
 
 _DUMPS = """
 WITH t AS (SELECT DISTINCT extract_ts FROM customer_extracts),

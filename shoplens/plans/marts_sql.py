@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marts, used to test the Spark plans.
+"""The same results stated in SQL (DuckDB dialect), used to test the Spark plans of the marts.
 
 Each constant computes one mart from the raw tables registered as views
 under their own names. Money is cast through its shortest decimal text,

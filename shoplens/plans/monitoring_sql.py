@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scheduler-log metrics and alerts."""
+"""The same results stated in SQL (DuckDB dialect): the scheduler-log metrics and alerts."""
 
 ALERTS = """
 WITH fin AS (SELECT DISTINCT dag_id, finished_at FROM task_runs WHERE finished_at IS NOT NULL),

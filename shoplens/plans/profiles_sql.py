@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiles."""
+"""The same results stated in SQL (DuckDB dialect): the profiles."""
 
 PROFILE_TABLE_SQL = """
 WITH g AS (

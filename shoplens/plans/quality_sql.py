@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order checks."""
+"""The same results stated in SQL (DuckDB dialect): the order checks."""
 
 CHECK_UNIQUE_SQL = """
 WITH v AS (SELECT order_id, COUNT(*) AS n FROM shop_orders GROUP BY order_id),

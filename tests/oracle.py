@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with reference SQL run by DuckDB on the same tables."""
+"""Compare a Spark DataFrame with SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

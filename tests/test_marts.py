@@ -1,4 +1,4 @@
-"""Each mart equals its reference SQL on the regular and the odd tables."""
+"""Each mart equals its SQL statement on the regular and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Profiles equal their reference SQL; approximate ones stay within their bounds."""
+"""Profiles equal their SQL statement; approximate ones stay within their bounds."""
 
 import pandas as pd
 import pytest

@@ -58,12 +58,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All batches written by :func:`write_batch`, with their batch number."""
+    from pyspark.sql.types import LongType, StructField, StructType
     from pyspark.sql.utils import AnalysisException
 
+    with_batch = StructType([*schema.fields, StructField("batch", LongType(), True)])
     try:
-        return spark.read.schema(schema.add("batch", "long")).parquet(root)
+        return spark.read.schema(with_batch).parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], with_batch)
 
 
 def run_available(query: StreamingQuery) -> None:

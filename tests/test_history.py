@@ -113,3 +113,18 @@ def test_dimension_history_equals_nightly_merges(spark, tmp_path):
     assert sorted(rows_of_spark(closed_form.select(cols))[1], key=str) == \
         sorted(rows_of_spark(nightly.select(cols))[1], key=str)
     assert closed_form.where("customer_id = 'c1'").count() == 3
+
+
+def test_dimension_history_equals_nightly_merges_on_odd_tables(spark, odd_dir, tmp_path):
+    from shoplens.operators import staging
+
+    raw = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    orders = staging.stage_orders(raw, keep=("loaded_at",))
+    days = [r[0] for r in orders.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").limit(20).collect()]
+    first_days = orders.where(F.to_date("loaded_at") <= F.lit(days[-1]))
+    cols = ["customer_id", "first_order_date", "last_order_date", "total_orders", "lifetime_value",
+            "valid_from", "valid_to"]
+    closed_form = hplans.dimension_history(first_days).select(cols)
+    nightly = hplans.nightly_dimension_history(spark, first_days, str(tmp_path / "dim")).select(cols)
+    assert sorted(rows_of_spark(closed_form)[1], key=str) == sorted(rows_of_spark(nightly)[1], key=str)
+    _laws(nightly.withColumn("scd_id", F.concat_ws("|", "customer_id", F.col("valid_from").cast("string"))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import month_start, percent
@@ -23,31 +23,28 @@ def cohort_sizes(cohorts: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Distinct buyers per (cohort month, order month) and their share of the cohort.
 
-    Orders are reduced to distinct (customer, order month) pairs first, then
-    each customer's cohort is the minimum order date over a window partitioned
-    by customer, which reuses the shuffle of that reduction instead of joining
-    orders to a separate cohort table. Rows with a NULL customer or a NULL
-    cohort drop out. Months without buyers have no row.
+    Orders are reduced to distinct (customer, order month) pairs, with the
+    first order time in each; a customer's cohort is the earliest of those,
+    taken over a window partitioned by customer (one row per active month).
+    Every member of a cohort buys in the cohort's own month, so the cohort
+    size is that month's active count, read with a window per cohort instead
+    of aggregating the orders a second time. Rows with a NULL customer or a
+    NULL cohort drop out; months without buyers have no row.
     """
-    cohorts = customer_cohorts(orders)
-    sizes = cohort_sizes(cohorts).where(F.col("cohort_month").isNotNull())
     activity = (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", month_start("order_date").alias("order_month"))
         .agg(F.min("order_date").alias("_first_in_month"))
     )
-    from pyspark.sql import Window
-
     per_customer = Window.partitionBy("customer_id")
     with_cohort = activity.withColumn(
         "cohort_month", month_start(F.min("_first_in_month").over(per_customer))
     ).where(F.col("cohort_month").isNotNull())
-    active = with_cohort.groupBy("cohort_month", "order_month").agg(
-        F.count(F.lit(1)).alias("active")
-    )
-    # one row per calendar month with buyers: small, bounded by the calendar
+    active = with_cohort.groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active"))
+    per_cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active"))).over(per_cohort)
     return (
-        active.join(F.broadcast(sizes), "cohort_month", "inner")
+        active.withColumn("cohort_size", size)
         .select(
             "cohort_month",
             "order_month",

@@ -49,15 +49,26 @@ def sales_dynamics(monthly: DataFrame) -> DataFrame:
 
 
 def sales_dynamics_calendar(monthly: DataFrame) -> DataFrame:
-    """Growth against the true previous calendar month and the same month a year earlier."""
-    prev_m = monthly.select(
-        F.add_months("month", 1).cast("timestamp_ntz").alias("month"), F.col("revenue").alias("prev_month_revenue")
-    ).where(F.col("month").isNotNull())
-    prev_y = monthly.select(
-        F.add_months("month", 12).cast("timestamp_ntz").alias("month"), F.col("revenue").alias("prev_year_revenue")
-    ).where(F.col("month").isNotNull())
-    # one row per calendar month: bounded by the calendar, so safe to broadcast
-    joined = monthly.join(F.broadcast(prev_m), "month", "left").join(F.broadcast(prev_y), "month", "left")
+    """Growth against the true previous calendar month and the same month a year earlier.
+
+    Months are numbered (12 x year + month) and a RANGE frame of exactly one
+    or twelve months back picks the earlier month's revenue when that month
+    has a row, so the monthly revenue is computed once. The window holds one
+    row per calendar month.
+    """
+    index = F.year("month") * 12 + F.month("month")
+    order = Window.orderBy(F.col("_m").asc_nulls_last())
+
+    def back(months: int):
+        value = F.max("revenue").over(order.rangeBetween(-months, -months))
+        return F.when(F.col("_m").isNotNull(), value)
+
+    joined = monthly.withColumn("_m", index).select(
+        "month",
+        "revenue",
+        back(1).alias("prev_month_revenue"),
+        back(12).alias("prev_year_revenue"),
+    )
     return joined.select(
         "month",
         "revenue",

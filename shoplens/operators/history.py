@@ -36,24 +36,39 @@ def scd_id(key: str, valid_from: Column) -> Column:
     return F.md5(text)
 
 
+def keyed_source(source: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """One row per source key: ``_k``, its row count ``_copies``, its row ``_row`` and ``_ok``.
+
+    ``_row`` is exact when the key has one row; ``_ok`` marks keys that are
+    accepted (not NULL, one row, updated_at present). One grouped
+    aggregation with partial counts, so a heavily repeated key stays cheap.
+    """
+    grouped = source.groupBy(F.col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first(F.struct(*source.columns)).alias("_row"),
+    )
+    ok = F.col("_k").isNotNull() & (F.col("_copies") == 1) & F.col(f"_row.{updated_at}").isNotNull()
+    return grouped.withColumn("_ok", ok)
+
+
 def split_source(source: DataFrame, key: str, updated_at: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with a reason).
 
-    Keys are counted by a grouped aggregation (partial counts before the
-    shuffle) and the counts joined back on the key, so a key repeated across a
-    large share of the source is counted without gathering its rows in one
-    task; adaptive execution splits that key's join partition.
+    Accepted rows come straight from the per-key aggregation; rejected rows
+    are the source rows of the other keys, found by a semi-join on the key,
+    and are only computed when asked for (a quarantine table).
     """
-    copies = source.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_copies"))
-    counted = source.join(copies, source[key].eqNullSafe(copies["_k"]), "left").drop("_k")
+    keyed = keyed_source(source, key, updated_at)
+    accepted = keyed.where(F.col("_ok")).select("_row.*")
+    bad = keyed.where(~F.col("_ok")).select("_k", "_copies")
+    rows = source.join(bad, source[key].eqNullSafe(bad["_k"]), "left_semi")
+    counted = rows.join(bad, rows[key].eqNullSafe(bad["_k"]), "inner")
     reason = (
         F.when(F.col(key).isNull(), F.lit("null key"))
         .when(F.col("_copies") > 1, F.lit("repeated key"))
-        .when(F.col(updated_at).isNull(), F.lit("null updated_at"))
+        .otherwise(F.lit("null updated_at"))
     )
-    marked = counted.withColumn("_reason", reason)
-    accepted = marked.where(F.col("_reason").isNull()).drop("_copies", "_reason")
-    rejected = marked.where(F.col("_reason").isNotNull()).drop("_copies").withColumnRenamed("_reason", "reason")
+    rejected = counted.withColumn("reason", reason).drop("_k", "_copies")
     return accepted, rejected
 
 
@@ -80,10 +95,11 @@ def snapshot_merge(
 ) -> DataFrame:
     """The whole history after merging ``source`` (see the module rules).
 
-    One full outer join of the open versions with the accepted source rows
-    decides every key; closed versions pass through untouched. Only keys that
-    are new to the open set are checked against closed history, through a
-    join with the distinct closed keys.
+    The source is reduced to one row per key (its row, its copies and
+    whether it is accepted); one full outer join of the open versions with
+    that decides every key, and closed versions pass through untouched. Only
+    keys that are new to the open set are checked against closed history,
+    through a join with the distinct closed keys.
     """
     columns = columns or [c for c in history.columns if c not in ("scd_id", "valid_from", "valid_to")]
     out_cols = [*columns, "scd_id", "valid_from", "valid_to"]
@@ -91,36 +107,35 @@ def snapshot_merge(
         raise ValueError("close_deleted needs run_ts")
     run = _ts(run_ts) if run_ts is not None else None
 
-    accepted, rejected = split_source(source.select(*columns), key, updated_at)
-    rejected_keys = rejected.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_rejected", F.lit(True))
+    keyed = keyed_source(source.select(*columns), key, updated_at)
 
     closed = history.where(F.col("valid_to").isNotNull()).select(*out_cols)
     open_ = history.where(F.col("valid_to").isNull()).select(*out_cols)
 
     o = open_.select(F.col(key).alias("_k"), F.struct(*out_cols).alias("_o"))
-    s = accepted.select(F.col(key).alias("_k"), F.struct(*columns).alias("_s"))
-    j = o.join(s, "_k", "full_outer").join(rejected_keys.withColumnRenamed(key, "_k"), "_k", "left")
+    s = keyed.select("_k", F.col("_copies"), F.when(F.col("_ok"), F.col("_row")).alias("_s"))
+    j = o.join(s, "_k", "full_outer")
 
     has_open = F.col("_o").isNotNull()
+    in_source = F.col("_copies").isNotNull()
     has_src = F.col("_s").isNotNull()
-    newer = F.col(f"_s.{updated_at}") > F.col("_o.valid_from")
+    newer = has_src & (F.col(f"_s.{updated_at}") > F.col("_o.valid_from"))
 
-    # open versions that stay as they are
-    keep = j.where(has_open & (~has_src | ~newer))
+    # open versions that stay as they are; a rejected key counts as present
+    keep = j.where(has_open & ~newer)
     if close_deleted:
-        deleted = keep.where(~has_src & F.col("_rejected").isNull())
-        kept = keep.where(has_src | F.col("_rejected").isNotNull()).select("_o.*")
-        closed_deleted = deleted.select(
+        closed_deleted = keep.where(~in_source).select(
             *[F.col(f"_o.{c}") for c in columns],
             F.col("_o.scd_id"),
             F.col("_o.valid_from"),
             F.greatest(run, F.col("_o.valid_from")).alias("valid_to"),
         )
+        kept = keep.where(in_source).select("_o.*")
     else:
         kept = keep.select("_o.*")
         closed_deleted = None
 
-    updated = j.where(has_open & has_src & newer)
+    updated = j.where(has_open & newer)
     closed_by_update = updated.select(
         *[F.col(f"_o.{c}") for c in columns],
         F.col("_o.scd_id"),

@@ -45,24 +45,6 @@ class QualityGateError(RuntimeError):
         self.summary = summary
 
 
-def _verdict(considered: Column, unexpected: Column, mostly: float) -> Column:
-    share_failed = F.try_divide(unexpected.cast("double"), considered.cast("double"))
-    return F.when(considered == 0, F.lit(True)).otherwise(F.lit(1.0) - share_failed >= F.lit(float(mostly)))
-
-
-def _finish(agg: DataFrame, spec: CheckSpec, considered: Column) -> DataFrame:
-    return agg.select(
-        F.lit(spec.check_type).alias("check_name"),
-        F.lit(spec.column_name).alias("column_name"),
-        F.col("element_count"),
-        F.col("missing_count"),
-        F.col("unexpected_count"),
-        (F.try_divide(F.col("unexpected_count").cast("double"), considered.cast("double")) * F.lit(100.0))
-        .alias("unexpected_percent"),
-        _verdict(considered, F.col("unexpected_count"), spec.mostly).alias("success"),
-    )
-
-
 def _row_level_aggregates(spec: CheckSpec, i: int) -> list[Column]:
     c = F.col(spec.column_name)
     missing = F.count_if(c.isNull()).alias(f"_m{i}")
@@ -75,22 +57,9 @@ def _row_level_aggregates(spec: CheckSpec, i: int) -> list[Column]:
     raise ValueError(f"not a row-level check: {spec.check_type}")
 
 
-def _unique_counts(df: DataFrame, column: str) -> DataFrame:
-    """element, missing and unexpected counts of one column's uniqueness."""
-    per_value = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("element_count"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-        .alias("missing_count"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
-        .cast("bigint").alias("unexpected_count"),
-    )
-
-
 def check_unique(df: DataFrame, column: str, mostly: float = 1.0) -> DataFrame:
     """Every non-NULL row whose value occurs more than once is unexpected."""
-    spec = CheckSpec("unique", column, mostly)
-    return _finish(_unique_counts(df, column), spec, F.col("element_count") - F.col("missing_count"))
+    return run_checks(df, [CheckSpec("unique", column, mostly)])
 
 
 def check_not_null(df: DataFrame, column: str, mostly: float = 1.0) -> DataFrame:
@@ -105,45 +74,85 @@ def check_accepted_values(df: DataFrame, column: str, values, mostly: float = 1.
     return run_checks(df, [spec])
 
 
-def _considered(spec: CheckSpec) -> Column:
-    if spec.check_type == "not_null":
-        return F.col("element_count")
-    return F.col("element_count") - F.col("missing_count")
+def _row_level_counts(df: DataFrame, specs: list[tuple[int, CheckSpec]]) -> DataFrame:
+    """One aggregation pass for every NULL and accepted-value check on a table, one row per check."""
+    aggs = [F.count(F.lit(1)).alias("element_count")]
+    for i, s in specs:
+        aggs.extend(_row_level_aggregates(s, i))
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(i).alias("_spec"),
+            F.col("element_count").alias("element_count"),
+            F.col(f"_m{i}").cast("bigint").alias("missing_count"),
+            F.col(f"_u{i}").cast("bigint").alias("unexpected_count"),
+        )
+        for i, _ in specs
+    ]
+    return wide.select(F.inline(F.array(*rows)))
+
+
+def _unique_counts_many(df: DataFrame, specs: list[tuple[int, CheckSpec]]) -> DataFrame:
+    """Every uniqueness check on a table from one scan and one grouped count.
+
+    Each row contributes one (check, value) pair per checked column; values
+    are compared as text, which keeps equality for every column type. Partial
+    counts before the shuffle keep a very frequent value cheap.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(i).alias("_spec"), F.col(f"`{s.column_name}`").cast("string").alias("_v")) for i, s in specs
+    ])
+    per_value = df.select(F.inline(pairs)).groupBy("_spec", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counted = per_value.groupBy("_spec").agg(
+        F.sum("_n").cast("bigint").alias("element_count"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("missing_count"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
+        .cast("bigint").alias("unexpected_count"),
+    )
+    # an empty table has no groups: report zero counts for each check
+    every = df.sparkSession.createDataFrame([(i,) for i, _ in specs], "_spec int")
+    return every.join(F.broadcast(counted), "_spec", "left").select(
+        "_spec",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("element_count", "missing_count", "unexpected_count")],
+    )
 
 
 def run_checks(df: DataFrame, specs: list[CheckSpec]) -> DataFrame:
-    """Evaluate checks on one table: one pass for row-level checks, one per unique column.
+    """Evaluate checks on one table: one pass for the row-level checks, one for all uniqueness checks.
 
-    Returns one row per spec, in spec order, with ``check_id`` and ``suite``
-    prepended when the specs carry them.
+    Returns one row per spec, with ``check_id`` and ``suite`` prepended when
+    the specs carry them.
     """
-    row_level = [(i, s) for i, s in enumerate(specs) if s.check_type != "unique"]
-    parts: dict[int, DataFrame] = {}
-    if row_level:
-        aggs = [F.count(F.lit(1)).alias("element_count")]
-        for i, s in row_level:
-            aggs.extend(_row_level_aggregates(s, i))
-        wide = df.agg(*aggs)
-        for i, s in row_level:
-            narrowed = wide.select(
-                "element_count",
-                F.col(f"_m{i}").alias("missing_count"),
-                F.col(f"_u{i}").alias("unexpected_count"),
-            )
-            parts[i] = _finish(narrowed, s, _considered(s))
-    for i, s in enumerate(specs):
-        if s.check_type == "unique":
-            parts[i] = _finish(_unique_counts(df, s.column_name), s, _considered(s))
-        elif s.check_type not in ("not_null", "accepted_values"):
+    for s in specs:
+        if s.check_type not in ("unique", "not_null", "accepted_values"):
             raise ValueError(f"unknown check type {s.check_type}")
-    result = None
-    for i, s in enumerate(specs):
-        part = parts[i]
-        if s.check_id is not None:
-            part = part.select(F.lit(s.check_id).cast("bigint").alias("check_id"),
-                               F.lit(s.suite).alias("suite"), *RESULT_COLUMNS)
-        result = part if result is None else result.unionByName(part)
-    return result
+    indexed = list(enumerate(specs))
+    row_level = [(i, s) for i, s in indexed if s.check_type != "unique"]
+    unique = [(i, s) for i, s in indexed if s.check_type == "unique"]
+    counts = None
+    if row_level:
+        counts = _row_level_counts(df, row_level)
+    if unique:
+        part = _unique_counts_many(df, unique)
+        counts = part if counts is None else counts.unionByName(part)
+    meta = df.sparkSession.createDataFrame(
+        [(i, s.check_id, s.suite, s.check_type, s.column_name, float(s.mostly)) for i, s in indexed],
+        "_spec int, check_id bigint, suite string, check_name string, column_name string, mostly double",
+    )
+    joined = counts.join(F.broadcast(meta), "_spec")
+    considered = F.when(F.col("check_name") == "not_null", F.col("element_count")).otherwise(
+        F.col("element_count") - F.col("missing_count")
+    )
+    share_failed = F.try_divide(F.col("unexpected_count").cast("double"), considered.cast("double"))
+    result = joined.select(
+        "_spec", "check_id", "suite", "check_name", "column_name", "element_count", "missing_count",
+        "unexpected_count", (share_failed * F.lit(100.0)).alias("unexpected_percent"),
+        F.when(considered == 0, F.lit(True)).otherwise(F.lit(1.0) - share_failed >= F.col("mostly")).alias("success"),
+    )
+    if all(s.check_id is None for s in specs):
+        return result.select(*RESULT_COLUMNS)
+    return result.select("check_id", "suite", *RESULT_COLUMNS)
 
 
 def specs_from_table(check_specs: DataFrame) -> list[CheckSpec]:

@@ -30,8 +30,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_di
     Within the batch the earliest delivery of each event id wins; deliveries
     of ids already stored are dropped by an anti-join with stored events
     received within ``horizon`` before this batch (re-deliveries arrive
-    minutes later), which Parquet statistics let Spark read selectively. A
-    retried batch replaces only its own output.
+    minutes later). Stored events are partitioned by receive day, so that
+    lookup reads only the days inside the horizon. A retried batch replaces
+    only its own output.
     """
     spark = batch.sparkSession
     marked = batch.withColumn("reason", invalid_reason())
@@ -41,15 +42,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_di
     earliest = valid.groupBy("event_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_e")).select(
         "event_id", "_e.*"
     )
-    since = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {horizon}")).alias("_since"))
-    stored = read_batches(spark, events_dir, _stored_schema())
-    # one-row lower bound on receive time: stored files older than it are skipped by their statistics
-    recent = stored.where(F.col("batch") != batch_id).join(
-        F.broadcast(since), F.col("received_at") >= F.col("_since")
-    )
+    since = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {horizon}")).alias("_since")).first()["_since"]
+    stored = read_batches(spark, events_dir, _stored_schema().add("received_date", "date"))
+    recent = stored.where(F.col("batch") != batch_id)
+    if since is not None:
+        # prune stored events to the receive days within the horizon
+        recent = recent.where((F.col("received_date") >= F.lit(since.date())) & (F.col("received_at") >= F.lit(
+            since.isoformat(sep=" ")).cast("timestamp_ntz")))
     fresh = earliest.join(recent.select("event_id"), "event_id", "left_anti")
-    write_batch(fresh.select(*EVENT_COLUMNS[:-2], cents("price", "price").alias("price"), "received_at"),
-                events_dir, batch_id)
+    out = fresh.select(*EVENT_COLUMNS[:-2], cents("price", "price").alias("price"), "received_at")
+    write_batch(out.withColumn("received_date", F.to_date("received_at")), events_dir, batch_id, ["received_date"])
 
 
 def _stored_schema():
@@ -71,7 +73,9 @@ def run_events_ingest(spark: SparkSession, landing_dir: str, events_dir: str, qu
         .start()
     )
     run_available(query)
-    return read_batches(spark, events_dir, _stored_schema()).drop("batch")
+    return read_batches(spark, events_dir, _stored_schema().add("received_date", "date")).drop(
+        "batch", "received_date"
+    )
 
 
 STEP_SCHEMA = "customer_id string, view_time timestamp_ntz, cart_time timestamp_ntz, purchase_time timestamp_ntz"

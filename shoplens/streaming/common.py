@@ -47,13 +47,17 @@ def after_watermark(condition: Column, event_column: str = "_event") -> Column:
     return condition | F.col(event_column).isNull()
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's output to its own folder, replacing an earlier attempt of it.
 
     A batch re-run after a failure overwrites what it wrote before, so each
-    batch's output lands exactly once.
+    batch's output lands exactly once. ``partition_by`` adds partition
+    folders inside the batch folder, so later reads can prune by them.
     """
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch={batch_id:012d}")
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:

@@ -19,23 +19,25 @@ def _day_key(col: str):
 def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir: str, kpi_dir: str) -> None:
     """Join a batch of landed lines to the order headers and refresh the days it touches.
 
-    Each batch stores per (day, order) partial sums once, by batch id; then
-    only the touched days are recomputed from all partials and replaced in
-    the KPI table by dynamic partition overwrite, so late lines update old
-    days and a retried batch replaces its own partials.
+    Each batch stores per (day, order) partial sums once, by batch id and
+    day; then only the touched days are recomputed from their partials (the
+    read is pruned to those day partitions) and replaced in the KPI table by
+    dynamic partition overwrite, so late lines update old days and a retried
+    batch replaces its own partials.
     """
     spark = lines.sparkSession
     joined = sales.order_lines(orders, staging.stage_order_items(lines))
     partial = joined.groupBy(day_start("order_date").alias("sales_day"), "order_id").agg(
         F.sum("line_total").alias("revenue"), F.count("line_total").alias("priced_lines")
     )
-    write_batch(partial, partials_dir, batch_id)
+    write_batch(partial.withColumn("day_key", _day_key("sales_day")), partials_dir, batch_id, ["day_key"])
     from pyspark.sql.types import _parse_datatype_string
 
-    stored = read_batches(spark, partials_dir, _parse_datatype_string(PARTIAL_SCHEMA))
-    touched = stored.where(F.col("batch") == batch_id).select(_day_key("sales_day").alias("day_key")).distinct()
-    # the days one batch touches: bounded by the calendar
-    days = stored.withColumn("day_key", _day_key("sales_day")).join(F.broadcast(touched), "day_key", "left_semi")
+    schema = _parse_datatype_string(PARTIAL_SCHEMA).add("day_key", "string")
+    stored = read_batches(spark, partials_dir, schema)
+    # the days one batch touches, bounded by the calendar: read to prune the stored partials by day
+    touched = [r[0] for r in stored.where(F.col("batch") == batch_id).select("day_key").distinct().collect()]
+    days = stored.where(F.col("day_key").isin(touched))
     kpi = days.groupBy("day_key", "sales_day").agg(
         F.count_distinct("order_id").alias("orders_count"),
         F.sum("revenue").cast("decimal(31,2)").alias("revenue"),

@@ -26,3 +26,14 @@ def test_mart_matches_sql(spark, request, name, data):
     df = getattr(marts, name)(spark, base)
     sql = getattr(marts_sql, name.upper() + "_SQL")
     assert_same(df, duck(base), sql, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["cohort_retention", "ltv_features", "daily_sales_kpi", "sales_dynamics_calendar"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = getattr(marts, name)(spark, sf_dir)
+        assert_same(df, duck(sf_dir), getattr(marts_sql, name.upper() + "_SQL"), ordered=name in ORDERED)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

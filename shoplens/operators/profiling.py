@@ -97,40 +97,36 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
     return wide.select(F.inline(F.array(*rows)))
 
 
-def _moments(df: DataFrame, name: str) -> DataFrame:
-    """Count, sum, mean, sample spread, bias-corrected shape, zeros and negatives."""
-    x = F.col(f"`{name}`").cast("double")
-    base = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    stats = base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sum"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("stddev"),
-        F.var_samp("x").alias("variance"),
-        F.var_pop("x").alias("_m2"),
-        F.skewness("x").alias("_g1"),
-        F.kurtosis("x").alias("_g2"),
-        F.count_if(F.col("x") == 0).alias("zeros"),
-        F.count_if(F.col("x") < 0).alias("negatives"),
-    )
-    n = F.col("n").cast("double")
-    usable = F.col("_m2") > 0
-    skew = F.when(usable & (F.col("n") > 2), F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when(
-        usable & (F.col("n") > 3), ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3))
-    )
-    return stats.select(
-        F.lit(name).alias("column_name"),
-        "n",
-        "sum",
-        "mean",
-        "stddev",
-        "variance",
-        skew.alias("skewness"),
-        kurt.alias("kurtosis"),
-        "zeros",
-        "negatives",
-    )
+def _moments(df: DataFrame, names: list[str]) -> DataFrame:
+    """Per column: count, sum, mean, sample spread, bias-corrected shape, zeros and negatives.
+
+    Every column is summarised in the same aggregation pass (each aggregate
+    skips that column's NULLs), then unpivoted to one row per column.
+    """
+    aggs = []
+    for i, name in enumerate(names):
+        x = F.col(f"`{name}`").cast("double")
+        aggs += [
+            F.count(x).alias(f"n{i}"), F.sum(x).alias(f"s{i}"), F.avg(x).alias(f"a{i}"),
+            F.stddev_samp(x).alias(f"sd{i}"), F.var_samp(x).alias(f"v{i}"), F.var_pop(x).alias(f"m2{i}"),
+            F.skewness(x).alias(f"g1{i}"), F.kurtosis(x).alias(f"g2{i}"),
+            F.count_if(x == 0).alias(f"z{i}"), F.count_if(x < 0).alias(f"ng{i}"),
+        ]
+    wide = df.agg(*aggs)
+    rows = []
+    for i, name in enumerate(names):
+        n = F.col(f"n{i}").cast("double")
+        usable = F.col(f"m2{i}") > 0
+        skew = F.when(usable & (F.col(f"n{i}") > 2), F.col(f"g1{i}") * F.sqrt(n * (n - 1)) / (n - 2))
+        kurt = F.when(usable & (F.col(f"n{i}") > 3),
+                      ((n + 1) * F.col(f"g2{i}") + 6) * (n - 1) / ((n - 2) * (n - 3)))
+        rows.append(F.struct(
+            F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"s{i}").alias("sum"),
+            F.col(f"a{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"), F.col(f"v{i}").alias("variance"),
+            skew.alias("skewness"), kurt.alias("kurtosis"), F.col(f"z{i}").alias("zeros"),
+            F.col(f"ng{i}").alias("negatives"),
+        ))
+    return wide.select(F.inline(F.array(*rows)))
 
 
 def _exact_quantiles(df: DataFrame, name: str) -> DataFrame:
@@ -182,12 +178,13 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None, exact: bool
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    result = None
+    quantiles = None
     for name in columns:
         quant = _exact_quantiles(df, name) if exact else _approx_quantiles(df, name, accuracy)
-        part = _moments(df, name).crossJoin(quant).select(*NUMERIC_COLUMNS)
-        result = part if result is None else result.unionByName(part)
-    return result
+        quant = quant.withColumn("column_name", F.lit(name))
+        quantiles = quant if quantiles is None else quantiles.unionByName(quant)
+    # one row per column on both sides: a small join
+    return _moments(df, columns).join(F.broadcast(quantiles), "column_name").select(*NUMERIC_COLUMNS)
 
 
 def profile_histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -272,30 +269,53 @@ def profile_correlations(df: DataFrame, columns: list[str], methods=("pearson",
     average ranks from a distributed running count over distinct values,
     joined back by value.
     """
-    result = None
+    for method in methods:
+        if method not in ("pearson", "spearman"):
+            raise ValueError(f"unknown correlation method {method}")
     cols = sorted(columns)
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            pair = df.select(F.col(f"`{a}`").cast("double").alias("_a"), F.col(f"`{b}`").cast("double").alias("_b")) \
-                .where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
-            for method in methods:
-                if method == "pearson":
-                    data = pair
-                elif method == "spearman":
-                    ra = _average_ranks(pair, "_a", "_ra")
-                    rb = _average_ranks(pair, "_b", "_rb")
-                    data = pair.join(ra, "_a").join(rb, "_b").select(
-                        F.col("_ra").alias("_a"), F.col("_rb").alias("_b")
-                    )
-                else:
-                    raise ValueError(f"unknown correlation method {method}")
-                part = data.agg(_pearson(data, "_a", "_b").alias("coefficient")).select(
-                    F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(method).alias("method"), "coefficient"
-                )
-                result = part if result is None else result.unionByName(part)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    result = _pearson_all(df, pairs) if "pearson" in methods else None
+    if "spearman" not in methods:
+        return result
+    for a, b in pairs:
+        pair = df.select(F.col(f"`{a}`").cast("double").alias("_a"), F.col(f"`{b}`").cast("double").alias("_b")) \
+            .where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+        ra = _average_ranks(pair, "_a", "_ra")
+        rb = _average_ranks(pair, "_b", "_rb")
+        data = pair.join(ra, "_a").join(rb, "_b").select(F.col("_ra").alias("_a"), F.col("_rb").alias("_b"))
+        part = data.agg(_pearson(data, "_a", "_b").alias("coefficient")).select(
+            F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit("spearman").alias("method"), "coefficient"
+        )
+        result = part if result is None else result.unionByName(part)
     return result
 
 
+def _pearson_all(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Pearson coefficients of every pair in one aggregation pass.
+
+    Each pair's inputs are masked to the rows where both values are present,
+    since sample covariance and deviations skip NULLs.
+    """
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
+        x = F.when(both, F.col(f"`{a}`").cast("double"))
+        y = F.when(both, F.col(f"`{b}`").cast("double"))
+        aggs += [F.count_if(both).alias(f"n{i}"), F.var_samp(x).alias(f"vx{i}"), F.var_samp(y).alias(f"vy{i}"),
+                 F.covar_samp(x, y).alias(f"c{i}"), F.stddev_samp(x).alias(f"sx{i}"),
+                 F.stddev_samp(y).alias(f"sy{i}")]
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit("pearson").alias("method"),
+            F.when((F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0),
+                   F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))).alias("coefficient"),
+        )
+        for i, (a, b) in enumerate(pairs)
+    ]
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def profile_cramers_v(df: DataFrame, a: str, b: str) -> DataFrame:
     """Bias-corrected Cramér's V of two categorical columns.
 
@@ -338,10 +358,7 @@ def profile_warnings(df: DataFrame, thresholds: dict | None = None) -> DataFrame
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
     base = cols.crossJoin(rows)
     if numeric_names:
-        shape = None
-        for name in numeric_names:
-            part = _moments(df, name).select("column_name", "zeros", "skewness")
-            shape = part if shape is None else shape.unionByName(part)
+        shape = _moments(df, numeric_names).select("column_name", "zeros", "skewness")
         base = base.join(shape, "column_name", "left")
     else:
         base = base.withColumn("zeros", F.lit(None).cast("bigint")).withColumn("skewness", F.lit(None).cast("double"))

@@ -31,6 +31,7 @@ def cumulative_share(revenue: DataFrame) -> DataFrame:
         "revenue", F.col("cumulative_revenue").cast("decimal(30,2)").alias("cumulative_revenue")
     )
     total = revenue.agg(F.sum("revenue").cast("decimal(30,2)").alias("total_revenue"))
+    # the grand total is one row
     joined = revenue.join(running, "revenue", "left").crossJoin(F.broadcast(total))
     return joined.select(
         "product_id",
@@ -59,6 +60,7 @@ def abc_class_summary(classes: DataFrame) -> DataFrame:
         F.sum("revenue").cast("decimal(30,2)").alias("revenue"),
     )
     total = classes.agg(F.sum("revenue").alias("_total"))
+    # the grand total is one row
     return per_class.crossJoin(F.broadcast(total)).select(
         "abc_class",
         "products",

@@ -199,6 +199,7 @@ def profile_histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
         F.col("_n") > 0
     )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    # the range is one row
     binned = x.crossJoin(F.broadcast(bounds)).select(
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.lit(bins), (F.floor((F.col("x") - F.col("lo")) / width) + 1).cast("int")))

@@ -111,6 +111,7 @@ def _unique_counts_many(df: DataFrame, specs: list[tuple[int, CheckSpec]]) -> Da
     )
     # an empty table has no groups: report zero counts for each check
     every = df.sparkSession.createDataFrame([(i,) for i, _ in specs], "_spec int")
+    # one row per check on both sides
     return every.join(F.broadcast(counted), "_spec", "left").select(
         "_spec",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -140,7 +141,7 @@ def run_checks(df: DataFrame, specs: list[CheckSpec]) -> DataFrame:
         [(i, s.check_id, s.suite, s.check_type, s.column_name, float(s.mostly)) for i, s in indexed],
         "_spec int, check_id bigint, suite string, check_name string, column_name string, mostly double",
     )
-    joined = counts.join(F.broadcast(meta), "_spec")
+    joined = counts.join(F.broadcast(meta), "_spec")  # one row per configured check
     considered = F.when(F.col("check_name") == "not_null", F.col("element_count")).otherwise(
         F.col("element_count") - F.col("missing_count")
     )

@@ -54,6 +54,7 @@ def ranked_with_total(df: DataFrame, order: list[Column], rank_col: str) -> tupl
     counts = tagged.groupBy(_partition_of(F.col("_tag")).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, "_n", "_offset").cache()
     total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    # one row per sort partition
     joined = tagged.join(F.broadcast(offsets), _partition_of(tagged["_tag"]) == offsets["_part"], "inner")
     rank = F.col("_offset") + F.col("_tag").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1)
     return joined.withColumn(rank_col, rank).drop("_tag", "_part", "_offset"), int(total)
@@ -100,7 +101,7 @@ def with_running_sums(df: DataFrame, order: list[Column], sums: dict[str, str])
     running = tagged.withColumn("_part", part)
     for i, (_, value) in enumerate(names):
         running = running.withColumn(f"_l{i}", F.sum(value).over(local))
-    joined = running.join(F.broadcast(offsets), "_part", "inner")
+    joined = running.join(F.broadcast(offsets), "_part", "inner")  # one row per sort partition
     for i, (out, value) in enumerate(names):
         joined = joined.withColumn(out, (F.col(f"_o{i}") + F.col(f"_l{i}")).cast(_widened(df.schema[value].dataType)))
     drop = ["_tag", "_part"] + [f"_o{i}" for i in range(len(names))] + [f"_l{i}" for i in range(len(names))]

@@ -12,44 +12,46 @@ from shoplens.streaming.common import read_batches, read_landing_stream, run_ava
 PARTIAL_SCHEMA = "sales_day timestamp_ntz, order_id string, revenue decimal(31,2), priced_lines long"
 
 
-def _day_key(col: str):
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit("none"))
+def _month_key(col: str):
+    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
 
 
 def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir: str, kpi_dir: str) -> None:
     """Join a batch of landed lines to the order headers and refresh the days it touches.
 
     Each batch stores per (day, order) partial sums once, by batch id and
-    day; then only the touched days are recomputed from their partials (the
-    read is pruned to those day partitions) and replaced in the KPI table by
-    dynamic partition overwrite, so late lines update old days and a retried
-    batch replaces its own partials.
+    month; then only the months the batch touched are recomputed from their
+    partials (the read is pruned to those month partitions) and replaced in
+    the KPI table, partitioned by month, by dynamic partition overwrite. Late
+    lines therefore update old days, and a retried batch replaces its own
+    partials. Months keep the partition count small while bounding the
+    work one late line causes to its month.
     """
     spark = lines.sparkSession
     joined = sales.order_lines(orders, staging.stage_order_items(lines))
     partial = joined.groupBy(day_start("order_date").alias("sales_day"), "order_id").agg(
         F.sum("line_total").alias("revenue"), F.count("line_total").alias("priced_lines")
     )
-    write_batch(partial.withColumn("day_key", _day_key("sales_day")), partials_dir, batch_id, ["day_key"])
+    write_batch(partial.withColumn("month_key", _month_key("sales_day")), partials_dir, batch_id, ["month_key"])
     from pyspark.sql.types import _parse_datatype_string
 
-    schema = _parse_datatype_string(PARTIAL_SCHEMA).add("day_key", "string")
+    schema = _parse_datatype_string(PARTIAL_SCHEMA).add("month_key", "string")
     stored = read_batches(spark, partials_dir, schema)
-    # the days one batch touches, bounded by the calendar: read to prune the stored partials by day
-    touched = [r[0] for r in stored.where(F.col("batch") == batch_id).select("day_key").distinct().collect()]
-    days = stored.where(F.col("day_key").isin(touched))
-    kpi = days.groupBy("day_key", "sales_day").agg(
+    # the months one batch touches, bounded by the calendar: read to prune the stored partials by month
+    touched = [r[0] for r in stored.where(F.col("batch") == batch_id).select("month_key").distinct().collect()]
+    months = stored.where(F.col("month_key").isin(touched))
+    kpi = months.groupBy("month_key", "sales_day").agg(
         F.count_distinct("order_id").alias("orders_count"),
         F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
         F.sum("priced_lines").alias("_priced"),
     ).select(
-        "day_key", "sales_day", "orders_count", "revenue",
+        "month_key", "sales_day", "orders_count", "revenue",
         F.try_divide(F.col("revenue").cast("double"), F.col("_priced").cast("double")).alias("avg_order_value"),
     )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        kpi.write.mode("overwrite").partitionBy("day_key").parquet(kpi_dir)
+        kpi.write.mode("overwrite").partitionBy("month_key").parquet(kpi_dir)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

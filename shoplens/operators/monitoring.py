@@ -32,17 +32,28 @@ def finished_attempts(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("finished_at").isNotNull()).dropDuplicates(["attempt_id"])
 
 
+def duration_aggregates(started: Column, finished: Column) -> list[Column]:
+    """Mean and maximum duration in seconds.
+
+    The mean divides an exact integer sum of microseconds once, so it does
+    not depend on the order in which partial sums are combined.
+    """
+    micros = F.timestamp_diff("MICROSECOND", started, finished)
+    return [
+        (F.sum(micros).cast("double") / F.count(micros).cast("double") / F.lit(1_000_000.0)).alias("avg_duration_s"),
+        F.max(micros.cast("double") / F.lit(1_000_000.0)).alias("max_duration_s"),
+    ]
+
+
 def task_metrics(runs: DataFrame) -> DataFrame:
     """Attempts, failures and durations per (day of finish, dag, task)."""
-    duration = seconds_between(F.col("started_at"), F.col("finished_at"))
     return (
         finished_attempts(runs)
         .groupBy(day_start("finished_at").alias("window_start"), "dag_id", "task_id")
         .agg(
             F.count(F.lit(1)).alias("runs"),
             F.count_if(F.col("state").isin(*FAILED_STATES)).alias("failures"),
-            F.avg(duration).alias("avg_duration_s"),
-            F.max(duration).alias("max_duration_s"),
+            *duration_aggregates(F.col("started_at"), F.col("finished_at")),
         )
     )
 

@@ -39,3 +39,30 @@ SNAPSHOT_DELETES_SQL = _DUMPS + _MERGED.format(
                  AND h.customer_id NOT IN (SELECT customer_id FROM rej2)
                THEN greatest((SELECT ts FROM t2), h.valid_from)"""
 )
+
+DIM_CUSTOMER_HISTORY_SQL = """
+WITH o AS (
+  SELECT order_id, customer_id, CAST(order_date AS TIMESTAMP) AS order_date,
+         CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(10,2)) AS amount, CAST(loaded_at AS DATE) AS d
+  FROM shop_orders WHERE customer_id IS NOT NULL),
+first_seen AS (SELECT customer_id, order_id, MIN(d) AS d FROM o WHERE order_id IS NOT NULL
+               GROUP BY customer_id, order_id),
+new_orders AS (SELECT customer_id, d, COUNT(*) AS n FROM first_seen GROUP BY customer_id, d),
+daily AS (SELECT customer_id, d, MIN(order_date) AS lo, MAX(order_date) AS hi, SUM(amount) AS amount
+          FROM o GROUP BY customer_id, d),
+running AS (
+  SELECT daily.customer_id, daily.d,
+         MIN(lo) OVER w AS first_order_date, MAX(hi) OVER w AS last_order_date,
+         CAST(COALESCE(SUM(n) OVER w, 0) AS BIGINT) AS total_orders,
+         CAST(SUM(amount) OVER w AS DECIMAL(20,2)) AS lifetime_value
+  FROM daily LEFT JOIN new_orders ON daily.customer_id = new_orders.customer_id AND daily.d = new_orders.d
+  WINDOW w AS (PARTITION BY daily.customer_id ORDER BY daily.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+opened AS (
+  SELECT * FROM (
+    SELECT *, lag(last_order_date) OVER (PARTITION BY customer_id ORDER BY d) AS prev
+    FROM running WHERE last_order_date IS NOT NULL)
+  WHERE prev IS NULL OR last_order_date > prev)
+SELECT customer_id, first_order_date, last_order_date, total_orders, lifetime_value,
+       last_order_date AS valid_from,
+       lead(last_order_date) OVER (PARTITION BY customer_id ORDER BY last_order_date) AS valid_to
+FROM opened"""

@@ -30,7 +30,8 @@ TASK_METRICS_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM task_runs WHERE finished_at IS NOT NULL)
 SELECT CAST(date_trunc('day', finished_at) AS TIMESTAMP) AS window_start, dag_id, task_id,
        COUNT(*) AS runs, COUNT(*) FILTER (WHERE state IN ('failed', 'up_for_retry')) AS failures,
-       AVG((epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0) AS avg_duration_s,
+       CAST(SUM(epoch_us(finished_at) - epoch_us(started_at)) AS DOUBLE)
+         / CAST(COUNT(epoch_us(finished_at) - epoch_us(started_at)) AS DOUBLE) / 1000000.0 AS avg_duration_s,
        MAX((epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0) AS max_duration_s
 FROM a GROUP BY 1, 2, 3"""
 

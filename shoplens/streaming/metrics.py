@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.monitoring import FAILED_STATES, seconds_between
+from shoplens.operators.monitoring import FAILED_STATES, duration_aggregates
 from shoplens.streaming.common import after_watermark, event_time, read_landing_stream, run_available, zoneless
 
 METRIC_COLUMNS = ["window_start", "dag_id", "task_id", "runs", "failures", "avg_duration_s", "max_duration_s"]
@@ -24,12 +24,10 @@ def task_metrics_stream(runs: DataFrame, lateness: str = "10 minutes") -> DataFr
     attempts = watermarked.where(after_watermark(F.col("attempt_id").isNotNull())).dropDuplicates(
         ["attempt_id", "_event"]
     )
-    duration = seconds_between(F.col("started_at"), F.col("finished_at"))
     agg = attempts.groupBy(F.window("_event", "1 day").alias("_w"), "dag_id", "task_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("state").isin(*FAILED_STATES)).alias("failures"),
-        F.avg(duration).alias("avg_duration_s"),
-        F.max(duration).alias("max_duration_s"),
+        *duration_aggregates(F.col("started_at"), F.col("finished_at")),
     )
     return agg.select(zoneless("_w.start").alias("window_start"), *METRIC_COLUMNS[1:])
 

@@ -14,7 +14,7 @@ COLS = ["customer_id", "email", "country", "city", "age", "updated_at"]
 
 
 @pytest.mark.parametrize("data", ["sf_dir", "odd_dir"])
-@pytest.mark.parametrize("name", ["snapshot_initial", "snapshot_merge", "snapshot_deletes"])
+@pytest.mark.parametrize("name", ["snapshot_initial", "snapshot_merge", "snapshot_deletes", "dim_customer_history"])
 def test_matches_sql(spark, request, name, data):
     base = request.getfixturevalue(data)
     assert_same(getattr(hplans, name)(spark, base), duck(base), getattr(history_sql, name.upper() + "_SQL"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality
-from shoplens.plans import loads, marts, profiles, refresh
+from shoplens.plans import loads, loads_sql, marts, profiles, refresh
 from shoplens.sources.sinks import current_tables
 from tests.oracle import assert_same, duck, rows_of_spark
 
@@ -85,17 +85,10 @@ def test_raw_load_is_all_or_none(spark, sf_dir, tmp_path):
     assert current_tables(spark, root) == before
 
 
-UPSERT_SQL = """
-SELECT order_id, arg_max_null(customer_id, loaded_at) AS customer_id, arg_max_null(order_date, loaded_at) AS order_date,
-       arg_max_null(status, loaded_at) AS status, arg_max_null(total_amount, loaded_at) AS total_amount,
-       MAX(loaded_at) AS loaded_at
-FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id"""
-
-
 def test_upsert_latest_wins_and_resumes(spark, odd_dir, tmp_path):
     orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
     once = loads.upsert_orders(spark, orders, str(tmp_path / "once"))
-    assert_same(once, duck(odd_dir), UPSERT_SQL)
+    assert_same(once, duck(odd_dir), loads_sql.ORDERS_UPSERT_SQL)
     root = str(tmp_path / "resumed")
     loads.upsert_orders(spark, orders.where("loaded_at < timestamp_ntz'2024-09-01 00:00:00'"), root,
                         days_per_commit=60)

@@ -64,7 +64,9 @@ def gate_orders(spark: SparkSession, base_dir: str, publish_dir: str) -> DataFra
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The orders suite summary; staged orders are published only when it passes."""
-    target = f"{shared_dir(spark)}/quality_gate"
+    import uuid
+
+    target = f"{shared_dir(spark)}/quality_gate-{uuid.uuid4().hex}"
     try:
         return gate_orders(spark, base_dir, target)
     except quality.QualityGateError as failure:

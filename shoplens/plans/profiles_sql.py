@@ -125,3 +125,23 @@ SELECT 'event_type' AS a, 'page' AS b,
             THEN sqrt(phi2c / least(k - (k - 1) * (k - 1) / (n - 1) - 1, r - (r - 1) * (r - 1) / (n - 1) - 1))
        END AS v
 FROM v"""
+
+
+def _warning_inputs(name: str, numeric: bool) -> str:
+    x = f"CAST({name} AS DOUBLE)"
+    zeros = f"COUNT(*) FILTER (WHERE {x} = 0)" if numeric else "CAST(NULL AS BIGINT)"
+    skew = (f"CASE WHEN COUNT({x}) > 2 AND var_pop({x}) > 0 THEN skewness({x}) END" if numeric
+            else "CAST(NULL AS DOUBLE)")
+    return (f"SELECT '{name}' AS column_name, COUNT(DISTINCT {name}) AS d, COUNT(*) - COUNT({name}) AS m, "
+            f"COUNT(*) AS n, {zeros} AS z, {skew} AS sk FROM order_lines")
+
+
+PROFILE_WARNINGS_SQL = "WITH c AS (\n" + "\nUNION ALL\n".join(
+    _warning_inputs(name, numeric)
+    for name, numeric in [("item_id", False), ("order_id", False), ("product_id", False), ("quantity", True),
+                          ("unit_price", True), ("total_price", True), ("loaded_at", False)]
+) + """)
+SELECT column_name, warning FROM c, LATERAL (VALUES
+  ('constant', d = 1), ('unique', n > 0 AND d = n), ('missing', CAST(m AS DOUBLE) / n >= 0.05),
+  ('zeros', CAST(z AS DOUBLE) / n >= 0.10), ('skewed', abs(sk) > 20)) AS t(warning, flagged)
+WHERE flagged"""

@@ -8,7 +8,7 @@ from shoplens.plans import profiles, profiles_sql
 from tests.oracle import assert_same, duck
 
 EXACT = ["profile_table", "profile_columns", "profile_numeric", "customer_dimension_profile",
-         "profile_histogram", "profile_values", "profile_correlations", "profile_cramers_v"]
+         "profile_histogram", "profile_values", "profile_correlations", "profile_cramers_v", "profile_warnings"]
 
 
 @pytest.mark.parametrize("data", ["sf_dir", "odd_dir"])

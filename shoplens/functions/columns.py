@@ -92,3 +92,23 @@ def ntz(value) -> Column:
     else:
         text = str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def significant(col: Column | str, digits: int = 12) -> Column:
+    """A double rounded to ``digits`` significant digits (NULL stays NULL).
+
+    Floating-point sums depend on the order in which partial aggregates are
+    combined, which depends on partitioning; reporting statistics to a fixed
+    number of significant digits makes them repeatable across runs and
+    cluster layouts.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits - 1}e", c).cast("double"))
+
+
+def decimals(col: Column | str, places: int = 12) -> Column:
+    """A double rounded to ``places`` decimal places (NULL stays NULL), for values of order one
+    such as correlation coefficients, where significant digits would over-state precision near zero.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.format_string(f"%.{places}f", c).cast("double"))

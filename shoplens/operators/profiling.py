@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
+from shoplens.functions import decimals, significant
 from shoplens.operators.ranking import ranked_with_total, with_running_sum
 
 QUANTILES = (("p05", 0.05), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p95", 0.95))
@@ -121,10 +122,10 @@ def _moments(df: DataFrame, names: list[str]) -> DataFrame:
         kurt = F.when(usable & (F.col(f"n{i}") > 3),
                       ((n + 1) * F.col(f"g2{i}") + 6) * (n - 1) / ((n - 2) * (n - 3)))
         rows.append(F.struct(
-            F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"s{i}").alias("sum"),
-            F.col(f"a{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"), F.col(f"v{i}").alias("variance"),
-            skew.alias("skewness"), kurt.alias("kurtosis"), F.col(f"z{i}").alias("zeros"),
-            F.col(f"ng{i}").alias("negatives"),
+            F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"), significant(F.col(f"s{i}")).alias("sum"),
+            significant(F.col(f"a{i}")).alias("mean"), significant(F.col(f"sd{i}")).alias("stddev"),
+            significant(F.col(f"v{i}")).alias("variance"), significant(skew).alias("skewness"),
+            significant(kurt).alias("kurtosis"), F.col(f"z{i}").alias("zeros"), F.col(f"ng{i}").alias("negatives"),
         ))
     return wide.select(F.inline(F.array(*rows)))
 
@@ -154,9 +155,9 @@ def _exact_quantiles(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for key, (lo, hi, frac) in needed.items():
         xl, xh = F.col(f"_r{lo}"), F.col(f"_r{hi}")
-        cols.append((xl + F.lit(frac) * (xh - xl)).alias(key))
+        cols.append(significant(xl + F.lit(frac) * (xh - xl)).alias(key))
     out = picked.select(*cols)
-    return out.withColumn("iqr", F.col("p75") - F.col("p25"))
+    return out.withColumn("iqr", significant(F.col("p75") - F.col("p25")))
 
 
 def _approx_quantiles(df: DataFrame, name: str, accuracy: int) -> DataFrame:
@@ -284,7 +285,7 @@ def profile_correlations(df: DataFrame, columns: list[str], methods=("pearson",
         ra = _average_ranks(pair, "_a", "_ra")
         rb = _average_ranks(pair, "_b", "_rb")
         data = pair.join(ra, "_a").join(rb, "_b").select(F.col("_ra").alias("_a"), F.col("_rb").alias("_b"))
-        part = data.agg(_pearson(data, "_a", "_b").alias("coefficient")).select(
+        part = data.agg(decimals(_pearson(data, "_a", "_b")).alias("coefficient")).select(
             F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit("spearman").alias("method"), "coefficient"
         )
         result = part if result is None else result.unionByName(part)
@@ -309,8 +310,8 @@ def _pearson_all(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     rows = [
         F.struct(
             F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit("pearson").alias("method"),
-            F.when((F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0),
-                   F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))).alias("coefficient"),
+            decimals(F.when((F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0),
+                            F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}")))).alias("coefficient"),
         )
         for i, (a, b) in enumerate(pairs)
     ]
@@ -345,7 +346,7 @@ def profile_cramers_v(df: DataFrame, a: str, b: str) -> DataFrame:
     kc = k - (k - 1) * (k - 1) / (n - 1)
     denom = F.least(kc - 1, rc - 1)
     v = F.when((F.col("n") > 1) & (denom > 0), F.sqrt(phi2c / denom))
-    return totals.crossJoin(ratio).select(F.lit(a).alias("a"), F.lit(b).alias("b"), v.alias("v"))
+    return totals.crossJoin(ratio).select(F.lit(a).alias("a"), F.lit(b).alias("b"), decimals(v).alias("v"))
 
 
 WARNING_THRESHOLDS = {"missing": 0.05, "zeros": 0.10, "skewed": 20.0}

@@ -40,19 +40,25 @@ PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
  .replace("CAST(MAX(length(customer_id)) AS INTEGER) FROM", "CAST(MAX(length(customer_id)) AS INTEGER) AS max_length FROM", 1)
 
 
+def sig(expr: str) -> str:
+    """Round a double expression to 12 significant digits, as the profiles report them."""
+    return f"CAST(printf('%.11e', {expr}) AS DOUBLE)"
+
+
 def _numeric_sql(table: str, columns: list[str], cast_expr: str = "CAST({c} AS DOUBLE)") -> str:
     parts = []
     for c in columns:
         x = cast_expr.format(c=c)
         parts.append(f"""
-SELECT '{c}' AS column_name, COUNT(x) AS n, SUM(x) AS sum, AVG(x) AS mean,
-       CASE WHEN COUNT(x) > 1 THEN stddev_samp(x) END AS stddev,
-       CASE WHEN COUNT(x) > 1 THEN var_samp(x) END AS variance,
-       quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
-       quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95,
-       quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,
-       CASE WHEN COUNT(x) > 2 AND var_pop(x) > 0 THEN skewness(x) END AS skewness,
-       CASE WHEN COUNT(x) > 3 AND var_pop(x) > 0 THEN kurtosis(x) END AS kurtosis,
+SELECT '{c}' AS column_name, COUNT(x) AS n, {sig('SUM(x)')} AS sum, {sig('AVG(x)')} AS mean,
+       {sig('CASE WHEN COUNT(x) > 1 THEN stddev_samp(x) END')} AS stddev,
+       {sig('CASE WHEN COUNT(x) > 1 THEN var_samp(x) END')} AS variance,
+       {sig('quantile_cont(x, 0.05)')} AS p05, {sig('quantile_cont(x, 0.25)')} AS p25,
+       {sig('quantile_cont(x, 0.5)')} AS p50, {sig('quantile_cont(x, 0.75)')} AS p75,
+       {sig('quantile_cont(x, 0.95)')} AS p95,
+       {sig(sig('quantile_cont(x, 0.75)') + ' - ' + sig('quantile_cont(x, 0.25)'))} AS iqr,
+       {sig('CASE WHEN COUNT(x) > 2 AND var_pop(x) > 0 THEN skewness(x) END')} AS skewness,
+       {sig('CASE WHEN COUNT(x) > 3 AND var_pop(x) > 0 THEN kurtosis(x) END')} AS kurtosis,
        COUNT(*) FILTER (WHERE x = 0) AS zeros, COUNT(*) FILTER (WHERE x < 0) AS negatives
 FROM (SELECT {x} AS x FROM {table}) WHERE x IS NOT NULL""")
     return "\nUNION ALL\n".join(parts)
@@ -96,8 +102,8 @@ SELECT kind, rank, value, n FROM r WHERE rank <= 10"""
 def _pair_sql(a: str, b: str) -> str:
     pair = f"(SELECT CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM order_lines " \
            f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
-    coef = ("CASE WHEN COUNT(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 "
-            "THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END")
+    coef = ("CAST(printf('%.12f', CASE WHEN COUNT(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 "
+            "THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END) AS DOUBLE)")
     ranks = (f"(SELECT rank() OVER (ORDER BY x) + (COUNT(*) OVER (PARTITION BY x) - 1) / 2.0 AS x, "
              f"rank() OVER (ORDER BY y) + (COUNT(*) OVER (PARTITION BY y) - 1) / 2.0 AS y FROM {pair})")
     return (f"SELECT '{a}' AS a, '{b}' AS b, 'pearson' AS method, {coef} AS coefficient FROM {pair}\n"
@@ -121,9 +127,9 @@ v AS (
   SELECT CAST(n AS DOUBLE) AS n, CAST(r AS DOUBLE) AS r, CAST(k AS DOUBLE) AS k, s,
          greatest(0.0, (n * s - n) / n - (k - 1) * (r - 1) / (n - 1)) AS phi2c FROM t)
 SELECT 'event_type' AS a, 'page' AS b,
-       CASE WHEN n > 1 AND least(k - (k - 1) * (k - 1) / (n - 1), r - (r - 1) * (r - 1) / (n - 1)) - 1 > 0
+       CAST(printf('%.12f', CASE WHEN n > 1 AND least(k - (k - 1) * (k - 1) / (n - 1), r - (r - 1) * (r - 1) / (n - 1)) - 1 > 0
             THEN sqrt(phi2c / least(k - (k - 1) * (k - 1) / (n - 1) - 1, r - (r - 1) * (r - 1) / (n - 1) - 1))
-       END AS v
+       END) AS DOUBLE) AS v
 FROM v"""
 
 

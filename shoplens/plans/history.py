@@ -60,6 +60,7 @@ def _dump(extracts: DataFrame, ts) -> DataFrame:
 
 
 def snapshot_initial(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer history opened from the first daily dump."""
     extracts = read_raw(spark, base_dir, "customer_extracts")
     first = dump_times(extracts)[0]
     return history.snapshot_initial(_dump(extracts, first), "customer_id", "updated_at", EXTRACT_COLUMNS)
@@ -76,10 +77,12 @@ def _second_merge(spark: SparkSession, base_dir: str, close_deleted: bool) -> Da
 
 
 def snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer history after merging the second dump."""
     return _second_merge(spark, base_dir, close_deleted=False)
 
 
 def snapshot_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer history after merging the second dump, closing deleted customers."""
     return _second_merge(spark, base_dir, close_deleted=True)
 
 
@@ -114,6 +117,7 @@ def replay_dumps(spark: SparkSession, extracts: DataFrame, root: str) -> DataFra
 
 
 def customer_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer history after replaying every daily dump in order."""
     root = f"{shared_dir(spark)}/customer_history-{uuid.uuid4().hex}"
     return replay_dumps(spark, read_raw(spark, base_dir, "customer_extracts"), root)
 
@@ -164,6 +168,7 @@ def dimension_history(orders: DataFrame) -> DataFrame:
 
 
 def dim_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 history of the customer dimension over nightly order loads."""
     from shoplens.operators import staging
 
     raw = read_raw(spark, base_dir, "shop_orders")

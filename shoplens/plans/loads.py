@@ -32,6 +32,7 @@ def load_replace(spark: SparkSession, landing_dir: str, raw_root: str, tables=LA
 
 
 def raw_load_replace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the raw tables after replacing them all from landing files."""
     return load_replace(spark, base_dir, f"{shared_dir(spark)}/raw-{uuid.uuid4().hex}")
 
 
@@ -83,6 +84,7 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, root: str, days_per_co
 
 
 def orders_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders after merging every daily load, latest load winning."""
     from shoplens.sources import read_raw
 
     root = f"{shared_dir(spark)}/orders_current-{uuid.uuid4().hex}"

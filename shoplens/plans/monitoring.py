@@ -15,24 +15,30 @@ def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def task_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily attempts, failures and durations per job task."""
     return monitoring.task_metrics(_runs(spark, base_dir))
 
 
 def dag_run_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration and outcome of every scheduled job run."""
     return monitoring.dag_run_durations(_runs(spark, base_dir))
 
 
 def staleness_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warnings for jobs silent longer than a day plus the hold."""
     return monitoring.staleness_alerts(_runs(spark, base_dir), AS_OF)
 
 
 def failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Critical alerts for runs of task failures, resolved by the next success."""
     return monitoring.failure_alerts(_runs(spark, base_dir))
 
 
 def alert_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts grouped by name into ten-second notification windows."""
     return monitoring.alert_digests(monitoring.all_alerts(_runs(spark, base_dir), AS_OF))
 
 
 def alert_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notification times of every alert: on firing, then hourly until it ends."""
     return monitoring.alert_reminders(monitoring.all_alerts(_runs(spark, base_dir), AS_OF), AS_OF)

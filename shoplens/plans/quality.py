@@ -14,20 +14,24 @@ ORDERS_SUITE = "orders_expectations"
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uniqueness of order ids in the raw order headers."""
     return quality.check_unique(read_raw(spark, base_dir, "shop_orders"), "order_id", 1.0)
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of raw order headers that name a customer."""
     return quality.check_not_null(read_raw(spark, base_dir, "shop_orders"), "customer_id", 0.99)
 
 
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of raw order statuses among the four known values."""
     return quality.check_accepted_values(
         read_raw(spark, base_dir, "shop_orders"), "status", ORDER_STATUSES, 0.95
     )
 
 
 def failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw order rows whose order id repeats."""
     return quality.failing_rows(
         read_raw(spark, base_dir, "shop_orders"), quality.CheckSpec("unique", "order_id")
     )
@@ -42,11 +46,13 @@ def _suite_inputs(spark: SparkSession, base_dir: str, suite: str | None = None):
 
 
 def run_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every configured check on the raw table it names."""
     tables, specs = _suite_inputs(spark, base_dir)
     return quality.run_suite(tables, specs)
 
 
 def suite_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks evaluated and passed per suite, and the suite verdict."""
     return quality.suite_statistics(run_suite(spark, base_dir))
 
 

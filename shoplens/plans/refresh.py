@@ -127,6 +127,7 @@ def run_marketing_marts_refresh(spark: SparkSession, base_dir: str, root: str) -
 
 
 def marketing_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the six marketing marts published together."""
     return run_marketing_marts_refresh(spark, base_dir, f"{shared_dir(spark)}/marketing_marts-{uuid.uuid4().hex}")
 
 

@@ -49,3 +49,9 @@ def test_global_order_without_whole_table_window(spark, sf_dir, name):
     for line in plan.splitlines():
         if "Window [" in line and "SinglePartition" in line:
             assert "_part" in line
+
+
+def test_enriched_lines_reads_no_product_names(spark, sf_dir):
+    plan = _plan(marts.enriched_lines(spark, sf_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "products.parquet" in line]
+    assert scans and all("product_name" not in line for line in scans)

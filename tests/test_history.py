@@ -128,3 +128,18 @@ def test_dimension_history_equals_nightly_merges_on_odd_tables(spark, odd_dir, t
     nightly = hplans.nightly_dimension_history(spark, first_days, str(tmp_path / "dim")).select(cols)
     assert sorted(rows_of_spark(closed_form)[1], key=str) == sorted(rows_of_spark(nightly)[1], key=str)
     _laws(nightly.withColumn("scd_id", F.concat_ws("|", "customer_id", F.col("valid_from").cast("string"))))
+
+
+@pytest.mark.parametrize("close_deleted", [False, True])
+def test_merging_the_same_dump_again_changes_nothing(spark, odd_dir, close_deleted):
+    extracts = spark.read.parquet(f"{odd_dir}/customer_extracts.parquet")
+    times = hplans.dump_times(extracts)
+    first = extracts.where(F.col("extract_ts") == F.lit(times[0])).select(*COLS)
+    second = extracts.where(F.col("extract_ts") == F.lit(times[1])).select(*COLS)
+    initial = history.snapshot_initial(first, "customer_id", "updated_at", COLS)
+    once = history.snapshot_merge(initial, second, "customer_id", "updated_at", COLS, close_deleted=close_deleted,
+                                  run_ts=times[1]).cache()
+    twice = history.snapshot_merge(once, second, "customer_id", "updated_at", COLS, close_deleted=close_deleted,
+                                   run_ts=times[1])
+    assert sorted(rows_of_spark(twice)[1], key=str) == sorted(rows_of_spark(once)[1], key=str)
+    _laws(once)

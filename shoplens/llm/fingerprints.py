@@ -83,14 +83,16 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     next. An empty table gives an empty result. Other columns are not read.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_key"), F.col(key).alias("key"), body.alias("text"))
+    rows = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_key"), body.alias("text"))
+    named = F.when(F.col("_key") != "", F.col("_key")).cast(docs.schema[key].dataType)
     ring = rows.groupBy("_key").agg(
-        F.first("key").alias("key"), F.min(F.xxhash64("text")).alias("pick"), F.max(F.length("text")).alias("longest")
+        named.alias("key"), F.min(F.xxhash64("text")).alias("pick"), F.max(F.length("text")).alias("longest")
     )
     ranked, total = ranked_with_total(ring, [F.col("key").desc_nulls_last(), F.col("_key")], "place")
     after = ranked.select(F.col("_key").alias("_next"), "pick", (F.pmod(F.col("place") - 2, F.lit(max(total, 1))) + 1).alias("place"))
     links = ranked.select(F.col("_key").alias("_for"), "longest", "place").join(after, "place").drop("place")
 
+    # both joins below read all columns of this and nothing else, so that it is made and shuffled once
     printed = with_fingerprint(rows, "text", "own").repartition("_key")
     heads = (
         printed.join(links, F.col("_key") == F.col("_next"))
@@ -102,7 +104,7 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("head", F.lit(1), half))
     both = printed.join(heads, F.col("_key") == F.col("_for")).withColumn("edited", edited)
     return with_fingerprint(both, "edited", "other").select(
-        F.col("key").alias(key),
+        named.alias(key),
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         packed("own").alias("fingerprint"),

@@ -12,8 +12,9 @@ A light set of n elements has a number of subsets that grows fast with n, a heav
 parts that grows slowly; the boundary lies where subsets start to cost more.
 
 Copies have equal sets and count as one set throughout. In each list, all sets are first compared
-with the smallest one, which joins large groups of near copies without listing their pairs. Only
-sets of one list that are then still in different components are compared with each other.
+with a hub drawn from it. A set is in many lists and so meets many hubs, which joins large groups of
+near copies without listing their pairs. Sets that then still share a list with another component
+are few; their shingles are counted, and those that share a rare one are compared with each other.
 """
 
 from __future__ import annotations
@@ -157,6 +158,54 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_hubs(lists: DataFrame) -> DataFrame:
+    """Pairs of each set and its list's hub, a set drawn by hash."""
+    hub = F.min(F.struct(F.xxhash64("key", "set"), "set")).over(W.partitionBy("key"))["set"]
+    return lists.select("set", hub.alias("hub")).where("set <> hub").select(
+        F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
+
+
+def _still_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets that share a list with a set of another component, with their ``component``."""
+    same_key = W.partitionBy("key")
+    return (
+        lists.join(components, lists["set"] == components["node"], "left")
+        .select("key", "set", F.coalesce("component", "set").alias("component"))
+        .withColumn("least", F.min("component").over(same_key)).withColumn("most", F.max("component").over(same_key))
+        .where("least <> most").select("set", "component").distinct()
+    )
+
+
+# 1024 bits, of which each shingle flips one. Two sets differ in at least as many shingles as bits
+SKETCH = """transform(sequence(0, 15), word -> aggregate(
+    filter(shingles, h -> (shiftright(h, 6) & 15) = word), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int))))"""
+DIFFERING_BITS = "aggregate(zip_with(sketch, _sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"
+
+
+def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that share one of their rarest shingles.
+
+    Of a set's n shingles, a similar one lacks at most ``100 - percent`` hundredths, so it has one of
+    any larger number of them. Taking the rarest keeps apart sets that only quote the same passage.
+    Sketches keep apart most of those that are nearly similar.
+    """
+    shingles = sets.select("set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    sketches = sets.select("set", F.expr(SKETCH).alias("sketch"))
+    ranked = shingles.withColumn("seen", F.count(F.lit(1)).over(W.partitionBy("shingle"))).withColumn(
+        "rank", F.row_number().over(W.partitionBy("set").orderBy("seen", "shingle")))
+    rare = ranked.where((F.col("seen") > 1) & (F.col("rank") <= F.expr(f"n * {100 - percent} div 100 + 1"))).join(
+        sketches, "set").checkpoint()
+    one = rare.select("shingle", F.col("set").alias("a"), F.col("component").alias("_c"), F.col("n").alias("_n"),
+                      F.col("sketch").alias("_sketch"))
+    return (
+        one.join(rare, "shingle")
+        .where((F.col("a") < F.col("set")) & (F.col("_c") != F.col("component"))
+               & (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
+               & F.expr(f"{DIFFERING_BITS} <= (n + _n) * {100 - percent} div {100 + percent}"))
+        .select("a", F.col("set").alias("b")).distinct()
+    )
+
+
 def similar_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -176,9 +225,8 @@ def similar_documents(
         shingled.select("set", "shingles")
         .mapInArrow(_keys(percent), "set long, key long")
         .select("set", "key", F.min("set").over(same_key).alias("first"), F.max("set").over(same_key).alias("last"))
-        .where("first <> last").distinct().checkpoint()
+        .where("first <> last").select("key", "set").distinct().checkpoint()
     )
-    hubs = lists.where("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
     # the shingles of the sets in question, made again from one document each
     listed = lists.select("set").distinct()
     chosen = members.join(listed, "set").groupBy("set").agg(F.min("key").alias("key"))
@@ -186,19 +234,9 @@ def similar_documents(
         with_shingles(texts.join(chosen.withColumnRenamed("set", "_set"), "key"), "_text", n)
         .where("set = _set").dropDuplicates(["set"]).select("set", "shingles").checkpoint()
     )
-    links = _similar(hubs, sets, percent).checkpoint()
-    found = connected_components(links)
-    placed = lists.join(found, lists["set"] == found["node"], "left").select(
-        "key", "set", F.coalesce("component", "set").alias("component")
-    )
-    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = placed.join(apart.select("key"), "key").checkpoint()
-    other = rest.select("key", F.col("set").alias("b"), F.col("component").alias("_c"))
-    pairs = (
-        rest.withColumnRenamed("set", "a").join(other, "key")
-        .where("a < b AND component <> _c").select("a", "b").distinct()
-    )
-    groups = connected_components(links.union(_similar(pairs, sets, percent)))
+    links = _similar(_with_hubs(lists), sets, percent).checkpoint()
+    rest = _still_apart(lists, connected_components(links)).join(sets, "set").checkpoint()
+    groups = connected_components(links.union(_similar(_sharing_rare(rest, percent), sets, percent)))
     named = members.join(groups, members["set"] == groups["node"], "left").withColumn(
         "group", F.coalesce("component", "set")
     ).select("key", "n_shingles", "group")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import fingerprints, ngram_join, packing, quality_rules, secret_scan, source_mixing
+from shoplens.llm import fingerprints, license_scan, ngram_join, packing, perplexity, quality_rules, secret_scan
+from shoplens.llm import source_mixing, token_files, toxicity
 from shoplens.llm.token_ids import tokenizer_path
 
 
@@ -59,3 +60,25 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents repeated and thinned so that large sources weigh less, in random order."""
     docs = _documents(spark, base_dir)
     return source_mixing.mix_sources(docs, source_mixing.smoothed_weights(docs))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, by a model of the labelled ones."""
+    return toxicity.score_toxicity(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence of every document. Its source and language are the folders above it."""
+    path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
+    return license_scan.scan_licences(_documents(spark, base_dir).withColumn("path", path))
+
+
+def perplexity_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well models of the documents labelled as good predict every document, and which are kept."""
+    trusted = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1")
+    return perplexity.classify_quality(_documents(spark, base_dir), trusted)
+
+
+def compressed_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the compressed corpus, as read back from its files."""
+    return token_files.round_trip(_documents(spark, base_dir), tokenizer_path())

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Tie neighbours to the smallest node around each node ``a``, itself included."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    tied = edges.join(smallest, "a")
+    tied = edges.withColumn("m", F.least("a", F.min("b").over(Window.partitionBy("a"))))
     if larger_only:
         return tied.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return tied.select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest.select("a", "m"))
+    return tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: larger neighbours, then smaller ones, are tied to
     the smallest node around. Every edge list replaces the last in the checkpoint folder, and no
-    node's neighbours are gathered in one place. Loops and repeated edges do no harm; a node with
+    node's neighbours are held in memory together. Loops and repeated edges do no harm; a node with
     none but loops is its own component.
     """
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -19,7 +19,7 @@ from shoplens.functions import ntz
 from shoplens.operators import history
 from shoplens.session import shared_dir
 from shoplens.sources import read_raw
-from shoplens.sources.sinks import read_text, write_text
+from shoplens.sources.sinks import path_exists, read_text, write_text
 
 EXTRACT_COLUMNS = ["customer_id", "email", "country", "city", "age", "updated_at"]
 DIMENSION_COLUMNS = ["customer_id", "first_order_date", "last_order_date", "total_orders", "lifetime_value"]
@@ -91,7 +91,8 @@ def replay_dumps(spark: SparkSession, extracts: DataFrame, root: str) -> DataFra
 
     The first dump opens the history; each later one is merged with deletes
     closed at its extract time. Rejected rows of every dump are appended to a
-    quarantine table with their extract time.
+    quarantine table with their extract time. A dump older than the last one
+    applied that was never applied itself cannot be merged any more and raises.
     """
     store = HistoryStore(spark, root)
     times = dump_times(extracts)
@@ -99,13 +100,14 @@ def replay_dumps(spark: SparkSession, extracts: DataFrame, root: str) -> DataFra
     done = dt.datetime.fromisoformat(state[1]) if state else None
     current = store.current()
     for ts in times:
+        rejects = f"{root}/quarantine/extract={ts:%Y%m%dT%H%M%S}"
         if done is not None and ts <= done:
+            if not path_exists(spark, rejects):
+                raise ValueError(f"the dump of {ts} came after that of {done} was applied")
             continue
         dump = _dump(extracts, ts)
         _, rejected = history.split_source(dump, "customer_id", "updated_at")
-        rejected.withColumn("extract_ts", ntz(ts)).write.mode("overwrite").parquet(
-            f"{root}/quarantine/extract={ts:%Y%m%dT%H%M%S}"
-        )
+        rejected.withColumn("extract_ts", ntz(ts)).write.mode("overwrite").parquet(rejects)
         if current is None:
             merged = history.snapshot_initial(dump, "customer_id", "updated_at", EXTRACT_COLUMNS)
         else:

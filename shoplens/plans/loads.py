@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans.refresh import PUBLISHED
 from shoplens.session import shared_dir
-from shoplens.sources.sinks import publish_tables, read_text, write_text
+from shoplens.sources.sinks import path_exists, publish_tables, read_text, write_text
 from shoplens.sources.tables import RAW_SCHEMAS, read_landing, table_path
 
 LANDING_TABLES = ["products", "shop_customers", "customer_extracts", "shop_orders", "order_lines", "web_events",
@@ -48,35 +49,41 @@ def latest_by_key(rows: DataFrame, key: str, version: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, orders: DataFrame, root: str, days_per_commit: int | None = None) -> DataFrame:
     """Merge the pending daily loads of order headers into the current orders table.
 
-    A load is the rows of one calendar day of loaded_at. Loads after the last
-    recorded one are merged, ``days_per_commit`` at a time (all at once by
-    default: latest-wins merging is order independent, so merging several
-    loads together equals merging them one by one). Each commit writes a new
-    version of the current table, then records it and its last load day, so
-    a stopped job resumes from the next load and re-running a merged load
-    changes nothing. Rows with a NULL order_id go to the reject table.
+    A load is the rows of one calendar day of loaded_at. A load is pending until the number of its
+    rows and the latest loaded_at among them equal those recorded when it was last merged, so late
+    loads and additions to earlier ones are merged too. ``days_per_commit`` are merged at a time
+    (all at once by default: latest-wins merging is order independent, so merging several loads
+    together, or one again, equals merging each once). Each commit writes a new version of the
+    current table, then records it and its loads, so a stopped job resumes where it was. Rows with a
+    NULL order_id go to the reject table, whose part for a load is replaced with it.
     """
     marker = f"{root}/_LATEST"
     state = read_text(spark, marker)
-    version, done = (state.strip().split("\t") if state else (None, None))
+    version, merged = (state.strip().split("\t") if state else (None, "{}"))
+    merged = json.loads(merged)
     current = spark.read.parquet(f"{root}/{version}") if version else None
-    day = F.to_date("loaded_at")
-    pending = orders if done is None else orders.where(day > F.lit(dt.date.fromisoformat(done)))
-    days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
+    dated = orders.where("loaded_at IS NOT NULL").withColumn("load_day", F.to_date("loaded_at"))
+    loads = dated.groupBy("load_day").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last"))
+    found = {r["load_day"].isoformat(): [r["n"], r["last"].isoformat()] for r in loads.collect()}  # one row per day
+    days = sorted(day for day, figures in found.items() if merged.get(day) != figures)
     step = days_per_commit or max(1, len(days))
+    rejects = f"{root}/rejects"
+    if days and not path_exists(spark, rejects):
+        # an empty part with the columns, so that the table can be read while nothing was rejected
+        orders.limit(0).write.parquet(f"{rejects}/load_day=__HIVE_DEFAULT_PARTITION__")
     for i in range(0, len(days), step):
         chunk = days[i:i + step]
-        batch = pending.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        batch.where(F.col("order_id").isNull()).write.mode("overwrite").parquet(
-            f"{root}/rejects/through={chunk[-1].isoformat()}"
-        )
+        batch = dated.where(F.col("load_day").isin([dt.date.fromisoformat(day) for day in chunk]))
+        (batch.where(F.col("order_id").isNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_day").parquet(rejects))
         valid = batch.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
         combined = valid if current is None else current.unionByName(valid)
         version = f"v-{uuid.uuid4().hex}"
         latest_by_key(combined, "order_id", "loaded_at").select(*ORDER_COLUMNS).write.mode("overwrite").parquet(
             f"{root}/{version}"
         )
-        write_text(spark, marker, f"{version}\t{chunk[-1].isoformat()}")
+        merged |= {day: found[day] for day in chunk}
+        write_text(spark, marker, f"{version}\t{json.dumps(merged)}")
         current = spark.read.parquet(f"{root}/{version}")
     if current is None:
         return spark.createDataFrame([], orders.select(*ORDER_COLUMNS).schema)

@@ -33,7 +33,7 @@ def read_database(
         bounds = (
             spark.read.format("jdbc")
             .options(**{**options, "dbtable": f"(SELECT MIN({partition_column}) AS lo, "
-                                              f"MAX({partition_column}) AS hi FROM {table_or_query} b) t"})
+                                              f"MAX({partition_column}) AS hi FROM {table_or_query}) t"})
             .load()
             .first()
         )

@@ -25,25 +25,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwrite) through the cluster file system."""
-    fs, hpath = _jvm_fs(spark, path)
-    out = fs.create(hpath, True)
+    """Replace a small marker file through the cluster file system.
+
+    The text goes to a new file that is then renamed over the old one, so a stop leaves one or the
+    other, never a part.
+    """
+    fs, _ = _jvm_fs(spark, path)
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    written = hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(written, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    replace = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    target = hadoop.Path(path)
+    hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(written, target, replace)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None if there is none. An empty marker is damaged and raises."""
     fs, hpath = _jvm_fs(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
     try:
         jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        text = str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+    if not text.strip():
+        raise ValueError(f"marker file {path} is empty")
+    return text
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
@@ -80,14 +95,8 @@ def append_results(df: DataFrame, target: str, run_id: str) -> None:
     """
     from pyspark.sql import functions as F
 
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("run_id", F.lit(run_id))
-           .write.mode("overwrite").partitionBy("run_id").parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.withColumn("run_id", F.lit(run_id))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(target))
 
 
 def publish_table(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:

@@ -103,5 +103,13 @@ def _widens(stored, declared) -> bool:
 
 
 def read_landing(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read landing files of a raw table and conform them to its declared schema."""
-    return conform(spark.read.format(fmt).load(path), RAW_SCHEMAS[name], name)
+    """Read landing files of a raw table and conform them to its declared schema.
+
+    Each file of a format that stores its schema is checked by itself: read together, a column that
+    one file lacks would be NULL for its rows.
+    """
+    landed = spark.read.format(fmt).load(path)
+    if fmt in ("parquet", "orc"):
+        for file in landed.inputFiles():
+            conform(spark.read.format(fmt).load(file), RAW_SCHEMAS[name], f"{name} ({file})")
+    return conform(landed, RAW_SCHEMAS[name], name)

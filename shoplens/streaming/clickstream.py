@@ -23,35 +23,33 @@ def invalid_reason(event_types=EVENT_TYPES):
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_dir: str,
-                 horizon: str = "1 day") -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_dir: str) -> None:
     """Quarantine invalid events and append new valid ones, each event id once.
 
-    Within the batch the earliest delivery of each event id wins; deliveries
-    of ids already stored are dropped by an anti-join with stored events
-    received within ``horizon`` before this batch (re-deliveries arrive
-    minutes later). Stored events are partitioned by receive day, so that
-    lookup reads only the days inside the horizon. A retried batch replaces
-    only its own output.
+    Within the batch the earliest delivery of each event id wins; deliveries of ids already stored
+    are dropped, however late they come. An event keeps its ``timestamp`` when it is delivered again,
+    so stored events are partitioned by its day, and only the days that occur in the batch are
+    searched. A retried batch replaces only its own output.
     """
     spark = batch.sparkSession
-    marked = batch.withColumn("reason", invalid_reason())
-    write_batch(marked.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
-    valid = marked.where(F.col("reason").isNull()).drop("reason")
-    cols = [c for c in EVENT_COLUMNS if c != "event_id"]
-    earliest = valid.groupBy("event_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_e")).select(
-        "event_id", "_e.*"
-    )
-    since = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {horizon}")).alias("_since")).first()["_since"]
-    stored = read_batches(spark, events_dir, _stored_schema().add("received_date", "date"))
-    recent = stored.where(F.col("batch") != batch_id)
-    if since is not None:
-        # prune stored events to the receive days within the horizon
-        recent = recent.where((F.col("received_date") >= F.lit(since.date())) & (F.col("received_at") >= F.lit(
-            since.isoformat(sep=" ")).cast("timestamp_ntz")))
-    fresh = earliest.join(recent.select("event_id"), "event_id", "left_anti")
-    out = fresh.select(*EVENT_COLUMNS[:-2], cents("price", "price").alias("price"), "received_at")
-    write_batch(out.withColumn("received_date", F.to_date("received_at")), events_dir, batch_id, ["received_date"])
+    batch = batch.persist()
+    try:
+        marked = batch.withColumn("reason", invalid_reason())
+        write_batch(marked.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
+        valid = marked.where(F.col("reason").isNull()).drop("reason")
+        cols = [c for c in EVENT_COLUMNS if c != "event_id"]
+        earliest = valid.groupBy("event_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_e")).select(
+            "event_id", "_e.*"
+        )
+        day = F.coalesce(F.to_date("timestamp"), F.lit("1970-01-01").cast("date"))
+        days = [r[0] for r in valid.select(day).distinct().collect()]  # one row per calendar day
+        stored = read_batches(spark, events_dir, _stored_schema().add("event_date", "date"))
+        known = stored.where((F.col("batch") != batch_id) & F.col("event_date").isin(days))
+        fresh = earliest.join(known.select("event_id"), "event_id", "left_anti")
+        out = fresh.select(*EVENT_COLUMNS[:-2], cents("price", "price").alias("price"), "received_at")
+        write_batch(out.withColumn("event_date", day), events_dir, batch_id, ["event_date"])
+    finally:
+        batch.unpersist()
 
 
 def _stored_schema():
@@ -74,7 +72,7 @@ def run_events_ingest(spark: SparkSession, landing_dir: str, events_dir: str, qu
     )
     run_available(query)
     return read_batches(spark, events_dir, _stored_schema().add("received_date", "date")).drop(
-        "batch", "received_date"
+        "batch", "event_date"
     )
 
 

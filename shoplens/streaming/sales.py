@@ -48,12 +48,7 @@ def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir
         "month_key", "sales_day", "orders_count", "revenue",
         F.try_divide(F.col("revenue").cast("double"), F.col("_priced").cast("double")).alias("avg_order_value"),
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        kpi.write.mode("overwrite").partitionBy("month_key").parquet(kpi_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    kpi.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(kpi_dir)
 
 
 def run_daily_sales_stream(spark: SparkSession, landing_dir: str, orders: DataFrame, work_dir: str,

@@ -143,3 +143,16 @@ def test_merging_the_same_dump_again_changes_nothing(spark, odd_dir, close_delet
                                    run_ts=times[1])
     assert sorted(rows_of_spark(twice)[1], key=str) == sorted(rows_of_spark(once)[1], key=str)
     _laws(once)
+
+
+def test_damaged_marker_and_old_dump_raise(spark, sf_dir, tmp_path):
+    extracts = spark.read.parquet(f"{sf_dir}/customer_extracts.parquet")
+    times = hplans.dump_times(extracts)
+    root = str(tmp_path / "history")
+    hplans.replay_dumps(spark, extracts.where(F.col("extract_ts") == F.lit(times[1]).cast("timestamp_ntz")), root)
+    with pytest.raises(ValueError, match="came after"):
+        hplans.replay_dumps(spark, extracts, root)
+    (tmp_path / "history" / "_LATEST").write_text("")
+    (tmp_path / "history" / "._LATEST.crc").unlink(missing_ok=True)
+    with pytest.raises(ValueError, match="empty"):
+        hplans.replay_dumps(spark, extracts, root)

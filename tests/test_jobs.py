@@ -99,3 +99,35 @@ def test_upsert_latest_wins_and_resumes(spark, odd_dir, tmp_path):
     assert sorted(rows_of_spark(again)[1], key=str) == expected
     rejects = spark.read.parquet(f"{root}/rejects")
     assert rejects.count() == orders.where("order_id is null").count()
+
+
+def test_late_and_repeated_loads_lose_no_order(spark, tmp_path):
+    def orders(*rows):
+        return spark.createDataFrame(
+            [(order, "c", None, "pending", 1.0, f"2024-01-{day:02d} {hour:02d}:00:00") for order, day, hour in rows],
+            "order_id string, customer_id string, order_date timestamp_ntz, status string, total_amount double, at string",
+        ).withColumn("loaded_at", F.col("at").cast("timestamp_ntz")).drop("at")
+
+    root = str(tmp_path / "orders")
+    first = [("a", 2, 1), (None, 2, 2), ("b", 4, 1)]
+    loads.upsert_orders(spark, orders(*first), root)
+    later = [*first, ("c", 3, 1), (None, 3, 1), ("d", 4, 2)]  # a late load, and more rows of one merged before
+    for _ in range(2):
+        merged = loads.upsert_orders(spark, orders(*later), root)
+        assert {r.order_id for r in merged.collect()} == {"a", "b", "c", "d"}
+        assert spark.read.parquet(f"{root}/rejects").count() == 2
+    versions = len(os.listdir(root))
+    loads.upsert_orders(spark, orders(*later), root)
+    assert len(os.listdir(root)) == versions
+
+
+def test_one_bad_landing_file_fails_the_load(spark, sf_dir, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "raw")
+    products = spark.read.parquet(f"{sf_dir}/products.parquet")
+    products.coalesce(1).write.parquet(f"{landing}/products.parquet")
+    loads.load_replace(spark, str(landing), root, ["products"])
+    before = current_tables(spark, root)
+    products.drop("price").coalesce(1).write.mode("append").parquet(f"{landing}/products.parquet")
+    with pytest.raises(ValueError, match="price"):
+        loads.load_replace(spark, str(landing), root, ["products"])
+    assert current_tables(spark, root) == before

@@ -93,3 +93,13 @@ def test_daily_sales_stream_updates_late_days(spark, tmp_path):
     kpi = sales_stream.run_daily_sales_stream(spark, landing, orders, str(tmp_path / "w"), str(tmp_path / "ck"))
     got = {r["sales_day"]: (r["orders_count"], float(r["revenue"]), r["avg_order_value"]) for r in kpi.collect()}
     assert got == {T0: (1, 7.0, 3.5), T0 + dt.timedelta(days=1): (1, 6.0, 6.0)}
+
+
+def test_event_delivered_again_weeks_later_is_stored_once(spark, sf_dir, tmp_path):
+    event = spark.read.parquet(f"{sf_dir}/web_events.parquet").where("event_type = 'view' AND customer_id IS NOT NULL").limit(1)
+    event = spark.createDataFrame(event.collect(), event.schema)
+    later = event.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 30 days"))
+    events, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    clickstream.ingest_batch(event, 0, events, quarantine)
+    clickstream.ingest_batch(later, 1, events, quarantine)
+    assert spark.read.parquet(events).count() == 1

@@ -92,7 +92,7 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     after = ranked.select(F.col("_key").alias("_next"), "pick", (F.pmod(F.col("place") - 2, F.lit(max(total, 1))) + 1).alias("place"))
     links = ranked.select(F.col("_key").alias("_for"), "longest", "place").join(after, "place").drop("place")
 
-    # both joins below read all columns of this and nothing else, so that it is made and shuffled once
+    # both joins below read all columns of this and nothing else, which lets Spark share one shuffle
     printed = with_fingerprint(rows, "text", "own").repartition("_key")
     heads = (
         printed.join(links, F.col("_key") == F.col("_next"))

@@ -25,9 +25,9 @@ def _run(args: argparse.Namespace, spark: SparkSession):
     from shoplens.sources import append_results, read_raw
 
     if args.job == "daily-refresh":
-        return refresh.run_daily_sales_refresh(spark, args.raw, args.out)
+        return refresh.run_daily_sales_refresh(spark, args.raw, args.out, schema=args.schema)
     if args.job == "marketing-refresh":
-        return refresh.run_marketing_marts_refresh(spark, args.raw, args.out)
+        return refresh.run_marketing_marts_refresh(spark, args.raw, args.out, schema=args.schema)
     if args.job == "load-raw":
         return loads.load_replace(spark, args.raw, args.out)
     if args.job == "upsert-orders":
@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", required=True, help="folder the job writes below")
     parser.add_argument("--run-id", default=None, help="run id for quality-results")
     parser.add_argument("--days-per-commit", type=int, default=None, help="loads merged per commit (upsert-orders)")
+    parser.add_argument("--schema", default=None, help="schema in which the refreshed marts can be queried by name")
     args = parser.parse_args(argv)
     if args.job == "quality-results" and not args.run_id:
         parser.error("quality-results needs --run-id")

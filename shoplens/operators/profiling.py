@@ -8,12 +8,14 @@ one task; the ``_approx`` variants use sketches for very large tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from shoplens.functions import decimals, significant
-from shoplens.operators.ranking import ranked_with_total, with_running_sum
+from shoplens.operators.ranking import with_running_sum
 
 QUANTILES = (("p05", 0.05), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p95", 0.95))
 
@@ -107,8 +109,11 @@ def _moments(df: DataFrame, names: list[str]) -> DataFrame:
     aggs = []
     for i, name in enumerate(names):
         x = F.col(f"`{name}`").cast("double")
+        # whole numbers are added up exactly
+        whole = isinstance(df.schema[name].dataType, IntegralType)
+        total = F.sum(F.col(f"`{name}`").cast("decimal(20,0)")).cast("double") if whole else F.sum(x)
         aggs += [
-            F.count(x).alias(f"n{i}"), F.sum(x).alias(f"s{i}"), F.avg(x).alias(f"a{i}"),
+            F.count(x).alias(f"n{i}"), total.alias(f"s{i}"), F.avg(x).alias(f"a{i}"),
             F.stddev_samp(x).alias(f"sd{i}"), F.var_samp(x).alias(f"v{i}"), F.var_pop(x).alias(f"m2{i}"),
             F.skewness(x).alias(f"g1{i}"), F.kurtosis(x).alias(f"g2{i}"),
             F.count_if(x == 0).alias(f"z{i}"), F.count_if(x < 0).alias(f"ng{i}"),
@@ -122,7 +127,7 @@ def _moments(df: DataFrame, names: list[str]) -> DataFrame:
         kurt = F.when(usable & (F.col(f"n{i}") > 3),
                       ((n + 1) * F.col(f"g2{i}") + 6) * (n - 1) / ((n - 2) * (n - 3)))
         rows.append(F.struct(
-            F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"), significant(F.col(f"s{i}")).alias("sum"),
+            F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"s{i}").alias("sum"),
             significant(F.col(f"a{i}")).alias("mean"), significant(F.col(f"sd{i}")).alias("stddev"),
             significant(F.col(f"v{i}")).alias("variance"), significant(skew).alias("skewness"),
             significant(kurt).alias("kurtosis"), F.col(f"z{i}").alias("zeros"), F.col(f"ng{i}").alias("negatives"),
@@ -130,33 +135,35 @@ def _moments(df: DataFrame, names: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-def _exact_quantiles(df: DataFrame, name: str) -> DataFrame:
-    """Linear-interpolated quantiles from a distributed sort of the column.
+def _with_positions(counts: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Add which places each value takes among its group's sorted rows: after ``_from``, up to ``_to``, of ``_n``.
 
-    Only the (at most ten) rows at the needed ranks are kept after ranking,
-    then folded into one row.
+    ``counts`` has one row per group and distinct ``value``, with its number of rows in ``_c``. All
+    groups share one distributed sort, in which a frequent value is a single row.
     """
-    x = F.col(f"`{name}`").cast("double")
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    ranked, n = ranked_with_total(values, [F.asc("x")], "_rank")
-    if n == 0:
-        return df.sparkSession.range(1).select(
-            *[F.lit(None).cast("double").alias(k) for k, _ in QUANTILES], F.lit(None).cast("double").alias("iqr")
-        )
-    needed = {}
-    for key, p in QUANTILES:
-        h = (n - 1) * p
-        lo = int(h)
-        needed[key] = (lo + 1, min(lo + 2, n), h - lo)
-    positions = sorted({r for lo, hi, _ in needed.values() for r in (lo, hi)})
-    picked = ranked.where(F.col("_rank").isin(positions)).agg(
-        *[F.max(F.when(F.col("_rank") == r, F.col("x"))).alias(f"_r{r}") for r in positions]
+    running = with_running_sum(counts, [*map(F.asc, groups), F.asc(value)], "_c", "_through")
+    spans = running.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.min(F.col("_through") - F.col("_c")).alias("_before"))
+    # one row per group, and groups are columns or pairs of columns
+    return (
+        running.join(F.broadcast(spans), groups)
+        .withColumn("_to", F.col("_through") - F.col("_before"))
+        .withColumn("_from", F.col("_to") - F.col("_c"))
+        .drop("_through", "_before")
     )
-    cols = []
-    for key, (lo, hi, frac) in needed.items():
-        xl, xh = F.col(f"_r{lo}"), F.col(f"_r{hi}")
-        cols.append(significant(xl + F.lit(frac) * (xh - xl)).alias(key))
-    out = picked.select(*cols)
+
+
+def _exact_quantiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Linear-interpolated quantiles of each column that has values."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x")) for c in columns])
+    counts = df.select(F.inline(cells)).where("x IS NOT NULL").groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_c"))
+    aggs, cols = [F.max("_n").alias("_n")], []
+    for key, p in QUANTILES:
+        h = (F.col("_n") - 1) * F.lit(p)
+        for side, place in (("lo", F.floor(h) + 1), ("hi", F.least(F.floor(h) + 2, F.col("_n")))):
+            aggs.append(F.max(F.when((F.col("_from") < place) & (place <= F.col("_to")), F.col("x"))).alias(f"{key}_{side}"))
+        low, high = F.col(f"{key}_lo"), F.col(f"{key}_hi")
+        cols.append(significant(low + (h - F.floor(h)) * (high - low)).alias(key))
+    out = _with_positions(counts, ["column_name"], "x").groupBy("column_name").agg(*aggs).select("column_name", *cols)
     return out.withColumn("iqr", significant(F.col("p75") - F.col("p25")))
 
 
@@ -179,13 +186,13 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None, exact: bool
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    quantiles = None
-    for name in columns:
-        quant = _exact_quantiles(df, name) if exact else _approx_quantiles(df, name, accuracy)
-        quant = quant.withColumn("column_name", F.lit(name))
-        quantiles = quant if quantiles is None else quantiles.unionByName(quant)
+    if exact:
+        quantiles = _exact_quantiles(df, columns)
+    else:
+        each = [_approx_quantiles(df, name, accuracy).withColumn("column_name", F.lit(name)) for name in columns]
+        quantiles = reduce(DataFrame.unionByName, each)
     # one row per column on both sides: a small join
-    return _moments(df, columns).join(F.broadcast(quantiles), "column_name").select(*NUMERIC_COLUMNS)
+    return _moments(df, columns).join(F.broadcast(quantiles), "column_name", "left").select(*NUMERIC_COLUMNS)
 
 
 def profile_histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -248,48 +255,49 @@ def profile_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
     return result
 
 
-def _average_ranks(values: DataFrame, column: str, out: str) -> DataFrame:
-    """Average rank (ties share the mean of their positions) of each distinct value."""
-    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
-    running = with_running_sum(counts, [F.asc(column)], "_c", "_through")
-    return running.select(
-        column, ((F.col("_through") - F.col("_c")).cast("double") + (F.col("_c").cast("double") + 1) / 2).alias(out)
-    )
-
-
-def _pearson(df: DataFrame, a: str, b: str) -> Column:
-    return F.when(
-        (F.count(F.lit(1)) >= 2) & (F.var_samp(a) > 0) & (F.var_samp(b) > 0),
-        F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)),
-    )
-
-
 def profile_correlations(df: DataFrame, columns: list[str], methods=("pearson", "spearman")) -> DataFrame:
     """Pearson and Spearman coefficients per unordered column pair.
 
-    Each pair uses the rows where both values are present. Spearman ranks are
-    average ranks from a distributed running count over distinct values,
-    joined back by value.
+    Each pair uses the rows where both values are present.
     """
+    known = {"pearson": _pearson_all, "spearman": _spearman_all}
     for method in methods:
-        if method not in ("pearson", "spearman"):
+        if method not in known:
             raise ValueError(f"unknown correlation method {method}")
     cols = sorted(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    result = _pearson_all(df, pairs) if "pearson" in methods else None
-    if "spearman" not in methods:
-        return result
-    for a, b in pairs:
-        pair = df.select(F.col(f"`{a}`").cast("double").alias("_a"), F.col(f"`{b}`").cast("double").alias("_b")) \
-            .where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
-        ra = _average_ranks(pair, "_a", "_ra")
-        rb = _average_ranks(pair, "_b", "_rb")
-        data = pair.join(ra, "_a").join(rb, "_b").select(F.col("_ra").alias("_a"), F.col("_rb").alias("_b"))
-        part = data.agg(decimals(_pearson(data, "_a", "_b")).alias("coefficient")).select(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit("spearman").alias("method"), "coefficient"
-        )
-        result = part if result is None else result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, [known[m](df, pairs) for m in known if m in methods])
+
+
+def _spearman_all(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Spearman coefficients of every pair, from the counts of its distinct value combinations.
+
+    Tied values share the mean of their positions. One sort ranks both columns of all pairs; ranks
+    are taken from the middle one, which keeps their products small.
+    """
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"`{a}`").cast("double").alias("_x"),
+                 F.col(f"`{b}`").cast("double").alias("_y")) for a, b in pairs
+    ])
+    counts = (
+        df.select(F.inline(cells)).where("_x IS NOT NULL AND _y IS NOT NULL")
+        .groupBy("a", "b", "_x", "_y").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    )
+    sides = F.array(*[F.struct(F.lit(s).alias("_side"), F.col(f"_{s}").alias("_v")) for s in ("x", "y")])
+    values = counts.select("a", "b", "_c", F.inline(sides)).groupBy("a", "b", "_side", "_v").agg(F.sum("_c").alias("_c"))
+    ranks = _with_positions(values, ["a", "b", "_side"], "_v").select(
+        "a", "b", "_side", "_v", ((F.col("_from") + F.col("_to") - F.col("_n")) / F.lit(2.0)).alias("_rank")
+    )
+    x = ranks.where("_side = 'x'").select("a", "b", F.col("_v").alias("_x"), F.col("_rank").alias("_rx"))
+    y = ranks.where("_side = 'y'").select("a", "b", F.col("_v").alias("_y"), F.col("_rank").alias("_ry"))
+    xx, yy, xy = (F.sum(F.col("_c") * F.col(p) * F.col(q)) for p, q in (("_rx", "_rx"), ("_ry", "_ry"), ("_rx", "_ry")))
+    found = counts.join(x, ["a", "b", "_x"]).join(y, ["a", "b", "_y"]).groupBy("a", "b").agg(
+        decimals(F.when((xx > 0) & (yy > 0), xy / (F.sqrt(xx) * F.sqrt(yy)))).alias("coefficient")
+    )
+    # one row per pair, also for those without values
+    return df.sparkSession.createDataFrame(pairs, "a string, b string").join(F.broadcast(found), ["a", "b"], "left").select(
+        "a", "b", F.lit("spearman").alias("method"), "coefficient"
+    )
 
 
 def _pearson_all(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import ntz
@@ -124,6 +124,11 @@ def customer_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_dumps(spark, read_raw(spark, base_dir, "customer_extracts"), root)
 
 
+def load_day(loaded_at: Column | str) -> Column:
+    """The day whose nightly load takes a row in. One loaded at midnight belongs to the day that ends."""
+    return F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), loaded_at))
+
+
 def dimension_history(orders: DataFrame) -> DataFrame:
     """The customer dimension's type-2 history over nightly loads, in one plan.
 
@@ -137,7 +142,7 @@ def dimension_history(orders: DataFrame) -> DataFrame:
     however many orders a customer has; distinct orders count on the day an
     order id is first loaded.
     """
-    o = orders.where(F.col("customer_id").isNotNull()).withColumn("_day", F.to_date("loaded_at"))
+    o = orders.where(F.col("customer_id").isNotNull() & F.col("loaded_at").isNotNull()).withColumn("_day", load_day("loaded_at"))
     first_seen = o.where(F.col("order_id").isNotNull()).groupBy("customer_id", "order_id").agg(
         F.min("_day").alias("_day")
     )
@@ -208,7 +213,7 @@ def nightly_dimension_history(spark: SparkSession, orders: DataFrame, root: str,
     store = HistoryStore(spark, root)
     state = store.state()
     done = dt.date.fromisoformat(state[1]) if state else None
-    days = [r[0] for r in orders.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in orders.where("loaded_at IS NOT NULL").select(load_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     current = store.current()
     for day in days:
         if (done is not None and day <= done) or (until is not None and day > until):

@@ -43,8 +43,8 @@ SNAPSHOT_DELETES_SQL = _DUMPS + _MERGED.format(
 DIM_CUSTOMER_HISTORY_SQL = """
 WITH o AS (
   SELECT order_id, customer_id, CAST(order_date AS TIMESTAMP) AS order_date,
-         CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(10,2)) AS amount, CAST(loaded_at AS DATE) AS d
-  FROM shop_orders WHERE customer_id IS NOT NULL),
+         CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(10,2)) AS amount, CAST(loaded_at - INTERVAL 1 MICROSECOND AS DATE) AS d
+  FROM shop_orders WHERE customer_id IS NOT NULL AND loaded_at IS NOT NULL),
 first_seen AS (SELECT customer_id, order_id, MIN(d) AS d FROM o WHERE order_id IS NOT NULL
                GROUP BY customer_id, order_id),
 new_orders AS (SELECT customer_id, d, COUNT(*) AS n FROM first_seen GROUP BY customer_id, d),

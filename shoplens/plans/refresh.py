@@ -16,11 +16,24 @@ from shoplens.plans.history import DIMENSION_COLUMNS, HistoryStore
 from shoplens.plans.profiles import dimension_profile
 from shoplens.session import shared_dir
 from shoplens.sources import publish_tables, read_raw
-from shoplens.sources.sinks import current_tables
+from shoplens.sources.sinks import current_tables, remove_own
 
 PUBLISHED = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
 ORDERS_SUITE = "orders_expectations"
 AS_OF = "2026-01-01"
+# the columns that identify a row of each mart; they are checked before readers see a new version
+SALES_KEYS = {
+    "sales_fact": ["order_id", "customer_id", "order_date"],
+    "customer_dimension": ["customer_id"],
+    "daily_sales_kpi": ["sales_day"],
+}
+MARKETING_KEYS = {
+    "cohort_retention": ["cohort_month", "order_month"],
+    "rfm_segments": ["customer_id"],
+    "abc_analysis": ["product_id"],
+    "sales_dynamics": ["month"],
+    "ltv_features": ["customer_id"],
+}
 
 
 def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -29,13 +42,15 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, PUBLISHED)
 
 
-def run_daily_sales_refresh(spark: SparkSession, base_dir: str, root: str, run_ts=None) -> DataFrame:
+def run_daily_sales_refresh(spark: SparkSession, base_dir: str, root: str, run_ts=None,
+                            schema: str | None = None) -> DataFrame:
     """Gate raw orders, then publish the sales marts, merge the dimension history and profile it.
 
     On a failed gate the suite summary is recorded under ``root`` and the
     :class:`~shoplens.operators.quality.QualityGateError` propagates; no mart,
-    history or profile is written or replaced. Returns one row per published
-    table with its row count.
+    history or profile is written or replaced. A mart that repeats a key stops the run too, before any
+    mart is replaced. Returns one row per published mart with its row count. With ``schema``, the marts
+    are also views in that schema.
     """
     started = time.time()
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -56,7 +71,7 @@ def run_daily_sales_refresh(spark: SparkSession, base_dir: str, root: str, run_t
         "customer_dimension": dimension,
         "daily_sales_kpi": sales.daily_sales(lines),
     }
-    paths = publish_tables(spark, marts, f"{root}/marts")
+    paths = publish_tables(spark, marts, f"{root}/marts", SALES_KEYS, schema)
     published_dim = spark.read.parquet(paths["customer_dimension"])
     store = HistoryStore(spark, f"{root}/customer_history")
     source = published_dim.where(F.col("customer_id").isNotNull() & F.col("last_order_date").isNotNull())
@@ -69,10 +84,9 @@ def run_daily_sales_refresh(spark: SparkSession, base_dir: str, root: str, run_t
         merged = history.snapshot_merge(current, source, "customer_id", "last_order_date", DIMENSION_COLUMNS,
                                         close_deleted=True, run_ts=run_ts)
     store.commit(merged, run_ts.isoformat())
-    profile_path = f"{root}/profiles/customer_dimension_profile"
-    dimension_profile(published_dim).write.mode("overwrite").parquet(profile_path)
+    dimension_profile(published_dim).write.mode("overwrite").parquet(f"{root}/profiles/customer_dimension_profile")
     _record_run(spark, root, run_ts, started, "success")
-    return _row_counts(spark, {**paths, "customer_dimension_profile": profile_path})
+    return _row_counts(spark, paths)
 
 
 def _record_run(spark: SparkSession, root: str, run_ts, started: float, state: str) -> None:
@@ -119,10 +133,15 @@ def build_marketing_marts(spark: SparkSession, base_dir: str, work_dir: str, as_
     }
 
 
-def run_marketing_marts_refresh(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Build and publish the six marts together; readers switch only when all are written."""
+def run_marketing_marts_refresh(spark: SparkSession, base_dir: str, root: str, schema: str | None = None) -> DataFrame:
+    """Build and publish the six marts together; readers switch only when all are written and checked.
+
+    With ``schema``, the marts are also views in that schema.
+    """
     work = f"{root}/work-{uuid.uuid4().hex}"
-    paths = publish_tables(spark, build_marketing_marts(spark, base_dir, work), f"{root}/marts")
+    marts = build_marketing_marts(spark, base_dir, work)
+    paths = publish_tables(spark, marts, f"{root}/marts", MARKETING_KEYS, schema)
+    remove_own(spark, work)
     return _row_counts(spark, paths)
 
 

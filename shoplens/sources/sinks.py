@@ -19,6 +19,12 @@ def _jvm_fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller made in this run."""
+    fs, hpath = _jvm_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _jvm_fs(spark, path)
     return bool(fs.exists(hpath))
@@ -61,13 +67,22 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return text
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+class RepeatedKeyError(RuntimeError):
+    """Raised when a table to be published has several rows for one key."""
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                   keys: dict[str, list[str]] | None = None, schema: str | None = None) -> dict[str, str]:
     """Write every table of one refresh, then make them current together.
 
     Each table is written in full to a fresh version folder below ``root``; only
     after all writes succeed is the ``_CURRENT`` pointer replaced, so readers see
     either the previous complete set or the new one, never a mix. Returns the
     path of each published table.
+
+    ``keys`` names the columns that identify a row of a table; NULL counts as a value. If a written
+    table repeats a key, an error is raised and the previous set stays current. With ``schema``, the
+    current tables can also be queried by name, as views in that schema.
     """
     version = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/v-{version}"
@@ -76,8 +91,15 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
+    for name, key in (keys or {}).items():
+        if not spark.read.parquet(paths[name]).groupBy(*key).count().where("count > 1").isEmpty():
+            raise RepeatedKeyError(f"{name} has several rows for one ({', '.join(key)})")
     write_text(spark, f"{folder}/_SUCCESS_ALL", ",".join(sorted(tables)))
     write_text(spark, f"{root.rstrip('/')}/_CURRENT", version)
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        for name, path in paths.items():
+            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
     return paths
 
 

@@ -102,6 +102,9 @@ def test_dimension_history_equals_nightly_merges(spark, tmp_path):
         ("o6", None, dt.datetime(2025, 1, 4, 8), 1.0, dt.datetime(2025, 1, 5, 2)),
         ("o7", "c3", dt.datetime(2025, 1, 6, 8), None, dt.datetime(2025, 1, 7, 2)),
         ("o8", "c1", dt.datetime(2025, 1, 6, 8), 2.0, dt.datetime(2025, 1, 7, 2)),
+        # loaded at midnight, which still belongs to the night before
+        ("o9", "c4", dt.datetime(2025, 1, 4, 8), 2.0, dt.datetime(2025, 1, 5)),
+        ("o10", "c4", dt.datetime(2025, 1, 5, 8), 2.0, dt.datetime(2025, 1, 5, 2)),
     ]
     orders = spark.createDataFrame(rows, "order_id string, customer_id string, order_date timestamp_ntz, "
                                          "total_amount double, loaded_at timestamp_ntz") \
@@ -113,6 +116,7 @@ def test_dimension_history_equals_nightly_merges(spark, tmp_path):
     assert sorted(rows_of_spark(closed_form.select(cols))[1], key=str) == \
         sorted(rows_of_spark(nightly.select(cols))[1], key=str)
     assert closed_form.where("customer_id = 'c1'").count() == 3
+    assert closed_form.where("customer_id = 'c4'").count() == 2
 
 
 def test_dimension_history_equals_nightly_merges_on_odd_tables(spark, odd_dir, tmp_path):

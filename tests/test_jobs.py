@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import quality
 from shoplens.plans import loads, loads_sql, marts, profiles, refresh
-from shoplens.sources.sinks import current_tables
+from shoplens.sources.sinks import RepeatedKeyError, current_tables, publish_tables
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -44,8 +44,9 @@ def test_refresh_publishes_when_gate_passes(spark, clean_dir, tmp_path):
         "sales_fact": marts.sales_fact(spark, clean_dir).count(),
         "customer_dimension": marts.customer_dimension(spark, clean_dir).count(),
         "daily_sales_kpi": marts.daily_sales_kpi(spark, clean_dir).count(),
-        "customer_dimension_profile": profiles.customer_dimension_profile(spark, clean_dir).count(),
     }
+    profile = spark.read.parquet(f"{root}/profiles/customer_dimension_profile")
+    assert profile.count() == profiles.customer_dimension_profile(spark, clean_dir).count()
     first = sorted(rows_of_spark(refresh.published(spark, root, "sales_fact"))[1], key=str)
     history = sorted(rows_of_spark(spark.read.parquet(current_history(spark, root)))[1], key=str)
     refresh.run_daily_sales_refresh(spark, clean_dir, root)
@@ -60,6 +61,18 @@ def current_history(spark, root):
     return f"{root}/customer_history/{HistoryStore(spark, f'{root}/customer_history').state()[0]}"
 
 
+def test_marts_by_name_and_repeated_keys(spark, tmp_path):
+    root = str(tmp_path / "marts")
+    good, bad = spark.createDataFrame([(1, "a"), (None, "b")], "k int, v string"), spark.createDataFrame([(1, "c")] * 2, "k int, v string")
+    publish_tables(spark, {"m": good}, root, {"m": ["k"]}, "named_marts")
+    with pytest.raises(RepeatedKeyError):
+        publish_tables(spark, {"m": bad}, root, {"m": ["k"]}, "named_marts")
+    assert {r.v for r in spark.sql("SELECT v FROM named_marts.m").collect()} == {"a", "b"}
+    assert spark.read.parquet(f"{current_tables(spark, root)}/m").count() == 2
+    publish_tables(spark, {"m": good.limit(0)}, root, {"m": ["k"]}, "named_marts")
+    assert spark.table("named_marts.m").count() == 0
+
+
 def test_marketing_refresh_counts(spark, clean_dir, tmp_path):
     got = {r["table_name"]: r["rows"] for r in
            refresh.run_marketing_marts_refresh(spark, clean_dir, str(tmp_path / "mk")).collect()}

@@ -74,3 +74,16 @@ def test_histogram_constant_column(spark):
     rows = profiling.profile_histogram(df, "x").collect()
     assert [(r["bin"], r["lower"], r["upper"], r["n"]) for r in rows] == [(1, 3.0, 3.0, 2)]
     assert profiling.profile_histogram(df.where("x is null"), "x").count() == 0
+
+
+def test_totals_ranks_and_quantiles_of_frequent_and_large_values(spark):
+    rows = [(2**53 - 1, 1.0, None), (-(2**53) + 4, 2.0, None), (10**13 + 1, 2.0, None), (0, 3.0, None)]
+    df = spark.createDataFrame(rows, "n long, x double, empty int")
+    found = {r["column_name"]: r for r in profiling.profile_numeric(df).collect()}
+    assert found["n"]["sum"] == 10**13 + 4
+    assert (found["x"]["p25"], found["x"]["p50"], found["x"]["p75"], found["x"]["p95"]) == (1.75, 2.0, 2.25, 2.85)
+    assert found["empty"]["n"] == 0 and found["empty"]["p50"] is None
+    got = {(r.a, r.b, r.method): r.coefficient for r in profiling.profile_correlations(df, ["n", "x", "empty"]).collect()}
+    # average ranks: n gives 4, 1, 3, 2 and x gives 1, 2.5, 2.5, 4
+    assert got["n", "x", "spearman"] == pytest.approx(-0.632455532034, abs=1e-9)
+    assert got["empty", "x", "spearman"] is None and len(got) == 6

@@ -117,12 +117,15 @@ def _keys(percent: int):
     lightest_pair = largest_partner(heavy - 1, percent)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies that one task reads are listed once
         for whole in batches:
+            new = [i is not None and i not in seen and not seen.add(i) for i in whole.column(0).to_pylist()]
+            whole = whole.filter(pa.array(new, pa.bool_()))
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 column = batch.column(1)
                 sizes = np.diff(column.offsets.to_numpy())
-                ids = batch.column(0).fill_null(0).to_numpy()
+                ids = batch.column(0).to_numpy()
                 hashes = column.flatten().to_numpy().view(np.uint64)
                 ends = np.cumsum(sizes)
                 found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64))]

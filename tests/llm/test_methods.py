@@ -8,8 +8,8 @@ import zlib
 import numpy as np
 import pytest
 
-from shoplens.llm import fingerprints, license_scan, ngram_join, packing, quality_rules, secret_scan, source_mixing
-from shoplens.llm import token_files, toxicity
+from shoplens.llm import fingerprints, license_scan, ngram_join, packing, perplexity, quality_rules, secret_scan
+from shoplens.llm import source_mixing, token_files, toxicity
 from shoplens.llm.token_ids import ByteTokenizer, tokenizer_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -139,3 +139,27 @@ def test_licences_inherit_from_the_nearest_folder(spark):
 def test_poisson_steps():
     steps = source_mixing.poisson_steps(2.5)
     assert abs(sum(1 - p for p in steps) - 2.5) < 1e-9 and steps == sorted(steps)
+
+
+def test_shuffled_words_are_harder_to_predict(spark):
+    # made-up sentences; the last texts have the same words in random order
+    rng = random.Random(10)
+    subjects, verbs, things = ["the old cook", "a young clerk", "my tall aunt"], ["sold her", "lost his", "found the"], ["red hat", "small boat", "new lamp"]
+    good = [" ".join(f"{rng.choice(subjects)} {rng.choice(verbs)} {rng.choice(things)} ." for _ in range(30)) for _ in range(60)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[50:]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good + shuffled)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in perplexity.classify_quality(docs, docs.where("doc_id < 50").select("doc_id")).collect()}
+    assert sum(found[i].kept for i in range(50, 60)) >= 8 and not any(found[i].kept for i in range(60, 70))
+
+
+def test_word_probabilities_sum_to_one(spark):
+    twos = spark.createDataFrame([(0, a, b, n) for a, b, n in ((1, 1, 1), (1, 2, 3), (1, 3, 2), (2, 1, 1), (3, 3, 5))], "model int, w2 long, w3 long, n long")
+    ones = twos.groupBy("model", "w3").agg({"*": "count"}).toDF("model", "w3", "n")
+    alone, (every,) = (x if i == 0 else x.collect() for i, x in enumerate(perplexity._smoothed(ones, ["w3"], None)))
+    p = {r.w3: r.p for r in alone.collect()}
+    assert abs(sum(p.values()) + np.exp(every.cost) / (every.size + 1) - 1) < 1e-9
+    pairs, contexts = perplexity._smoothed(twos, ["w2", "w3"], alone)
+    pairs = pairs.collect()
+    for c in contexts.collect():
+        mine = [r for r in pairs if r.w2 == c.w2]
+        assert abs(sum(r.p for r in mine) + np.exp(c.cost) * (1 - sum(p[r.w3] for r in mine)) - 1) < 1e-9

@@ -21,8 +21,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return ngram_join.keep_one_of_each_group(docs)
+    """One document of each group of near copies, which share four fifths of their 5-word shingles."""
+    return ngram_join.keep_one_of_each_group(docs, n=5, percent=80)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

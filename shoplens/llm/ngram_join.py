@@ -249,12 +249,15 @@ def similar_documents(
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each_group(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = WORDS, percent: int = PERCENT
+) -> DataFrame:
     """The documents without near copies, and of each group of them the one with the smallest key.
 
-    Rows without a key, and those without words, are all kept; of rows that repeat a kept key, one stays.
+    ``n`` and ``percent`` say what a near copy is, as in ``similar_documents``. Rows without a key, and
+    those without words, are all kept; of rows that repeat a kept key, one stays.
     """
-    groups = similar_documents(docs, key, text)
+    groups = similar_documents(docs, key, text, n, percent)
     extra = groups.where((F.col(key) != F.col("component_id"))).select(F.col(key).alias("_extra")).distinct()
     rows = docs.select(F.struct("*").alias("row"))
     return rows.join(extra, F.col(f"row.{key}") == F.col("_extra"), "left_anti").select("row.*")

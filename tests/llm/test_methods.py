@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shoplens.llm import fingerprints, license_scan, ngram_join, packing, perplexity, quality_rules, secret_scan
 from shoplens.llm import source_mixing, token_files, toxicity
 from shoplens.llm.token_ids import ByteTokenizer, tokenizer_path
@@ -163,3 +164,12 @@ def test_word_probabilities_sum_to_one(spark):
     for c in contexts.collect():
         mine = [r for r in pairs if r.w2 == c.w2]
         assert abs(sum(r.p for r in mine) + np.exp(c.cost) * (1 - sum(p[r.w3] for r in mine)) - 1) < 1e-9
+
+
+def test_corpus_drops_copies_with_a_fifth_of_new_text(spark):
+    # similarities of 5-word shingles: 96 / 117 = 0.82 and 96 / 122 = 0.79
+    word = lambda i, start, n: " ".join(f"w{i}x{k}" for k in range(start, start + n))
+    rows = [(3 * i + j, word(i, 0, 100 + more)) for i in range(20) for j, more in ((0, 0), (1, 21))]
+    rows += [(3 * i + j, word(i, 0, 100 + more)) for i in range(20, 25) for j, more in ((0, 0), (1, 26))]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id for r in left} == {3 * i for i in range(25)} | {3 * i + 1 for i in range(20, 25)}

@@ -173,3 +173,26 @@ def test_corpus_drops_copies_with_a_fifth_of_new_text(spark):
     rows += [(3 * i + j, word(i, 0, 100 + more)) for i in range(20, 25) for j, more in ((0, 0), (1, 26))]
     left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {r.doc_id for r in left} == {3 * i for i in range(25)} | {3 * i + 1 for i in range(20, 25)}
+
+
+def test_licences_are_compared_as_wholes(spark):
+    texts = {f.stem: f.read_text() for f in (license_scan.Path(license_scan.__file__).parent / "licences").glob("*.txt")}
+    claim = "Copyright (c) 2020, Jane Doe. All rights reserved."
+    cases = [(f"{claim}\n\n{text}", f"{name}/LICENSE", name) for name, text in texts.items()]
+    header = "\n".join(f" * {line}" for line in texts["BSD-3-Clause"].split("\n"))
+    cases.append((f"/*\n{header}\n */\nint main() {{ return 0; }}\n", None, "BSD-3-Clause"))
+    cases += [(f"some words\n{line}\nmore words", None, name) for line, name in {
+        "GNU General Public License, version 2": "GPL-2.0", "BSD 2-Clause License": "BSD-2-Clause", "SPDX-License-Identifier: ISC": "ISC",
+        claim: "Proprietary", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "They walked to the office to ask about a fishing licence for the summer.": None,
+    }.items()]
+    docs = spark.createDataFrame([(i, t, path) for i, (t, path, _) in enumerate(cases)], "doc_id long, text string, path string")
+    found = {r.doc_id: r.licence for r in license_scan.scan_licences(docs).collect()}
+    assert found == {i: name for i, (_, _, name) in enumerate(cases)}
+
+
+def test_copyright_claims_give_way_to_licences(spark):
+    rows = [(1, "Released under the MIT License.", "r/LICENSE"), (2, "Copyright 2020 Jane Doe. All rights reserved.", "r/a.c"),
+            (3, "Copyright 2020 Jane Doe. All rights reserved.", "q/a.c")]
+    found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string, path string")).collect()
+    assert {r.doc_id: (r.licence, r.inherited_from) for r in found} == {1: ("MIT", None), 2: ("MIT", "r"), 3: ("Proprietary", None)}

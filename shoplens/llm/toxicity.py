@@ -1,11 +1,12 @@
 """Toxicity of text, by a weighted grammar over its clauses.
 
-Each clause is read word by word by small transducers: one recognises insults and threats, one the
-person they aim at, one negation, and one reported speech. What the first finds is weighed up if a
-target stands in the clause, and down after a negation or if somebody else is being quoted. A text's
+Each clause is read word by word by small transducers: one recognises insults, one threats, one the
+person they aim at, one negation, and one reported speech. A threat is a sequence of words that may
+each be harmless: who speaks, what they intend, and harm to a target. What the first two find is weighed up
+if a target stands in the clause, and down after a negation or if somebody else is being quoted. A text's
 score joins its worst clause and the sum over all clauses.
 
-The words of the first transducer and how the sums become a score are learned from labelled texts,
+The words of the insult transducer and how the sums become a score are learned from labelled texts,
 a bounded number of them, so the lexicon has a fixed largest size.
 """
 
@@ -28,6 +29,15 @@ STEMS = (5, 7)  # lengths of the word beginnings that are learned beside whole w
 TARGETS = frozenset("you your yours u du dich dir ihr euch tu te toi vous ton ta usted tú ti vosotros".split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't nicht kein keine nie pas jamais aucun nunca ningún".split())
 REPORTS = frozenset("said says wrote called quoted claimed sagte schrieb nannte dit écrit dijo escribió llamó".split())
+# the steps of a threat. Harm is done to a target ("hurt you"), or the target is made to feel it ("make you pay")
+SPEAKERS = frozenset("i we i'll we'll i'm we're ich wir je j nous yo nosotros voy vamos".split())
+INTENTS = frozenset("will shall gonna going i'll we'll werde werden vais allons voy vamos".split())
+HARMS = frozenset("""kill hurt harm beat stab shoot strangle destroy punch smash murder töten umbringen schlagen verletzen erschießen
+tuer frapper blesser détruire matar golpear herir matarte golpearte herirte destruirte""".split())
+CAUSES = frozenset("make making lasse lassen faire haré hacer hacerte".split())
+SUFFERINGS = frozenset("pay suffer regret bleed cry büßen bezahlen leiden payer souffrir regretter pagar sufrir lamentar".split())
+HARMFUL = HARMS | SUFFERINGS
+THREAT = 4.0  # as much as a clear insult
 TARGETED, NEGATED, REPORTED = 1.5, 0.4, 0.5
 NEGATION_SPAN = 4  # words after a negation that it reaches
 
@@ -50,11 +60,27 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     return {w: float(v) for v, w in strong}
 
 
+def threats(words: list[str]) -> list[int]:
+    """Where in a clause a threat is complete."""
+    found, speaker, intent, harm, cause, target = [], False, False, False, False, False
+    for i, word in enumerate(words):
+        speaker |= word in SPEAKERS
+        intent |= speaker and word in INTENTS
+        harm |= intent and word in HARMS
+        cause |= intent and word in CAUSES
+        target |= word in TARGETS or word.endswith("arte") or word.endswith("irte")
+        if (harm and target) or (cause and target and word in SUFFERINGS):
+            found.append(i)
+            harm = cause = target = False
+    return found
+
+
 def clause_weight(words: list[str], lexicon: dict[str, float]) -> float:
     """What the transducers make of one clause."""
     total, since_negation, aimed, reported = 0.0, NEGATION_SPAN, False, False
-    for word in words:
-        found = max((lexicon.get(f, 0.0) for f in _forms(word)), default=0.0)
+    threatening = threats(words) if not HARMFUL.isdisjoint(words) else ()
+    for i, word in enumerate(words):
+        found = max((lexicon.get(f, 0.0) for f in _forms(word)), default=0.0) + (THREAT if i in threatening else 0.0)
         if found:
             total += found * (NEGATED if since_negation < NEGATION_SPAN else 1.0)
         since_negation = 0 if word in NEGATIONS else since_negation + 1
@@ -67,7 +93,7 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
     """The sum over clauses, the worst clause, and both relative to the length of the text."""
     low = text.lower()
     words = _WORD.findall(low)
-    hits = [w for w in set(words) if any(f in lexicon for f in _forms(w))]
+    hits = [w for w in set(words) if w in HARMFUL or any(f in lexicon for f in _forms(w))]
     if not hits:
         return [0.0, 0.0, 0.0, float(np.log1p(len(words)))]
     any_hit = set(hits)

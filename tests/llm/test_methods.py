@@ -196,3 +196,13 @@ def test_copyright_claims_give_way_to_licences(spark):
             (3, "Copyright 2020 Jane Doe. All rights reserved.", "q/a.c")]
     found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string, path string")).collect()
     assert {r.doc_id: (r.licence, r.inherited_from) for r in found} == {1: ("MIT", None), 2: ("MIT", "r"), 3: ("Proprietary", None)}
+
+
+def test_threats_need_no_insult():
+    # made-up threats and harmless sentences with the same words
+    weigh = lambda clause: toxicity.clause_weight(clause.split(), {})
+    for threat in ("i will find you and make you pay", "i'll hurt you", "ich werde dich umbringen", "je vais te tuer", "voy a matarte"):
+        assert weigh(threat) > 0 and toxicity.features(threat, {})[1] > 0
+    for harmless in ("i will pay you tomorrow", "will you find the way", "they beat us", "i will find you a seat"):
+        assert weigh(harmless) == 0
+    assert 0 < weigh("i will never hurt you") < weigh("i will hurt you") > weigh("he said i will hurt you") > 0

@@ -5,9 +5,10 @@ uses common words. Each is compared with the median histogram of its language by
 distance; text unlike its language (menus, tables, shouting, symbol noise, word lists) lies far
 from it. Short texts give unreliable histograms, so a minimum length guards both comparisons.
 
-Everything is one projection per pass: the first pass takes the median histograms per language (one
+Languages without a list of common words get one from their own documents, if there are enough.
+Otherwise everything is one projection per pass: the first pass takes the median histograms per language (one
 row per language reaches the driver), the second compares each document with them. No text moves
-between executors.
+between executors, only word counts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ COMMON_WORDS = {
 CHARACTER_CLASSES = 6  # capitals, digits, sentence marks, white space, other signs, remaining letters
 
 MIN_WORDS = 50
+MIN_DOCUMENTS = 100  # from which a language has usual text of its own
 MAX_REPEAT_PERCENT = 50
 # rejected: characters far from the language's usual ones, or characters and words both unusual
 MAX_CLASS_DISTANCE = 0.28
@@ -83,10 +85,27 @@ def _one_of(words: list[str]) -> Callable[[Column], Column]:
     return lambda word: word.isin(words)
 
 
-def _histograms(rows: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[str]]:
+    """The words of ``COMMON_WORDS``, and the most frequent ones of each other language with ``MIN_DOCUMENTS``."""
+    found = {language: words.split() for language, words in COMMON_WORDS.items()}
+    other = docs.where(~F.col(lang).isin(*COMMON_WORDS)).select(F.col(lang).alias("_lang"), F.col(text).alias("_text"))
+    large = [r["_lang"] for r in other.groupBy("_lang").count().where(F.col("count") >= MIN_DOCUMENTS).collect()]
+    if large:
+        words = other.where(F.col("_lang").isin(*large)).select("_lang", F.explode(words_of(F.col("_text"))).alias("word"))
+        counts = words.groupBy("_lang", "word").count().checkpoint()
+        totals = counts.groupBy("_lang").agg(F.sum("count").alias("total"))
+        frequent = counts.join(F.broadcast(totals), "_lang").where("500 * count >= total").collect()  # 500 a language at most
+        for language in large:
+            mine = sorted((-r["count"], r["word"]) for r in frequent if r["_lang"] == language)
+            if mine:
+                found[language] = [word for _, word in mine[:15]]
+    return found
+
+
+def _histograms(rows: DataFrame, common: dict[str, list[str]]) -> DataFrame:
     """Add ``classes``, the shares of each character class, and ``common``, those of common words.
 
-    ``common`` holds the share of each word that ``COMMON_WORDS`` lists for the document's language,
+    The column ``common`` holds the share of each word that the argument lists for the document's language,
     then that of all other words; it is null for a language without a list.
     """
     text = F.col("_text")
@@ -100,10 +119,10 @@ def _histograms(rows: DataFrame) -> DataFrame:
     ]
     hits = F.lit(None).cast("array<int>")
     seen = F.array().cast("array<string>")
-    for language, words in COMMON_WORDS.items():
+    for language, words in common.items():
         mine = F.col("_lang") == language
-        seen = F.when(mine, F.filter("_words", _one_of(words.split()))).otherwise(seen)
-        hits = F.when(mine, F.array(*[F.size(F.filter("_seen", _one_of([w]))) for w in words.split()])
+        seen = F.when(mine, F.filter("_words", _one_of(words))).otherwise(seen)
+        hits = F.when(mine, F.array(*[F.size(F.filter("_seen", _one_of([w]))) for w in words])
                       ).otherwise(hits)
     return (
         rows.withColumn("_counts", F.array(*counts))
@@ -127,20 +146,23 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, t: total + t), F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, dict[str, list[float]]]:
+def language_references(
+    docs: DataFrame, common: dict[str, list[str]], text: str = "text", lang: str = "lang"
+) -> dict[str, dict[str, list[float]]]:
     """Usual histograms of the documents of at least ``MIN_WORDS`` words, by language.
 
     Each bin holds the median over the documents, which junk among them barely moves. The key
     ``""`` stands for any other or missing language, so the result has at most one entry per
-    language in ``COMMON_WORDS`` and one more, whatever the data.
+    language in ``common`` and one more, whatever the data.
     """
-    known = F.when(F.col(lang).isin(*COMMON_WORDS), F.col(lang)).otherwise("")
+    known = F.when(F.col(lang).isin(*common), F.col(lang)).otherwise("")
     rows = _histograms(
         docs.select(known.alias("_lang"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
         .withColumn("_words", words_of(F.col("_text")))
-        .where(F.size("_words") >= MIN_WORDS)
+        .where(F.size("_words") >= MIN_WORDS),
+        common,
     )
-    bins = {"classes": CHARACTER_CLASSES, "common": 1 + max(len(w.split()) for w in COMMON_WORDS.values())}
+    bins = {"classes": CHARACTER_CLASSES, "common": 1 + max(map(len, common.values()))}
     medians = [F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000).alias(f"{name}{i}")
                for name, n in bins.items() for i in range(n)]
     found = {}
@@ -158,14 +180,15 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     windows found twice or more; ``base_failed``, too short or too repetitive;
     ``class_distance`` and ``word_distance`` from the language's usual histograms; and ``kept``.
 
-    A null or empty text has no words and is not kept. Documents of a null or unlisted
+    A null or empty text has no words and is not kept. Documents of a null or rare
     language are compared with each other, by character classes only. Repeated rows are judged alike, each on its own. An empty
     table gives an empty result. Input columns stay inside ``row``, so their names cannot clash.
     """
-    references = language_references(docs, text, lang)
+    common = common_words(docs, text, lang)
+    references = language_references(docs, common, text, lang)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("_text"),
                        F.col(lang).alias("_lang")).withColumn("_words", words_of(F.col("_text")))
-    rows = _with_repeated_windows(_histograms(rows))
+    rows = _with_repeated_windows(_histograms(rows, common))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     rows = (
         rows.withColumn("_lines", lines)
@@ -176,7 +199,7 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     def distance(name: str) -> Column:
         by_lang = {k: js_distance(F.col(name), F.array(*map(F.lit, v[name])))
                    for k, v in references.items() if v[name]}
-        other = by_lang.pop("", F.lit(0.0 if name == "classes" else 1.0))
+        other = by_lang.pop("", F.lit(0.0))
         for language, value in by_lang.items():
             other = F.when(F.col("_lang") == language, value).otherwise(other)
         return other

@@ -206,3 +206,15 @@ def test_threats_need_no_insult():
     for harmless in ("i will pay you tomorrow", "will you find the way", "they beat us", "i will find you a seat"):
         assert weigh(harmless) == 0
     assert 0 < weigh("i will never hurt you") < weigh("i will hurt you") > weigh("he said i will hurt you") > 0
+
+
+def test_other_languages_have_their_own_usual_text(spark):
+    # made-up texts: plain ones, some with many digits, in a common language without a list and in a rare one
+    rng = random.Random(11)
+    word = lambda i: ("och", "att", "det", "en")[i // 3 % 4] if i % 3 == 0 else "".join(rng.choices("aeilnrst", k=5))
+    prose = lambda every: " ".join("1234567" if i % every == 1 else word(i) for i in range(200))
+    rows = [(i, prose(999), "sv") for i in range(2, 122)] + [(200, prose(14), "sv")] + [(300 + i, prose(999), "fo") for i in range(9)] + [(400, prose(14), "fo")]
+    docs = spark.createDataFrame([(i, t, lang) for i, t, lang in rows], "doc_id long, text string, lang string")
+    assert set(quality_rules.common_words(docs)["sv"]) >= {"och", "att", "det", "en"}
+    found = {r.row.doc_id: r.quality for r in quality_rules.judge_documents(docs).where("row.doc_id in (200, 400)").collect()}
+    assert all(0.18 < q.class_distance < 0.28 and q.kept for q in found.values()) and found[400].word_distance == 0 < found[200].word_distance

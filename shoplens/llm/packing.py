@@ -126,10 +126,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, part_pieces: int =
                 break  # saves nothing, so these pieces stay where they were
             done[-1] = done[-1].where(~again)
         done.append(packed)
-        before = bins.where(again).count()
-        if parts == 1 or not before:
+        before, todo, turn = bins.where(again).count(), packed.where(again), turn + 1
+        if parts == 1:
             break
-        todo, turn, parts = packed.where(again), turn + 1, -(-parts // 4)
+        parts = -(-todo.count() // part_pieces)  # no part outgrows the memory of a task
     whole = numbered.where(F.col("length") == capacity).select(
         "_id", (-1 - F.col("_id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )

@@ -218,3 +218,14 @@ def test_other_languages_have_their_own_usual_text(spark):
     assert set(quality_rules.common_words(docs)["sv"]) >= {"och", "att", "det", "en"}
     found = {r.row.doc_id: r.quality for r in quality_rules.judge_documents(docs).where("row.doc_id in (200, 400)").collect()}
     assert all(0.18 < q.class_distance < 0.28 and q.kept for q in found.values()) and found[400].word_distance == 0 < found[200].word_distance
+
+
+def test_repacked_parts_stay_small(spark, monkeypatch):
+    largest, pack = [], packing._packed
+    monkeypatch.setattr(packing, "_packed", lambda parts, capacity: largest.append(
+        parts.groupBy("part").count().agg({"count": "max"}).first()[0]) or pack(parts, capacity))
+    lengths = np.random.default_rng(12).integers(500, 901, 6000)
+    pieces = spark.createDataFrame([(int(n),) for n in lengths], "length long").checkpoint()
+    packed = packing.pack_pieces(pieces, capacity=2048, part_pieces=300)
+    assert packed.count() == 6000 and packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
+    assert len(largest) > 1 and max(largest) < 400

@@ -220,9 +220,11 @@ def similar_documents(
     rows are reported once each. A missing key never names a component unless all its keys are
     missing. An empty table gives an empty result. Other columns are not read.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("_text"))
+    # rows without a key are told apart by their text
+    keyless = F.when(F.col(key).isNull(), F.xxhash64(text)).alias("keyless")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("_text"), keyless)
     shingled = with_shingles(texts, "_text", n)
-    members = shingled.select("key", "set", F.size("shingles").cast("long").alias("n_shingles")).checkpoint()
+    members = shingled.select("key", "keyless", "set", F.size("shingles").cast("long").alias("n_shingles")).checkpoint()
     same_key = W.partitionBy("key")
     lists = (
         shingled.select("set", "shingles")
@@ -232,9 +234,12 @@ def similar_documents(
     )
     # the shingles of the sets in question, made again from one document each
     listed = lists.select("set").distinct()
-    chosen = members.join(listed, "set").groupBy("set").agg(F.min("key").alias("key"))
+    chosen = members.join(listed, "set").groupBy("set").agg(
+        F.min(F.struct(F.col("key").isNull().alias("last"), "key", "keyless")).alias("row")
+    ).select(F.col("set").alias("_set"), F.col("row.key").alias("_key"), F.col("row.keyless").alias("_keyless"))
+    same_row = F.col("key").eqNullSafe(F.col("_key")) & F.col("keyless").eqNullSafe(F.col("_keyless"))
     sets = (
-        with_shingles(texts.join(chosen.withColumnRenamed("set", "_set"), "key"), "_text", n)
+        with_shingles(texts.join(chosen, same_row), "_text", n)
         .where("set = _set").dropDuplicates(["set"]).select("set", "shingles").checkpoint()
     )
     links = _similar(_with_hubs(lists), sets, percent).checkpoint()

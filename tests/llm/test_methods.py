@@ -229,3 +229,10 @@ def test_repacked_parts_stay_small(spark, monkeypatch):
     packed = packing.pack_pieces(pieces, capacity=2048, part_pieces=300)
     assert packed.count() == 6000 and packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
     assert len(largest) > 1 and max(largest) < 400
+
+
+def test_rows_without_a_key_link_others(spark):
+    words = [f"w{i}" for i in range(120)]
+    rows = [(1, " ".join(words[:100])), (None, " ".join(words[10:110])), (2, " ".join(words[20:120])), (None, "some other text")]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id} == {1: 1, 2: 1}

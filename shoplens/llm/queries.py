@@ -1,6 +1,6 @@
-"""The corpus jobs over the ``documents`` and ``labels`` tables of one directory.
+"""The corpus jobs over the ``documents``, ``labels`` and ``embeddings`` tables of one directory.
 
-Each function takes the session and the directory and reports on every document. Vocabulary files
+Each function takes the session and the directory and reports on every document or vector. Vocabulary files
 are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import fingerprints, license_scan, ngram_join, packing, perplexity, quality_rules, secret_scan
-from shoplens.llm import source_mixing, token_files, toxicity
+from shoplens.llm import sentence_pieces, source_mixing, token_files, toxicity, whitening
 from shoplens.llm.token_ids import tokenizer_path
 
 
@@ -82,3 +82,17 @@ def perplexity_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def compressed_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's token ids lie in the compressed corpus, as read back from its files."""
     return token_files.round_trip(_documents(spark, base_dir), tokenizer_path())
+
+
+def sentence_piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = sentence_pieces.with_piece_ids(_documents(spark, base_dir).select("doc_id", "text"), model)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.text_of("ids", model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leading whitened coordinates of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{base_dir}/embeddings.parquet"))

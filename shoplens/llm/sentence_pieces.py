@@ -24,7 +24,7 @@ from shoplens.llm.token_ids import ID
 MARK = "▁"
 SHARE = 200_000
 LONGEST = 32
-MEMO_WORDS = 500_000
+MEMO_WORDS = 100_000
 
 _WORD = re.compile(" +[^ ]*")
 

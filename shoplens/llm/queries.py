@@ -88,9 +88,9 @@ def sentence_piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checksums of every document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_path("piece_bpe_32k.model")
     encoded = sentence_pieces.with_piece_ids(_documents(spark, base_dir).select("doc_id", "text"), model)
-    return encoded.select(
+    return sentence_pieces.with_text(encoded.drop("text"), model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.text_of("ids", model).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.token_ids import ID
 
@@ -25,6 +26,7 @@ MARK = "▁"
 SHARE = 200_000
 LONGEST = 32
 MEMO_WORDS = 100_000
+BATCH = 500
 
 _WORD = re.compile(" +[^ ]*")
 
@@ -83,16 +85,19 @@ def decoded(model, ids: list[bytes | None]) -> list[str | None]:
     return [None if i is None else t for i, t in zip(ids, texts)]
 
 
-def _by_batch(kind: str, start: Callable[[], Callable[[list], list]]):
-    """A function of a column. Each task calls ``start`` and hands what it returns 500 values at a time."""
+def _with_column(rows: DataFrame, source: str, name: str, kind: T.DataType, start: Callable[[], Callable[[list], list]]) -> DataFrame:
+    """Add the column ``name``. Each task calls ``start`` and hands what it returns ``BATCH`` values of ``source`` at a time."""
+    others = rows.select(*(c for c in rows.columns if c != name), F.col(source).alias("_source"))
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            values = batch.tolist()
-            yield pd.Series([x for at in range(0, len(values), 500) for x in work(values[at:at + 500])], dtype=object)
+            for at in range(0, batch.num_rows, BATCH):
+                *columns, values = batch.slice(at, BATCH).columns
+                made = pa.array(work(values.to_pylist()), pa.binary() if kind == T.BinaryType() else pa.string())
+                yield pa.RecordBatch.from_arrays([*columns, made], [*batch.schema.names[:-1], name])
 
-    return F.pandas_udf(run, kind, F.PandasUDFType.SCALAR_ITER)
+    return others.mapInArrow(run, T.StructType([*others.schema.fields[:-1], T.StructField(name, kind)]))
 
 
 def common_words(docs: DataFrame, text: str = "text", share: int = SHARE) -> DataFrame:
@@ -113,12 +118,11 @@ def with_piece_ids(docs: DataFrame, model: str, text: str = "text", name: str =
     or empty text has only these two. Repeated rows and all other columns stay as they are, and an
     empty table stays empty.
     """
-    ids_of = _by_batch("binary", lambda: partial(segmented, _model(model)))
-    table = {r["word"]: bytes(r["ids"]) for r in common_words(docs, text).select("word", ids_of("word").alias("ids")).collect()}
-    known = docs.sparkSession.sparkContext.broadcast(table)
-    return docs.withColumn(name, _by_batch("binary", lambda: PieceEncoder(model, known.value).encode)(F.col(text)))
+    table = _with_column(common_words(docs, text), "word", "ids", T.BinaryType(), lambda: partial(segmented, _model(model)))
+    known = docs.sparkSession.sparkContext.broadcast({r["word"]: bytes(r["ids"]) for r in table.collect()})
+    return _with_column(docs, text, name, T.BinaryType(), lambda: PieceEncoder(model, known.value).encode)
 
 
-def text_of(ids: str, model: str) -> Column:
-    """The text that the column ``ids`` stands for, without its begin and end ids; null for null."""
-    return _by_batch("string", lambda: partial(decoded, _model(model)))(F.col(ids))
+def with_text(rows: DataFrame, model: str, ids: str = "ids", name: str = "text") -> DataFrame:
+    """Add the column ``name``: the text that ``ids`` stand for, without begin and end ids; null for null."""
+    return _with_column(rows, ids, name, T.StringType(), lambda: partial(decoded, _model(model)))

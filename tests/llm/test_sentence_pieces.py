@@ -21,7 +21,7 @@ def test_ids_and_texts_equal_the_librarys(spark, odd_documents):
     texts = spaced + ["".join(rng.choice(" ▁ab\tc\n é😀\x00Ａ<s>") for _ in range(rng.randrange(1, 40))) for _ in range(500)]
     made_up = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     for docs in (odd_documents, made_up):
-        encoded = sentence_pieces.with_piece_ids(docs, path).withColumn("back", sentence_pieces.text_of("ids", path)).collect()
+        encoded = sentence_pieces.with_text(sentence_pieces.with_piece_ids(docs, path), path, name="back").collect()
         assert len(encoded) == docs.count()
         for row in encoded:
             ids = library.encode(row["text"] or "", add_bos=True, add_eos=True)

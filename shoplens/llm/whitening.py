@@ -1,7 +1,7 @@
 """Whitening of embeddings: uncorrelated components of unit variance.
 
 Means and the centred covariance are sums over all distinct vectors, made by every task for its own
-rows and then added up by Spark. The covariance is as large as the number of dimensions squared, so
+rows and then added up by a few. The covariance is as large as the number of dimensions squared, so
 its eigenvectors are found on one machine: Householder reflections make it tridiagonal, Sturm counts
 close in on the leading eigenvalues, and inverse iteration gives their vectors, kept at right angles
 where eigenvalues lie close together. Every task then projects its rows.
@@ -20,6 +20,7 @@ from shoplens.llm.vectors import matrix, usable_vectors
 
 COMPONENTS = 16
 STEP, OFFSET = 64, 1_000_000
+MEETING_TASKS = 16
 
 
 def tridiagonal(a: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,19 +96,23 @@ def principal_components(covariance: np.ndarray, count: int = COMPONENTS) -> tup
 
 
 def _total(fit: DataFrame, work: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of ``work(x)``, a flat array of fixed length, over all blocks of rows ``x``."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = work(matrix(batch.column(0)))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
-
-    parts = fit.mapInArrow(partial, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return np.array([r["value"] for r in parts.orderBy("place").collect()])
+    """The sum of ``work(x)``, a flat array of fixed length, over all blocks of rows ``x``; empty without rows."""
+
+    def added(work: Callable[[np.ndarray], np.ndarray]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    part = work(matrix(batch.column(0)))
+                    total = part if total is None else total + part
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
+
+        return run
+
+    by_task = fit.mapInArrow(added(work), f"total array<{kind}>")
+    few = by_task.repartition(MEETING_TASKS).mapInArrow(added(lambda parts: parts.sum(axis=0)), by_task.schema).collect()
+    return np.sum([np.array(r["total"]) for r in few], axis=0) if few else np.empty(0)
 
 
 def _deviation(spread: np.ndarray) -> pa.Array:

@@ -25,6 +25,20 @@ def monthly_revenue(enriched: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_country_monthly(enriched: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stored line totals per customer country and calendar month.
+
+    Countries are compared in lower case and without surrounding spaces. A customer with several counts
+    for the first in alphabetical order; lines without a customer, or with one of no known country, form
+    the NULL country. Revenue is summed per customer before customers are joined.
+    """
+    country = F.nullif(F.trim(F.lower("country")), F.lit(""))
+    homes = customers.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.min(country).alias("country"))
+    spent = enriched.groupBy("customer_id", month_start("order_date").alias("month")).agg(F.sum("total_price").alias("revenue"))
+    return spent.join(homes, "customer_id", "left").groupBy("country", "month").agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+
+
 def sales_dynamics(monthly: DataFrame) -> DataFrame:
     """Revenue 1 and 12 rows back in month order (NULL month last) and growth.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cohorts, features, funnel, growth, products, sales, segments, staging
+from shoplens.operators import baskets, cohorts, features, funnel, growth, products, sales, segments, sessions, staging
 from shoplens.sources import read_raw
 
 AS_OF = "2026-01-01"
@@ -177,6 +177,21 @@ def sales_dynamics_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.sales_dynamics_calendar(monthly_revenue(spark, base_dir))
 
 
+def revenue_by_country_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per customer country and calendar month."""
+    return growth.revenue_by_country_monthly(enriched(spark, base_dir), read_raw(spark, base_dir, "shop_customers"))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return baskets.products_bought_together(read_raw(spark, base_dir, "order_lines"))
+
+
+def web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits per customer, with their length and their views, cart additions and purchases."""
+    return sessions.web_sessions(read_raw(spark, base_dir, "web_events"))
+
+
 def customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole days from each customer's latest order to the reporting date."""
     return features.customer_recency(staged_orders(spark, base_dir), AS_OF)

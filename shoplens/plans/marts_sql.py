@@ -306,3 +306,28 @@ f AS (
            AS missing_product
   FROM l)
 SELECT * FROM f WHERE missing_order OR missing_product"""
+
+REVENUE_BY_COUNTRY_MONTHLY_SQL = STAGED + """, homes AS (
+  SELECT customer_id, MIN(NULLIF(TRIM(LOWER(country), ' '), '')) AS country FROM shop_customers GROUP BY customer_id)
+SELECT country, CAST(date_trunc('month', order_date) AS TIMESTAMP) AS month, CAST(SUM(total_price) AS DECIMAL(20,2)) AS revenue
+FROM el LEFT JOIN homes USING (customer_id) GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+c AS (SELECT product_id, COUNT(*) AS orders FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, ca.orders AS orders_a, cb.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM b) / (CAST(ca.orders AS DOUBLE) * cb.orders) AS lift
+FROM p JOIN c ca ON product_a = ca.product_id JOIN c cb ON product_b = cb.product_id"""
+
+WEB_SESSIONS_SQL = """
+WITH e AS (SELECT * FROM web_events QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+gaps AS (SELECT *, "timestamp" - LAG("timestamp") OVER (PARTITION BY customer_id ORDER BY "timestamp") > INTERVAL 30 MINUTE AS gap
+         FROM e WHERE customer_id IS NOT NULL),
+numbered AS (SELECT *, COUNT(*) FILTER (gap) OVER (
+    PARTITION BY customer_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT customer_id, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end, COUNT(*) AS events,
+       COUNT(*) FILTER (event_type = 'view') AS views, COUNT(*) FILTER (event_type = 'add_to_cart') AS carts,
+       COUNT(*) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY customer_id, session"""

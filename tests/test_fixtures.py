@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions import whole_months
-from shoplens.operators import cohorts, features, funnel, growth, products, sales, segments
+from shoplens.operators import baskets, cohorts, features, funnel, growth, products, sales, segments, sessions
 from shoplens.operators.ranking import tile_of_rank, with_global_rank
 
 D = dt.datetime
@@ -130,3 +130,49 @@ def test_month_field_difference(spark):
     df = spark.createDataFrame([(D(2023, 1, 31, 12), D(2023, 2, 28, 12)), (D(2023, 1, 31, 12), D(2023, 3, 1, 6))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert [r[0] for r in df.select(whole_months("a", "b")).collect()] == [0, 1]
+
+
+def test_bought_together_whatever_the_parts(spark):
+    bought = {"o1": "abc", "o2": "ab", "o3": "c", "o4": "abcdefgh"}  # one order has all products
+    lines = [(o, p) for o, products_ in bought.items() for p in products_ * 2] + [("o5", None), (None, "a"), (None, "b")]
+    table = spark.createDataFrame(lines, "order_id string, product_id string")
+    together = {}
+    for pair in itertools.combinations("abcdefgh", 2):
+        n = sum(set(pair) <= set(b) for b in bought.values())
+        a, b = (sum(p in x for x in bought.values()) for p in pair)
+        together[pair] = (n, a, b, n * 4 / (a * b))
+    for part_products in (1, 3, 500):
+        found = baskets.products_bought_together(table, part_products).collect()
+        assert {(r.product_a, r.product_b): tuple(r)[2:] for r in found} == together and len(found) == len(together)
+    assert together["a", "b"] == (3, 3, 3, 4 / 3)
+
+
+def test_sessions_end_after_half_an_hour(spark):
+    def event(name, customer, time, kind="view", received="2025-01-03 00:00:00"):
+        return name, customer, time, kind, received
+
+    events = [
+        event("e1", "c1", "2025-01-01 23:40:00"), event("e2", "c1", "2025-01-02 00:10:00", "add_to_cart"),  # exactly 30 minutes
+        event("e3", "c1", "2025-01-02 00:40:00.000001", "purchase"),  # a microsecond more
+        event("e3", "c1", "2025-01-02 00:20:00", "purchase", "2025-01-04 00:00:00"),  # delivered again with another time
+        event("e4", "c2", "2025-01-01 10:00:00", "View"), event("e5", None, "2025-01-01 10:01:00"),
+    ]
+    table = spark.createDataFrame(events, "event_id string, customer_id string, timestamp string, event_type string, received_at string")
+    table = table.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("timestamp", "received_at")})
+    found = {tuple(r) for r in sessions.web_sessions(table.union(table).repartition(3)).collect()}
+    assert found == {
+        ("c1", D(2025, 1, 1, 23, 40), D(2025, 1, 2, 0, 10), 2, 1, 1, 0),
+        ("c1", D(2025, 1, 2, 0, 40, 0, 1), D(2025, 1, 2, 0, 40, 0, 1), 1, 0, 0, 1),
+        ("c2", D(2025, 1, 1, 10), D(2025, 1, 1, 10), 1, 0, 0, 0),
+    }
+
+
+def test_revenue_by_country(spark, tables):
+    orders, items, catalogue = tables
+    customers = spark.createDataFrame(
+        [("c1", " GERMANY "), ("c1", "Germany"), ("c1", "Italy"), ("c2", "  "), ("c2", None), (None, "Spain")],
+        "customer_id string, country string")
+    lines = sales.enriched_lines(items, catalogue, orders)
+    found = {(r.country, r.month): float(r.revenue) for r in growth.revenue_by_country_monthly(lines, customers).collect()}
+    assert found == {("germany", D(2023, 1, 1)): 35.0, ("germany", D(2024, 3, 1)): 40.0, (None, D(2023, 1, 1)): 15.0,
+                     (None, D(2023, 3, 1)): 4.0, (None, None): 6.0}

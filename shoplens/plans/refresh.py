@@ -12,11 +12,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplens.functions import ntz
 from shoplens.operators import cohorts, features, funnel, growth, products, quality, sales, segments, staging
+from shoplens.operators.mart_rules import MartRules, MartTestError, rule_results
 from shoplens.plans.history import DIMENSION_COLUMNS, HistoryStore
 from shoplens.plans.profiles import dimension_profile
 from shoplens.session import shared_dir
 from shoplens.sources import publish_tables, read_raw
-from shoplens.sources.sinks import current_tables, remove_own
+from shoplens.sources.sinks import current_paths, remove_own
 
 PUBLISHED = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
 ORDERS_SUITE = "orders_expectations"
@@ -152,7 +153,63 @@ def marketing_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of a published mart below ``root``."""
-    folder = current_tables(spark, f"{root}/marts")
-    if folder is None:
-        raise FileNotFoundError(f"nothing published below {root}")
-    return spark.read.parquet(f"{folder}/{name}")
+    paths = current_paths(spark, f"{root}/marts")
+    if name not in paths:
+        raise FileNotFoundError(f"no {name} published below {root}")
+    return spark.read.parquet(paths[name])
+
+
+SCHEMAS = {
+    **dict.fromkeys(["sales_fact", "customer_dimension", "daily_sales_kpi", "cohort_retention", "conversion_funnel",
+                     "rfm_segments", "abc_analysis", "sales_dynamics"], "analytics"),
+    "ltv_features": "ml_features",
+}
+ACCEPTED = {
+    "rfm_segments": {"segment": (*(rule[0] for rule in segments.SEGMENT_RULES), segments.OTHER_SEGMENT)},
+    "abc_analysis": {"abc_class": ("A", "B", "C")},
+}
+MART_RULES = {name: MartRules(tuple(key), ACCEPTED.get(name, {})) for name, key in {**SALES_KEYS, **MARKETING_KEYS}.items()}
+TEST_REPORT = "schema_name string, table_name string, test string, rows long, failures long"
+
+
+def publish_tested(spark: SparkSession, marts: dict[str, DataFrame], root: str, schemas: dict[str, str],
+                   rules: dict[str, MartRules]) -> DataFrame:
+    """Write marts, test them, and only then make all current and readable as ``schema.name`` together.
+
+    Returns one row per mart and test. A repeated key or a value that is not accepted raises an error
+    that lists what failed, and the marts published before stay as they were. Missing keys are only reported.
+    """
+    report = []
+
+    def accept(written: dict[str, DataFrame]) -> None:
+        for name, rule in rules.items():
+            report.extend((schemas[name], name, *result) for result in rule_results(written[name], rule))
+        failed = [f"{schema}.{name}: {n} of {rows} rows fail {test}"
+                  for schema, name, test, rows, n in report if n and test != "not_null"]
+        if failed:
+            raise MartTestError("; ".join(failed))
+
+    publish_tables(spark, marts, root, schema=schemas, accept=accept)
+    return spark.createDataFrame(report, TEST_REPORT)
+
+
+def run_tested_marts_refresh(spark: SparkSession, base_dir: str, root: str, schemas: dict[str, str] = SCHEMAS) -> DataFrame:
+    """Build all nine marts, and publish them below ``root`` and in the catalog if they pass their tests."""
+    work = f"{root}/work-{uuid.uuid4().hex}"
+    orders = staging.stage_orders(read_raw(spark, base_dir, "shop_orders"))
+    lines = sales.order_lines(orders, staging.stage_order_items(read_raw(spark, base_dir, "order_lines")))
+    marts = {
+        "sales_fact": sales.sales_fact(lines),
+        "customer_dimension": sales.customer_dimension(orders),
+        "daily_sales_kpi": sales.daily_sales(lines),
+        **build_marketing_marts(spark, base_dir, work),
+    }
+    try:
+        return publish_tested(spark, marts, f"{root}/marts", schemas, MART_RULES)
+    finally:
+        remove_own(spark, work)
+
+
+def mart_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test results of all nine marts, which are then readable in the schemas analytics and ml_features."""
+    return run_tested_marts_refresh(spark, base_dir, f"{shared_dir(spark)}/tested_marts-{uuid.uuid4().hex}")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+CURRENT = "current.json"
+
 
 def publish_view(df: DataFrame, name: str) -> None:
     """Expose a model to SQL without storing it."""
@@ -71,42 +76,48 @@ class RepeatedKeyError(RuntimeError):
     """Raised when a table to be published has several rows for one key."""
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                   keys: dict[str, list[str]] | None = None, schema: str | None = None) -> dict[str, str]:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, keys: dict[str, list[str]] | None = None,
+                   schema: str | dict[str, str] | None = None,
+                   accept: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, str]:
     """Write every table of one refresh, then make them current together.
 
-    Each table is written in full to a fresh version folder below ``root``; only
-    after all writes succeed is the ``_CURRENT`` pointer replaced, so readers see
-    either the previous complete set or the new one, never a mix. Returns the
-    path of each published table.
+    Each table is written in full to a new version folder below ``root``. Only after all writes
+    succeed is the file that names the current version replaced, so readers see either the previous
+    complete set or the new one, never a mix. Returns the path of each published table.
 
     ``keys`` names the columns that identify a row of a table; NULL counts as a value. If a written
-    table repeats a key, an error is raised and the previous set stays current. With ``schema``, the
-    current tables can also be queried by name, as views in that schema.
+    table repeats a key, an error is raised and the previous set stays current. So it does if
+    ``accept``, which is given the written tables, raises an error.
+
+    With ``schema``, one for all or one for each table, the tables can also be queried by name. Their
+    views look up the current version in that same file, so all names in all schemas switch at once.
     """
-    version = uuid.uuid4().hex
-    folder = f"{root.rstrip('/')}/v-{version}"
-    paths = {}
+    version, root = f"v-{uuid.uuid4().hex}", root.rstrip("/")
+    # a table that changes its columns gets another folder, since a folder's versions are read as one table
+    folders = {name: f"{root}/{name}-{zlib.crc32(df.schema.json().encode()):08x}" for name, df in tables.items()}
+    paths = {name: f"{folder}/published_version={version}" for name, folder in folders.items()}
     for name, df in tables.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+        df.write.parquet(paths[name])
+    written = {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
     for name, key in (keys or {}).items():
-        if not spark.read.parquet(paths[name]).groupBy(*key).count().where("count > 1").isEmpty():
+        if not written[name].groupBy(*key).count().where("count > 1").isEmpty():
             raise RepeatedKeyError(f"{name} has several rows for one ({', '.join(key)})")
-    write_text(spark, f"{folder}/_SUCCESS_ALL", ",".join(sorted(tables)))
-    write_text(spark, f"{root.rstrip('/')}/_CURRENT", version)
-    if schema:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-        for name, path in paths.items():
-            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    if accept:
+        accept(written)
+    write_text(spark, f"{root}/{CURRENT}", json.dumps({"version": version, "paths": paths}))
+    for name, df in tables.items() if schema else ():
+        home = schema if isinstance(schema, str) else schema[name]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{home}`")
+        spark.sql(f"""CREATE OR REPLACE VIEW `{home}`.`{name}` AS SELECT {", ".join(f"`{c}`" for c in df.columns)}
+            FROM parquet.`{folders[name]}`
+            WHERE published_version = (SELECT get_json_object(value, '$.version') FROM text.`{root}/{CURRENT}`)""")
     return paths
 
 
-def current_tables(spark: SparkSession, root: str) -> str | None:
-    """Folder of the currently published version below ``root``, if any."""
-    version = read_text(spark, f"{root.rstrip('/')}/_CURRENT")
-    return None if version is None else f"{root.rstrip('/')}/v-{version.strip()}"
+def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """The path of each table that is currently published below ``root``; empty if there is none."""
+    state = read_text(spark, f"{root.rstrip('/')}/{CURRENT}")
+    return json.loads(state)["paths"] if state else {}
 
 
 def append_results(df: DataFrame, target: str, run_id: str) -> None:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality
+from shoplens.operators.mart_rules import MartRules, MartTestError, rule_results
 from shoplens.plans import loads, loads_sql, marts, profiles, refresh
-from shoplens.sources.sinks import RepeatedKeyError, current_tables, publish_tables
+from shoplens.sources.sinks import RepeatedKeyError, current_paths, publish_tables
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -68,11 +69,55 @@ def test_marts_by_name_and_repeated_keys(spark, tmp_path):
     with pytest.raises(RepeatedKeyError):
         publish_tables(spark, {"m": bad}, root, {"m": ["k"]}, "named_marts")
     assert {r.v for r in spark.sql("SELECT v FROM named_marts.m").collect()} == {"a", "b"}
-    assert spark.read.parquet(f"{current_tables(spark, root)}/m").count() == 2
+    assert spark.read.parquet(current_paths(spark, root)["m"]).count() == 2
     publish_tables(spark, {"m": good.limit(0)}, root, {"m": ["k"]}, "named_marts")
     assert spark.table("named_marts.m").count() == 0
 
 
+def test_mart_test_counts(spark):
+    rows = [("a", 1, "x"), ("a", 1, "y"), ("a", None, "x"), (None, 2, None), ("b", 2, "z")]
+    mart = spark.createDataFrame(rows, "k string, l int, v string")
+    assert rule_results(mart, MartRules(("k", "l"), {"v": ("x", "y")})) == [
+        ("unique", 5, 2), ("not_null", 5, 2), ("accepted_values", 5, 2)]
+    assert rule_results(mart.limit(0), MartRules(("k",))) == [("unique", 0, 0), ("not_null", 0, 0)]
+
+
+def test_tested_marts_switch_together(spark, tmp_path):
+    def marts_of(version, labels=("A",)):
+        kinds = {"first": "k int, label string", "second": "k int, version string"}
+        return {"first": spark.createDataFrame([(i, label) for i, label in enumerate(labels)], kinds["first"]),
+                "second": spark.createDataFrame([(1, version)], kinds["second"])}
+
+    root, homes = str(tmp_path / "marts"), {"first": "tested_a", "second": "tested_b"}
+    rules = {"first": MartRules(("k",), {"label": ("A", "B")}), "second": MartRules(("k",))}
+    joined = "SELECT a.label, b.version FROM tested_a.first a, tested_b.second b"
+    refresh.publish_tested(spark, marts_of("old"), root, homes, rules)
+    before = current_paths(spark, root)
+    with pytest.raises(MartTestError, match="tested_a.first: 1 of 2 rows fail accepted_values"):
+        refresh.publish_tested(spark, marts_of("new", ["B", "C"]), root, homes, rules)
+    assert current_paths(spark, root) == before and [tuple(r) for r in spark.sql(joined).collect()] == [("A", "old")]
+    definitions = [spark.sql(f"SHOW CREATE TABLE {t}").first()[0] for t in ("tested_a.first", "tested_b.second")]
+    report = refresh.publish_tested(spark, marts_of("new", ["B"]), root, homes, rules).collect()
+    assert {tuple(r) for r in report} == {("tested_a", "first", "unique", 1, 0), ("tested_a", "first", "not_null", 1, 0),
+                                          ("tested_a", "first", "accepted_values", 1, 0), ("tested_b", "second", "unique", 1, 0),
+                                          ("tested_b", "second", "not_null", 1, 0)}
+    assert [tuple(r) for r in spark.sql(joined).collect()] == [("B", "new")]
+    # the views stayed the same, so what switched is the one file that names the version
+    assert definitions == [spark.sql(f"SHOW CREATE TABLE {t}").first()[0] for t in ("tested_a.first", "tested_b.second")]
+    wider = {**marts_of("newer"), "second": spark.createDataFrame([(1, "newer", 2.0)], "k int, version string, more double")}
+    refresh.publish_tested(spark, wider, root, homes, rules)
+    assert spark.table("tested_b.second").columns == ["k", "version", "more"]
+
+
+def test_all_marts_are_tested_and_named(spark, clean_dir, tmp_path):
+    report = refresh.run_tested_marts_refresh(spark, clean_dir, str(tmp_path / "tested")).collect()
+    assert len(report) == 18 and {r.table_name for r in report} == set(refresh.SCHEMAS) - {"conversion_funnel"}
+    for name, schema in refresh.SCHEMAS.items():
+        expected = getattr(marts, name)(spark, clean_dir)
+        assert sorted(rows_of_spark(spark.table(f"{schema}.{name}"))[1], key=str) == sorted(rows_of_spark(expected)[1], key=str)
+        assert {r.rows for r in report if r.table_name == name} <= {expected.count()}
+
+
 def test_marketing_refresh_counts(spark, clean_dir, tmp_path):
     got = {r["table_name"]: r["rows"] for r in
            refresh.run_marketing_marts_refresh(spark, clean_dir, str(tmp_path / "mk")).collect()}
@@ -86,7 +131,7 @@ def test_raw_load_is_all_or_none(spark, sf_dir, tmp_path):
     got = {r["table_name"]: r["rows"] for r in loads.load_replace(spark, sf_dir, root).collect()}
     for name, n in got.items():
         assert n == spark.read.parquet(f"{sf_dir}/{name}.parquet").count()
-    before = current_tables(spark, root)
+    before = current_paths(spark, root)
     broken = str(tmp_path / "landing")
     for name in loads.LANDING_TABLES:
         df = spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -95,7 +140,7 @@ def test_raw_load_is_all_or_none(spark, sf_dir, tmp_path):
         df.write.parquet(f"{broken}/{name}.parquet")
     with pytest.raises(ValueError, match="state"):
         loads.load_replace(spark, broken, root)
-    assert current_tables(spark, root) == before
+    assert current_paths(spark, root) == before
 
 
 def test_upsert_latest_wins_and_resumes(spark, odd_dir, tmp_path):
@@ -139,8 +184,8 @@ def test_one_bad_landing_file_fails_the_load(spark, sf_dir, tmp_path):
     products = spark.read.parquet(f"{sf_dir}/products.parquet")
     products.coalesce(1).write.parquet(f"{landing}/products.parquet")
     loads.load_replace(spark, str(landing), root, ["products"])
-    before = current_tables(spark, root)
+    before = current_paths(spark, root)
     products.drop("price").coalesce(1).write.mode("append").parquet(f"{landing}/products.parquet")
     with pytest.raises(ValueError, match="price"):
         loads.load_replace(spark, str(landing), root, ["products"])
-    assert current_tables(spark, root) == before
+    assert current_paths(spark, root) == before

@@ -50,15 +50,15 @@ def test_publish_is_all_or_none(spark, tmp_path):
     from pyspark.errors import PySparkException
 
     from shoplens.sources import publish_tables
-    from shoplens.sources.sinks import current_tables
+    from shoplens.sources.sinks import current_paths
 
     root = str(tmp_path / "marts")
     good = spark.createDataFrame([(1,)], "v int")
     publish_tables(spark, {"a": good, "b": good}, root)
-    before = current_tables(spark, root)
+    before = current_paths(spark, root)
     # a table whose computation fails halfway through the refresh
     failing = good.select(F.raise_error(F.lit("made-up failure for the test")).alias("v"))
     with pytest.raises(PySparkException):
         publish_tables(spark, {"a": good, "b": failing}, root)
-    assert current_tables(spark, root) == before
-    assert spark.read.parquet(f"{before}/b").count() == 1
+    assert current_paths(spark, root) == before
+    assert spark.read.parquet(before["b"]).count() == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
 from shoplens.functions import cents
 from shoplens.operators import funnel
@@ -12,6 +13,8 @@ from shoplens.streaming.common import read_batches, read_landing_stream, run_ava
 
 EVENT_TYPES = ("view", "add_to_cart", "remove_from_cart", "purchase")
 EVENT_COLUMNS = ["event_id", "customer_id", "event_type", "page", "timestamp", "product_id", "price", "received_at"]
+ID_PARTS = 32
+IDS = StructType([StructField("event_id", StringType()), StructField("part", IntegerType())])
 
 
 def invalid_reason(event_types=EVENT_TYPES):
@@ -23,13 +26,13 @@ def invalid_reason(event_types=EVENT_TYPES):
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_dir: str, ids_dir: str) -> None:
     """Quarantine invalid events and append new valid ones, each event id once.
 
     Within the batch the earliest delivery of each event id wins; deliveries of ids already stored
-    are dropped, however late they come. An event keeps its ``timestamp`` when it is delivered again,
-    so stored events are partitioned by its day, and only the days that occur in the batch are
-    searched. A retried batch replaces only its own output.
+    are dropped, however late they come and whatever else changed in them. The ids of stored events are
+    kept in ``ids_dir`` by their hash, and a batch looks only into the parts that its own ids fall into.
+    A retried batch replaces only its own output.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -41,20 +44,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_di
         earliest = valid.groupBy("event_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_e")).select(
             "event_id", "_e.*"
         )
-        day = F.coalesce(F.to_date("timestamp"), F.lit("1970-01-01").cast("date"))
-        days = [r[0] for r in valid.select(day).distinct().collect()]  # one row per calendar day
-        stored = read_batches(spark, events_dir, _stored_schema().add("event_date", "date"))
-        known = stored.where((F.col("batch") != batch_id) & F.col("event_date").isin(days))
-        fresh = earliest.join(known.select("event_id"), "event_id", "left_anti")
-        out = fresh.select(*EVENT_COLUMNS[:-2], cents("price", "price").alias("price"), "received_at")
-        write_batch(out.withColumn("event_date", day), events_dir, batch_id, ["event_date"])
+        part = F.pmod(F.xxhash64("event_id"), F.lit(ID_PARTS)).cast("int")
+        parts = [r[0] for r in valid.select(part).distinct().collect()]  # ID_PARTS at most
+        stored = read_batches(spark, ids_dir, IDS).where((F.col("batch") != batch_id) & F.col("part").isin(parts))
+        fresh = earliest.join(stored.select("event_id"), "event_id", "left_anti").select(
+            *EVENT_COLUMNS[:-2], cents("price", "price").alias("price"), "received_at").persist()
+        try:
+            write_batch(fresh.select("event_id", part.alias("part")).repartition("part"), ids_dir, batch_id, ["part"])
+            write_batch(fresh, events_dir, batch_id)
+        finally:
+            fresh.unpersist()
     finally:
         batch.unpersist()
 
 
 def _stored_schema():
-    from pyspark.sql.types import DecimalType, StructField, StructType
-
     fields = [f if f.name != "price" else StructField("price", DecimalType(10, 2), True)
               for f in RAW_SCHEMAS["web_events"].fields]
     return StructType(fields)
@@ -62,18 +66,20 @@ def _stored_schema():
 
 def run_events_ingest(spark: SparkSession, landing_dir: str, events_dir: str, quarantine_dir: str,
                       checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Ingest every landed clickstream file not yet processed; returns the clean events table."""
+    """Ingest every landed clickstream file not yet processed; returns the clean events table.
+
+    The ids of stored events lie beside ``events_dir``, in a folder of the same name that ends in ``-ids``.
+    """
+    ids_dir = f"{events_dir.rstrip('/')}-ids"
     stream = read_landing_stream(spark, landing_dir, "web_events", files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, events_dir, quarantine_dir))
+        stream.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, events_dir, quarantine_dir, ids_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return read_batches(spark, events_dir, _stored_schema().add("received_date", "date")).drop(
-        "batch", "event_date"
-    )
+    return read_batches(spark, events_dir, _stored_schema()).drop("batch")
 
 
 STEP_SCHEMA = "customer_id string, view_time timestamp_ntz, cart_time timestamp_ntz, purchase_time timestamp_ntz"

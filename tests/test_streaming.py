@@ -95,11 +95,16 @@ def test_daily_sales_stream_updates_late_days(spark, tmp_path):
     assert got == {T0: (1, 7.0, 3.5), T0 + dt.timedelta(days=1): (1, 6.0, 6.0)}
 
 
-def test_event_delivered_again_weeks_later_is_stored_once(spark, sf_dir, tmp_path):
-    event = spark.read.parquet(f"{sf_dir}/web_events.parquet").where("event_type = 'view' AND customer_id IS NOT NULL").limit(1)
-    event = spark.createDataFrame(event.collect(), event.schema)
-    later = event.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 30 days"))
-    events, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
-    clickstream.ingest_batch(event, 0, events, quarantine)
-    clickstream.ingest_batch(later, 1, events, quarantine)
-    assert spark.read.parquet(events).count() == 1
+def test_event_delivered_again_is_stored_once(spark, tmp_path):
+    def batch(*events):
+        return spark.createDataFrame(list(events), RAW_SCHEMAS["web_events"])
+
+    folders = [str(tmp_path / name) for name in ("events", "quarantine", "ids")]
+    first, day = _event("e1", "c1", "view", 0, 0), 24 * 60
+    clickstream.ingest_batch(batch(first), 0, *folders)
+    # weeks later, once as it was and once with a time on another day
+    again = batch(_event("e1", "c1", "view", 0, 30 * day), _event("e1", "c1", "view", day, 31 * day), _event("e2", "c1", "view", day, day))
+    for _ in range(2):  # a retried batch keeps what it stored
+        clickstream.ingest_batch(again, 1, *folders)
+        stored = spark.read.parquet(folders[0]).collect()
+        assert sorted((r.event_id, r.timestamp) for r in stored) == [("e1", T0), ("e2", T0 + dt.timedelta(days=1))]

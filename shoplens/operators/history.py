@@ -92,9 +92,13 @@ def snapshot_merge(
     columns: list[str] | None = None,
     close_deleted: bool = False,
     run_ts=None,
+    with_closed: bool = True,
 ) -> DataFrame:
     """The whole history after merging ``source`` (see the module rules).
 
+    No merge changes a version that was closed before it. ``with_closed=False`` leaves those out, for
+    tables that keep them where they are.
+
     The source is reduced to one row per key (its row, its copies and
     whether it is accepted); one full outer join of the open versions with
     that decides every key, and closed versions pass through untouched. Only
@@ -165,7 +169,9 @@ def snapshot_merge(
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
 
-    parts = [closed, kept, closed_by_update, new_versions, inserted]
+    parts = [kept, closed_by_update, new_versions, inserted]
+    if with_closed:
+        parts.append(closed)
     if closed_deleted is not None:
         parts.append(closed_deleted)
     result = parts[0]

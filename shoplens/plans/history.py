@@ -1,10 +1,10 @@
 """Customer history jobs: daily dump snapshots and the dimension history.
 
-Each merge writes the whole new history to a fresh version folder and then
-records it, with the last input applied, in a small marker file. A stopped
-job resumes after the recorded input; re-applying an input changes nothing
-because the merge is idempotent. Writing each version also cuts the
-lineage, so a long replay never builds an ever-growing plan.
+Each merge writes the open versions and those that it closes, and then
+records them, with the last input applied, in a small file. Versions closed
+earlier keep their files. A stopped job resumes after the recorded input;
+re-applying an input changes nothing because the merge is idempotent.
+Writing also cuts the lineage, so a long replay never builds an ever-growing plan.
 """
 
 from __future__ import annotations
@@ -19,35 +19,39 @@ from shoplens.functions import ntz
 from shoplens.operators import history
 from shoplens.session import shared_dir
 from shoplens.sources import read_raw
-from shoplens.sources.sinks import path_exists, read_text, write_text
+from shoplens.sources.parts import PartedTable
+from shoplens.sources.sinks import path_exists
 
 EXTRACT_COLUMNS = ["customer_id", "email", "country", "city", "age", "updated_at"]
 DIMENSION_COLUMNS = ["customer_id", "first_order_date", "last_order_date", "total_orders", "lifetime_value"]
 
 
 class HistoryStore:
-    """Versioned history below a root folder with a marker of the last input applied."""
+    """A history below a root folder: the open versions, and for each merge those that it closed."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = PartedTable(spark, root)
 
-    def state(self) -> tuple[str, str] | None:
-        text = read_text(self.spark, f"{self.root}/_LATEST")
-        if not text:
-            return None
-        version, applied = text.strip().split("\t", 1)
-        return version, applied
+    def applied(self) -> str | None:
+        """The last input merged."""
+        return self.table.note
 
     def current(self) -> DataFrame | None:
-        st = self.state()
-        return None if st is None else self.spark.read.parquet(f"{self.root}/{st[0]}")
+        return self.table.read()
 
-    def commit(self, df: DataFrame, applied: str) -> DataFrame:
-        version = f"v-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        write_text(self.spark, f"{self.root}/_LATEST", f"{version}\t{applied}")
-        return self.spark.read.parquet(f"{self.root}/{version}")
+    def merge(self, source: DataFrame, updated_at: str, columns: list[str], run_ts: dt.datetime, applied: str) -> DataFrame:
+        """Merge one input, keyed by customer, with deletes closed at ``run_ts``, and note it as ``applied``."""
+        current = self.current()
+        if current is None:
+            merged = history.snapshot_initial(source, "customer_id", updated_at, columns)
+        else:
+            merged = history.snapshot_merge(current, source, "customer_id", updated_at, columns, close_deleted=True,
+                                            run_ts=run_ts, with_closed=False)
+        closed = f"closed-{uuid.uuid4().hex}"
+        part = F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit(closed))
+        self.table.commit(merged, part, ["open", closed], applied)
+        found = self.current()
+        return merged.limit(0) if found is None else found
 
 
 def dump_times(extracts: DataFrame) -> list[dt.datetime]:
@@ -96,8 +100,7 @@ def replay_dumps(spark: SparkSession, extracts: DataFrame, root: str) -> DataFra
     """
     store = HistoryStore(spark, root)
     times = dump_times(extracts)
-    state = store.state()
-    done = dt.datetime.fromisoformat(state[1]) if state else None
+    done = dt.datetime.fromisoformat(store.applied()) if store.applied() else None
     current = store.current()
     for ts in times:
         rejects = f"{root}/quarantine/extract={ts:%Y%m%dT%H%M%S}"
@@ -108,13 +111,7 @@ def replay_dumps(spark: SparkSession, extracts: DataFrame, root: str) -> DataFra
         dump = _dump(extracts, ts)
         _, rejected = history.split_source(dump, "customer_id", "updated_at")
         rejected.withColumn("extract_ts", ntz(ts)).write.mode("overwrite").parquet(rejects)
-        if current is None:
-            merged = history.snapshot_initial(dump, "customer_id", "updated_at", EXTRACT_COLUMNS)
-        else:
-            merged = history.snapshot_merge(
-                current, dump, "customer_id", "updated_at", EXTRACT_COLUMNS, close_deleted=True, run_ts=ts
-            )
-        current = store.commit(merged, ts.isoformat())
+        current = store.merge(dump, "updated_at", EXTRACT_COLUMNS, ts, ts.isoformat())
     return current
 
 
@@ -192,14 +189,7 @@ def merge_load_day(spark: SparkSession, orders: DataFrame, day: dt.date, store:
     dim = sales.customer_dimension(loaded).where(
         F.col("customer_id").isNotNull() & F.col("last_order_date").isNotNull()
     )
-    current = store.current()
-    if current is None:
-        merged = history.snapshot_initial(dim, "customer_id", "last_order_date", DIMENSION_COLUMNS)
-    else:
-        merged = history.snapshot_merge(
-            current, dim, "customer_id", "last_order_date", DIMENSION_COLUMNS, close_deleted=True, run_ts=end
-        )
-    return store.commit(merged, day.isoformat())
+    return store.merge(dim, "last_order_date", DIMENSION_COLUMNS, end, day.isoformat())
 
 
 def nightly_dimension_history(spark: SparkSession, orders: DataFrame, root: str,
@@ -211,8 +201,7 @@ def nightly_dimension_history(spark: SparkSession, orders: DataFrame, root: str,
     from the day after the last merged one.
     """
     store = HistoryStore(spark, root)
-    state = store.state()
-    done = dt.date.fromisoformat(state[1]) if state else None
+    done = dt.date.fromisoformat(store.applied()) if store.applied() else None
     days = [r[0] for r in orders.where("loaded_at IS NOT NULL").select(load_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     current = store.current()
     for day in days:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans.refresh import PUBLISHED
 from shoplens.session import shared_dir
-from shoplens.sources.sinks import path_exists, publish_tables, read_text, write_text
+from shoplens.sources.parts import PartedTable
+from shoplens.sources.sinks import path_exists, publish_tables
 from shoplens.sources.tables import RAW_SCHEMAS, read_landing, table_path
 
 LANDING_TABLES = ["products", "shop_customers", "customer_extracts", "shop_orders", "order_lines", "web_events",
@@ -46,6 +46,24 @@ def latest_by_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct(*cols), version).alias("_r")).select(key, "_r.*")
 
 
+def _order_month() -> Column:
+    """The part of the current orders table that an order lies in."""
+    return F.coalesce(F.date_format("order_date", "'m'yyyy-MM"), F.lit("undated"))
+
+
+def _merge_orders(table: PartedTable, batch: DataFrame, note: dict) -> None:
+    """Merge new rows of orders, rewriting only the months that they and the earlier rows of the same orders lie in."""
+    def months(rows: DataFrame) -> set[str]:
+        return {r[0] for r in rows.select(_order_month()).distinct().collect()}  # one per calendar month
+
+    touched, stored = months(batch), table.read()
+    if stored is not None:  # an order may have moved to another month; this reads ids and dates only
+        touched |= months(stored.join(batch.select("order_id").distinct(), "order_id", "left_semi"))
+        before = table.read(touched)
+        batch = batch if before is None else before.unionByName(batch)
+    table.commit(latest_by_key(batch, "order_id", "loaded_at").select(*ORDER_COLUMNS), _order_month(), touched, note)
+
+
 def upsert_orders(spark: SparkSession, orders: DataFrame, root: str, days_per_commit: int | None = None) -> DataFrame:
     """Merge the pending daily loads of order headers into the current orders table.
 
@@ -53,15 +71,13 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, root: str, days_per_co
     rows and the latest loaded_at among them equal those recorded when it was last merged, so late
     loads and additions to earlier ones are merged too. ``days_per_commit`` are merged at a time
     (all at once by default: latest-wins merging is order independent, so merging several loads
-    together, or one again, equals merging each once). Each commit writes a new version of the
-    current table, then records it and its loads, so a stopped job resumes where it was. Rows with a
-    NULL order_id go to the reject table, whose part for a load is replaced with it.
+    together, or one again, equals merging each once). The table is stored by order month, and a commit
+    rewrites only the months that its loads touch. It records the loads with them, so a stopped job
+    resumes where it was. Rows with a NULL order_id go to the reject table, whose part for a load is
+    replaced with it.
     """
-    marker = f"{root}/_LATEST"
-    state = read_text(spark, marker)
-    version, merged = (state.strip().split("\t") if state else (None, "{}"))
-    merged = json.loads(merged)
-    current = spark.read.parquet(f"{root}/{version}") if version else None
+    table = PartedTable(spark, f"{root.rstrip('/')}/orders")
+    merged = table.note or {}
     dated = orders.where("loaded_at IS NOT NULL").withColumn("load_day", F.to_date("loaded_at"))
     loads = dated.groupBy("load_day").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last"))
     found = {r["load_day"].isoformat(): [r["n"], r["last"].isoformat()] for r in loads.collect()}  # one row per day
@@ -76,18 +92,10 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, root: str, days_per_co
         batch = dated.where(F.col("load_day").isin([dt.date.fromisoformat(day) for day in chunk]))
         (batch.where(F.col("order_id").isNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_day").parquet(rejects))
-        valid = batch.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
-        combined = valid if current is None else current.unionByName(valid)
-        version = f"v-{uuid.uuid4().hex}"
-        latest_by_key(combined, "order_id", "loaded_at").select(*ORDER_COLUMNS).write.mode("overwrite").parquet(
-            f"{root}/{version}"
-        )
         merged |= {day: found[day] for day in chunk}
-        write_text(spark, marker, f"{version}\t{json.dumps(merged)}")
-        current = spark.read.parquet(f"{root}/{version}")
-    if current is None:
-        return spark.createDataFrame([], orders.select(*ORDER_COLUMNS).schema)
-    return current
+        _merge_orders(table, batch.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS), merged)
+    current = table.read()
+    return spark.createDataFrame([], orders.select(*ORDER_COLUMNS).schema) if current is None else current
 
 
 def orders_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

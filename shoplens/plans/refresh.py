@@ -76,15 +76,7 @@ def run_daily_sales_refresh(spark: SparkSession, base_dir: str, root: str, run_t
     published_dim = spark.read.parquet(paths["customer_dimension"])
     store = HistoryStore(spark, f"{root}/customer_history")
     source = published_dim.where(F.col("customer_id").isNotNull() & F.col("last_order_date").isNotNull())
-    current = store.current()
-    from shoplens.operators import history
-
-    if current is None:
-        merged = history.snapshot_initial(source, "customer_id", "last_order_date", DIMENSION_COLUMNS)
-    else:
-        merged = history.snapshot_merge(current, source, "customer_id", "last_order_date", DIMENSION_COLUMNS,
-                                        close_deleted=True, run_ts=run_ts)
-    store.commit(merged, run_ts.isoformat())
+    store.merge(source, "last_order_date", DIMENSION_COLUMNS, run_ts, run_ts.isoformat())
     dimension_profile(published_dim).write.mode("overwrite").parquet(f"{root}/profiles/customer_dimension_profile")
     _record_run(spark, root, run_ts, started, "success")
     return _row_counts(spark, paths)

@@ -156,7 +156,19 @@ def test_damaged_marker_and_old_dump_raise(spark, sf_dir, tmp_path):
     hplans.replay_dumps(spark, extracts.where(F.col("extract_ts") == F.lit(times[1]).cast("timestamp_ntz")), root)
     with pytest.raises(ValueError, match="came after"):
         hplans.replay_dumps(spark, extracts, root)
-    (tmp_path / "history" / "_LATEST").write_text("")
-    (tmp_path / "history" / "._LATEST.crc").unlink(missing_ok=True)
+    (tmp_path / "history" / "current.json").write_text("")
+    (tmp_path / "history" / ".current.json.crc").unlink(missing_ok=True)
     with pytest.raises(ValueError, match="empty"):
         hplans.replay_dumps(spark, extracts, root)
+
+
+def test_closed_versions_keep_their_files(spark, sf_dir, tmp_path):
+    extracts = spark.read.parquet(f"{sf_dir}/customer_extracts.parquet")
+    times = hplans.dump_times(extracts)
+    root = str(tmp_path / "history")
+    hplans.replay_dumps(spark, extracts.where(F.col("extract_ts") <= F.lit(times[3])), root)
+    before = hplans.HistoryStore(spark, root).table.parts
+    hplans.replay_dumps(spark, extracts, root)
+    after = hplans.HistoryStore(spark, root).table.parts
+    assert len(before) > 2 and {k: v for k, v in before.items() if k != "open"}.items() <= after.items()
+    assert after["open"] != before["open"] and len(after) > len(before)

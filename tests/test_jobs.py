@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import quality
 from shoplens.operators.mart_rules import MartRules, MartTestError, rule_results
 from shoplens.plans import loads, loads_sql, marts, profiles, refresh
+from shoplens.sources.parts import PartedTable
 from shoplens.sources.sinks import RepeatedKeyError, current_paths, publish_tables
 from tests.oracle import assert_same, duck, rows_of_spark
 
@@ -49,17 +50,17 @@ def test_refresh_publishes_when_gate_passes(spark, clean_dir, tmp_path):
     profile = spark.read.parquet(f"{root}/profiles/customer_dimension_profile")
     assert profile.count() == profiles.customer_dimension_profile(spark, clean_dir).count()
     first = sorted(rows_of_spark(refresh.published(spark, root, "sales_fact"))[1], key=str)
-    history = sorted(rows_of_spark(spark.read.parquet(current_history(spark, root)))[1], key=str)
+    history = sorted(rows_of_spark(current_history(spark, root))[1], key=str)
     refresh.run_daily_sales_refresh(spark, clean_dir, root)
     assert sorted(rows_of_spark(refresh.published(spark, root, "sales_fact"))[1], key=str) == first
-    assert sorted(rows_of_spark(spark.read.parquet(current_history(spark, root)))[1], key=str) == history
+    assert sorted(rows_of_spark(current_history(spark, root))[1], key=str) == history
     assert spark.read.parquet(f"{root}/run_metrics").where("state = 'success'").count() == 2
 
 
 def current_history(spark, root):
     from shoplens.plans.history import HistoryStore
 
-    return f"{root}/customer_history/{HistoryStore(spark, f'{root}/customer_history').state()[0]}"
+    return HistoryStore(spark, f"{root}/customer_history").current()
 
 
 def test_marts_by_name_and_repeated_keys(spark, tmp_path):
@@ -174,9 +175,30 @@ def test_late_and_repeated_loads_lose_no_order(spark, tmp_path):
         merged = loads.upsert_orders(spark, orders(*later), root)
         assert {r.order_id for r in merged.collect()} == {"a", "b", "c", "d"}
         assert spark.read.parquet(f"{root}/rejects").count() == 2
-    versions = len(os.listdir(root))
+    versions = len(os.listdir(f"{root}/orders"))
     loads.upsert_orders(spark, orders(*later), root)
-    assert len(os.listdir(root)) == versions
+    assert len(os.listdir(f"{root}/orders")) == versions
+
+
+def test_upsert_rewrites_only_touched_months(spark, tmp_path):
+    def orders(*rows):
+        return spark.createDataFrame(
+            [(order, "c", f"{month}-05 00:00:00" if month else None, status, 1.0, f"2024-05-{day:02d} 01:00:00")
+             for order, month, status, day in rows],
+            "order_id string, customer_id string, order_date string, status string, total_amount double, loaded_at string",
+        ).withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("order_date", "loaded_at")})
+
+    root = str(tmp_path / "orders")
+    first = [("a", "2024-01", "new", 1), ("b", "2024-02", "new", 1), ("c", "2024-03", "new", 1), ("d", None, "new", 1)]
+    loads.upsert_orders(spark, orders(*first), root)
+    before = PartedTable(spark, f"{root}/orders").parts
+    assert set(before) == {"m2024-01", "m2024-02", "m2024-03", "undated"}
+    # b is sent again with a date in March, so it leaves February empty
+    merged = loads.upsert_orders(spark, orders(*first, ("b", "2024-03", "moved", 2)), root)
+    after = PartedTable(spark, f"{root}/orders").parts
+    assert set(after) == set(before) - {"m2024-02"}
+    assert {p for p in after if after[p] == before[p]} == {"m2024-01", "undated"}
+    assert {(r.order_id, r.status) for r in merged.collect()} == {("a", "new"), ("b", "moved"), ("c", "new"), ("d", "new")}
 
 
 def test_one_bad_landing_file_fails_the_load(spark, sf_dir, tmp_path):

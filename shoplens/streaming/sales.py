@@ -10,14 +10,32 @@ from shoplens.operators import sales, staging
 from shoplens.streaming.common import read_batches, read_landing_stream, run_available, write_batch
 
 PARTIAL_SCHEMA = "sales_day timestamp_ntz, order_id string, revenue decimal(31,2), priced_lines long"
+HEADER_PARTS = 256
 
 
 def _month_key(col: str):
     return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
 
 
-def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir: str, kpi_dir: str) -> None:
-    """Join a batch of landed lines to the order headers and refresh the days it touches.
+def _header_part():
+    return F.pmod(F.xxhash64("order_id"), F.lit(HEADER_PARTS)).cast("int")
+
+
+def store_headers(orders: DataFrame, headers_dir: str) -> None:
+    """Write staged order headers to a new folder, by the hash of their order id, for the stream to look up."""
+    orders.where("order_id IS NOT NULL").withColumn("part", _header_part()).repartition("part").write.partitionBy("part").parquet(headers_dir)
+
+
+def headers_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Those parts of the stored ``headers`` that can hold the orders of ``lines``."""
+    parts = [r[0] for r in lines.where("order_id IS NOT NULL").select(_header_part()).distinct().collect()]  # HEADER_PARTS at most
+    return headers.where(F.col("part").isin(parts)).drop("part")
+
+
+def sales_batch(lines: DataFrame, batch_id: int, headers: DataFrame, partials_dir: str, kpi_dir: str) -> None:
+    """Join a batch of landed lines to the stored order headers and refresh the days it touches.
+
+    Only the parts of the headers that the batch's orders fall into are read.
 
     Each batch stores per (day, order) partial sums once, by batch id and
     month; then only the months the batch touched are recomputed from their
@@ -28,7 +46,7 @@ def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir
     work one late line causes to its month.
     """
     spark = lines.sparkSession
-    joined = sales.order_lines(orders, staging.stage_order_items(lines))
+    joined = sales.order_lines(headers_of(lines, headers), staging.stage_order_items(lines))
     partial = joined.groupBy(day_start("order_date").alias("sales_day"), "order_id").agg(
         F.sum("line_total").alias("revenue"), F.count("line_total").alias("priced_lines")
     )
@@ -51,13 +69,17 @@ def sales_batch(lines: DataFrame, batch_id: int, orders: DataFrame, partials_dir
     kpi.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(kpi_dir)
 
 
-def run_daily_sales_stream(spark: SparkSession, landing_dir: str, orders: DataFrame, work_dir: str,
+def run_daily_sales_stream(spark: SparkSession, landing_dir: str, headers_dir: str, work_dir: str,
                            checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Process every landed order-lines file not yet processed; returns the daily KPI table."""
+    """Process every landed order-lines file not yet processed; returns the daily KPI table.
+
+    ``headers_dir`` holds the order headers, as :func:`store_headers` writes them.
+    """
+    headers = spark.read.parquet(headers_dir)
     stream = read_landing_stream(spark, landing_dir, "order_lines", files_per_trigger)
     partials_dir, kpi_dir = f"{work_dir}/partials", f"{work_dir}/kpi"
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: sales_batch(df, i, orders, partials_dir, kpi_dir))
+        stream.writeStream.foreachBatch(lambda df, i: sales_batch(df, i, headers, partials_dir, kpi_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -90,7 +90,8 @@ def test_daily_sales_stream_updates_late_days(spark, tmp_path):
 
     _land(spark, landing, 0, [line("i1", "o1", 1, 2.0), line("i2", "o2", 2, 3.0)], "order_lines")
     _land(spark, landing, 1, [line("i3", "o1", 1, 5.0), line("i4", "o9", 1, 1.0)], "order_lines")
-    kpi = sales_stream.run_daily_sales_stream(spark, landing, orders, str(tmp_path / "w"), str(tmp_path / "ck"))
+    sales_stream.store_headers(orders, str(tmp_path / "headers"))
+    kpi = sales_stream.run_daily_sales_stream(spark, landing, str(tmp_path / "headers"), str(tmp_path / "w"), str(tmp_path / "ck"))
     got = {r["sales_day"]: (r["orders_count"], float(r["revenue"]), r["avg_order_value"]) for r in kpi.collect()}
     assert got == {T0: (1, 7.0, 3.5), T0 + dt.timedelta(days=1): (1, 6.0, 6.0)}
 
@@ -108,3 +109,16 @@ def test_event_delivered_again_is_stored_once(spark, tmp_path):
         clickstream.ingest_batch(again, 1, *folders)
         stored = spark.read.parquet(folders[0]).collect()
         assert sorted((r.event_id, r.timestamp) for r in stored) == [("e1", T0), ("e2", T0 + dt.timedelta(days=1))]
+
+
+def test_sales_batch_reads_only_the_headers_it_needs(spark, tmp_path):
+    orders = spark.range(2000).select(F.concat(F.lit("o"), F.col("id")).alias("order_id"), F.lit("c").alias("customer_id"))
+    sales_stream.store_headers(orders, str(tmp_path / "headers"))
+    headers = spark.read.parquet(str(tmp_path / "headers"))
+    lines = spark.createDataFrame([("o1",), ("o7",), ("o7",), ("unknown",), (None,)], "order_id string")
+    needed = sales_stream.headers_of(lines, headers)
+    files = needed.select("_metadata.file_path").distinct().count()
+    assert 2 <= files <= 3 and headers.select("_metadata.file_path").distinct().count() > 200
+    assert {r[0] for r in needed.select("order_id").collect()} >= {"o1", "o7"}
+    plan = needed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "part#" in plan.split("PartitionFilters: [")[1].split("]")[0]

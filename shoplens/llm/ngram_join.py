@@ -25,7 +25,7 @@ from math import comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -148,15 +148,34 @@ def _keys(percent: int):
     return keys
 
 
+# 1024 bits, of which each shingle flips one. Two sets differ in at least as many shingles as bits
+SKETCH = """transform(sequence(0, 15), word -> aggregate(
+    filter(shingles, h -> (shiftright(h, 6) & 15) = word), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int))))"""
+DIFFERING_BITS = "aggregate(zip_with(sketch, _sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"
+
+
+def _can_be_similar(percent: int) -> Column:
+    """Whether sets of ``n`` and ``_n`` elements can be similar by their sizes and sketches."""
+    return F.expr(f"100 * least(n, _n) >= {percent} * greatest(n, _n) "
+                  f"AND {DIFFERING_BITS} <= (n + _n) * {100 - percent} div {100 + percent}")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids whose sets are similar."""
+    """The pairs (``a``, ``b``) of set ids whose sets are similar.
+
+    Sketches, which are small, rule out most other pairs before any shingles are sent.
+    """
     size_a, size_b = F.size("_x"), F.size("_y")
     common = F.size(F.array_intersect("_x", "_y"))
+    possible = (
+        pairs.join(sets.select(F.col("set").alias("a"), "n", "sketch"), "a")
+        .join(sets.select(F.col("set").alias("b"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch")), "b")
+        .where(_can_be_similar(percent)).select("a", "b")
+    )
     return (
-        pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("_x")), "a")
+        possible.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("_x")), "a")
         .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("_y")), "b")
-        .where((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-               & (100 * common >= percent * (size_a + size_b - common)))
+        .where(100 * common >= percent * (size_a + size_b - common))
         .select("a", "b")
     )
 
@@ -179,32 +198,26 @@ def _still_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-# 1024 bits, of which each shingle flips one. Two sets differ in at least as many shingles as bits
-SKETCH = """transform(sequence(0, 15), word -> aggregate(
-    filter(shingles, h -> (shiftright(h, 6) & 15) = word), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int))))"""
-DIFFERING_BITS = "aggregate(zip_with(sketch, _sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"
-
-
 def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that share one of their rarest shingles.
 
     Of a set's n shingles, a similar one lacks at most ``100 - percent`` hundredths, so it has one of
-    any larger number of them. Taking the rarest keeps apart sets that only quote the same passage.
-    Sketches keep apart most of those that are nearly similar.
+    any larger number of them; of the smaller set's it lacks only about half as many. In an order that is
+    the same for all sets, their first common shingle therefore comes early in both. With the rarest
+    first, sets that only quote the same passage or follow the same template are kept apart: what is
+    rare in the smaller one is its own.
     """
-    shingles = sets.select("set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    sketches = sets.select("set", F.expr(SKETCH).alias("sketch"))
+    shingles = sets.select("set", "component", "n", F.explode("shingles").alias("shingle"))
     ranked = shingles.withColumn("seen", F.count(F.lit(1)).over(W.partitionBy("shingle"))).withColumn(
         "rank", F.row_number().over(W.partitionBy("set").orderBy("seen", "shingle")))
     rare = ranked.where((F.col("seen") > 1) & (F.col("rank") <= F.expr(f"n * {100 - percent} div 100 + 1"))).join(
-        sketches, "set").checkpoint()
-    one = rare.select("shingle", F.col("set").alias("a"), F.col("component").alias("_c"), F.col("n").alias("_n"),
-                      F.col("sketch").alias("_sketch"))
+        sets.select("set", "sketch"), "set").checkpoint()
+    # 2 * percent / (100 + percent) of the smaller set's shingles, rounded up, are common to both
+    smaller = rare.where(F.expr(f"rank <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent} + 1")).select(
+        "shingle", F.col("set").alias("a"), F.col("component").alias("_c"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
     return (
-        one.join(rare, "shingle")
-        .where((F.col("a") < F.col("set")) & (F.col("_c") != F.col("component"))
-               & (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
-               & F.expr(f"{DIFFERING_BITS} <= (n + _n) * {100 - percent} div {100 + percent}"))
+        smaller.join(rare, "shingle")
+        .where(F.expr("_c <> component AND (_n < n OR _n = n AND a < set)") & _can_be_similar(percent))
         .select("a", F.col("set").alias("b")).distinct()
     )
 
@@ -240,7 +253,8 @@ def similar_documents(
     same_row = F.col("key").eqNullSafe(F.col("_key")) & F.col("keyless").eqNullSafe(F.col("_keyless"))
     sets = (
         with_shingles(texts.join(chosen, same_row), "_text", n)
-        .where("set = _set").dropDuplicates(["set"]).select("set", "shingles").checkpoint()
+        .where("set = _set").dropDuplicates(["set"])
+        .select("set", "shingles", F.size("shingles").alias("n"), F.expr(SKETCH).alias("sketch")).checkpoint()
     )
     links = _similar(_with_hubs(lists), sets, percent).checkpoint()
     rest = _still_apart(lists, connected_components(links)).join(sets, "set").checkpoint()
@@ -260,7 +274,7 @@ def keep_one_of_each_group(
     """The documents without near copies, and of each group of them the one with the smallest key.
 
     ``n`` and ``percent`` say what a near copy is, as in ``similar_documents``. Rows without a key, and
-    those without words, are all kept; of rows that repeat a kept key, one stays.
+    those without words, are all kept, as are all rows that repeat a kept key.
     """
     groups = similar_documents(docs, key, text, n, percent)
     extra = groups.where((F.col(key) != F.col("component_id"))).select(F.col(key).alias("_extra")).distinct()

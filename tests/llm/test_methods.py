@@ -46,6 +46,15 @@ def test_similar_groups_match_all_pairs(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_pages_of_one_template_make_few_pairs(spark):
+    # each page shares 100 shingles with all others and has 27 of its own, so they are just not alike enough
+    pages = [(i, i, list(range(100)) + [1000 * (i + 1) + k for k in range(27)]) for i in range(60)]
+    sets = spark.createDataFrame(pages, "set long, component long, shingles array<long>").selectExpr(
+        "set", "component", "shingles", "size(shingles) AS n", f"{ngram_join.SKETCH} AS sketch")
+    assert ngram_join._sharing_rare(sets, 85).count() == 0
+    assert ngram_join._sharing_rare(sets, 60).count() == 60 * 59 // 2
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(6)
     pairs = [(t, _edited(rng, t, share)) for share in (0.0, 0.02, 0.1) for n in (6, 60, 900) for t in [_made_up(rng, n)] * 3]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +38,31 @@ def tokenized_pieces(
     """The pieces of every document, which is its ids and ``end_id``; a null text has only that."""
     end = np.array([end_id], dtype=ID).tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = tokenizer(vocabulary)
-        for batch in batches:
-            rows = []
-            for at, ids in zip(batch["key"].tolist(), encoder.encode(batch["text"].tolist())):
-                ids += end
-                size = ID.itemsize
-                for i, (start, n) in enumerate(cut(len(ids) // size, capacity)):
-                    rows.append((at, i, start, n, zlib.crc32(ids[start * size:(start + n) * size])))
-            yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"])
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, size = tokenizer(vocabulary), ID.itemsize
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                row, piece, starts, lengths, checks = [], [], [], [], []
+                for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+                    ids += end
+                    if len(ids) <= capacity * size:  # most documents are one piece
+                        cuts, crcs = [(0, len(ids) // size)], [zlib.crc32(ids)]
+                    else:
+                        cuts = cut(len(ids) // size, capacity)
+                        crcs = [zlib.crc32(ids[start * size:(start + n) * size]) for start, n in cuts]
+                    row += [i] * len(cuts)
+                    piece += range(len(cuts))
+                    starts += [start for start, _ in cuts]
+                    lengths += [n for _, n in cuts]
+                    checks += crcs
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), *map(pa.array, (starts, lengths, checks))],
+                    ["key", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema[key].dataType.simpleString()
-    # ids travel as text, since pandas turns integers with a null among them into floats
-    named = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-    return named.mapInPandas(pieces, f"key string, {PIECE}").withColumn("key", F.col("key").cast(kind))
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return named.mapInArrow(pieces, f"key {kind}, {PIECE}")
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:

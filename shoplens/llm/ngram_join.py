@@ -12,9 +12,9 @@ A light set of n elements has a number of subsets that grows fast with n, a heav
 parts that grows slowly; the boundary lies where subsets start to cost more.
 
 Copies have equal sets and count as one set throughout. In each list, all sets are first compared
-with a hub drawn from it. A set is in many lists and so meets many hubs, which joins large groups of
-near copies without listing their pairs. Sets that then still share a list with another component
-are few; their shingles are counted, and those that share a rare one are compared with each other.
+with a few hubs drawn from it, which settles short lists. A set is in many lists and so meets many hubs, which
+joins large groups of near copies without listing their pairs. Sets that then still share a long list with
+another component are few; their shingles are counted, and those that share a rare one are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from shoplens.llm.words import computed_once, shingle_hashes, words_of
 WORDS = 4
 PERCENT = 85
 SUBSET_COST = 4  # subsets per part from which parts are cheaper
+HUBS = 4
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -181,17 +182,23 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_hubs(lists: DataFrame) -> DataFrame:
-    """Pairs of each set and its list's hub, a set drawn by hash."""
-    hub = F.min(F.struct(F.xxhash64("key", "set"), "set")).over(W.partitionBy("key"))["set"]
-    return lists.select("set", hub.alias("hub")).where("set <> hub").select(
+    """Pairs of each set and its list's hubs, the first ``HUBS`` sets in a hashed order."""
+    same_key = W.partitionBy("key")
+    placed = lists.withColumn("place", F.row_number().over(same_key.orderBy(F.xxhash64("key", "set"), "set")))
+    hubs = F.array(*(F.max(F.when(F.col("place") == i, F.col("set"))).over(same_key) for i in range(1, HUBS + 1)))
+    return placed.withColumn("hubs", hubs).select("set", F.explode(F.slice("hubs", 1, F.col("place") - 1)).alias("hub")).select(
         F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
 
 
 def _still_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """The sets that share a list with a set of another component, with their ``component``."""
+    """The sets that share a list with a set of another component, with their ``component``.
+
+    Of a list with up to one set more than ``HUBS``, all pairs have been compared.
+    """
     same_key = W.partitionBy("key")
     return (
-        lists.join(components, lists["set"] == components["node"], "left")
+        lists.withColumn("sets", F.count(F.lit(1)).over(same_key)).where(F.col("sets") > HUBS + 1)
+        .join(components, F.col("set") == components["node"], "left")
         .select("key", "set", F.coalesce("component", "set").alias("component"))
         .withColumn("least", F.min("component").over(same_key)).withColumn("most", F.max("component").over(same_key))
         .where("least <> most").select("set", "component").distinct()

@@ -12,7 +12,7 @@ A light set of n elements has a number of subsets that grows fast with n, a heav
 parts that grows slowly; the boundary lies where subsets start to cost more.
 
 Copies have equal sets and count as one set throughout. In each list, all sets are first compared
-with a few hubs drawn from it, which settles short lists. A set is in many lists and so meets many hubs, which
+with a hub drawn from it, which settles lists of two. A set is in many lists and so meets many hubs, which
 joins large groups of near copies without listing their pairs. Sets that then still share a long list with
 another component are few; their shingles are counted, and those that share a rare one are compared.
 """
@@ -35,7 +35,7 @@ from shoplens.llm.words import computed_once, shingle_hashes, words_of
 WORDS = 4
 PERCENT = 85
 SUBSET_COST = 4  # subsets per part from which parts are cheaper
-HUBS = 4
+HUBS = 1
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 

@@ -12,9 +12,9 @@ A light set of n elements has a number of subsets that grows fast with n, a heav
 parts that grows slowly; the boundary lies where subsets start to cost more.
 
 Copies have equal sets and count as one set throughout. In each list, all sets are first compared
-with a hub drawn from it, which settles lists of two. A set is in many lists and so meets many hubs, which
-joins large groups of near copies without listing their pairs. Sets that then still share a long list with
-another component are few; their shingles are counted, and those that share a rare one are compared.
+with a hub drawn from it. A set is in many lists and so meets many hubs, which joins large groups of
+near copies without listing their pairs. Sets that then still share a list with another component
+are few; their shingles are counted, and those that share a rare one are compared with each other.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from math import comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -35,7 +35,6 @@ from shoplens.llm.words import computed_once, shingle_hashes, words_of
 WORDS = 4
 PERCENT = 85
 SUBSET_COST = 4  # subsets per part from which parts are cheaper
-HUBS = 1
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -149,82 +148,66 @@ def _keys(percent: int):
     return keys
 
 
-# 1024 bits, of which each shingle flips one. Two sets differ in at least as many shingles as bits
-SKETCH = """transform(sequence(0, 15), word -> aggregate(
-    filter(shingles, h -> (shiftright(h, 6) & 15) = word), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int))))"""
-DIFFERING_BITS = "aggregate(zip_with(sketch, _sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"
-
-
-def _can_be_similar(percent: int) -> Column:
-    """Whether sets of ``n`` and ``_n`` elements can be similar by their sizes and sketches."""
-    return F.expr(f"100 * least(n, _n) >= {percent} * greatest(n, _n) "
-                  f"AND {DIFFERING_BITS} <= (n + _n) * {100 - percent} div {100 + percent}")
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids whose sets are similar.
-
-    Sketches, which are small, rule out most other pairs before any shingles are sent.
-    """
+    """The pairs (``a``, ``b``) of set ids whose sets are similar."""
     size_a, size_b = F.size("_x"), F.size("_y")
     common = F.size(F.array_intersect("_x", "_y"))
-    possible = (
-        pairs.join(sets.select(F.col("set").alias("a"), "n", "sketch"), "a")
-        .join(sets.select(F.col("set").alias("b"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch")), "b")
-        .where(_can_be_similar(percent)).select("a", "b")
-    )
     return (
-        possible.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("_x")), "a")
+        pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("_x")), "a")
         .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("_y")), "b")
-        .where(100 * common >= percent * (size_a + size_b - common))
+        .where((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+               & (100 * common >= percent * (size_a + size_b - common)))
         .select("a", "b")
     )
 
 
 def _with_hubs(lists: DataFrame) -> DataFrame:
-    """Pairs of each set and its list's hubs, the first ``HUBS`` sets in a hashed order."""
-    same_key = W.partitionBy("key")
-    placed = lists.withColumn("place", F.row_number().over(same_key.orderBy(F.xxhash64("key", "set"), "set")))
-    hubs = F.array(*(F.max(F.when(F.col("place") == i, F.col("set"))).over(same_key) for i in range(1, HUBS + 1)))
-    return placed.withColumn("hubs", hubs).select("set", F.explode(F.slice("hubs", 1, F.col("place") - 1)).alias("hub")).select(
+    """Pairs of each set and its list's hub, a set drawn by hash."""
+    hub = F.min(F.struct(F.xxhash64("key", "set"), "set")).over(W.partitionBy("key"))["set"]
+    return lists.select("set", hub.alias("hub")).where("set <> hub").select(
         F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
 
 
 def _still_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """The sets that share a list with a set of another component, with their ``component``.
-
-    Of a list with up to one set more than ``HUBS``, all pairs have been compared.
-    """
+    """The sets that share a list with a set of another component, with their ``component``."""
     same_key = W.partitionBy("key")
     return (
-        lists.withColumn("sets", F.count(F.lit(1)).over(same_key)).where(F.col("sets") > HUBS + 1)
-        .join(components, F.col("set") == components["node"], "left")
+        lists.join(components, lists["set"] == components["node"], "left")
         .select("key", "set", F.coalesce("component", "set").alias("component"))
         .withColumn("least", F.min("component").over(same_key)).withColumn("most", F.max("component").over(same_key))
         .where("least <> most").select("set", "component").distinct()
     )
 
 
+# 1024 bits, of which each shingle flips one. Two sets differ in at least as many shingles as bits
+SKETCH = """transform(sequence(0, 15), word -> aggregate(
+    filter(shingles, h -> (shiftright(h, 6) & 15) = word), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int))))"""
+DIFFERING_BITS = "aggregate(zip_with(sketch, _sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"
+
+
 def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that share one of their rarest shingles.
 
     Of a set's n shingles, a similar one lacks at most ``100 - percent`` hundredths, so it has one of
-    any larger number of them; of the smaller set's it lacks only about half as many. In an order that is
-    the same for all sets, their first common shingle therefore comes early in both. With the rarest
-    first, sets that only quote the same passage or follow the same template are kept apart: what is
-    rare in the smaller one is its own.
+    any larger number of them; of the smaller set's it lacks only about half as many. In an order that is the
+    same for all sets, their first common shingle therefore comes early in both. With the rarest first, sets
+    that only quote the same passage or follow one template are kept apart: the smaller one's are its own.
+    Sketches keep apart most of those that are nearly similar.
     """
-    shingles = sets.select("set", "component", "n", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    sketches = sets.select("set", F.expr(SKETCH).alias("sketch"))
     ranked = shingles.withColumn("seen", F.count(F.lit(1)).over(W.partitionBy("shingle"))).withColumn(
         "rank", F.row_number().over(W.partitionBy("set").orderBy("seen", "shingle")))
     rare = ranked.where((F.col("seen") > 1) & (F.col("rank") <= F.expr(f"n * {100 - percent} div 100 + 1"))).join(
-        sets.select("set", "sketch"), "set").checkpoint()
+        sketches, "set").checkpoint()
     # 2 * percent / (100 + percent) of the smaller set's shingles, rounded up, are common to both
-    smaller = rare.where(F.expr(f"rank <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent} + 1")).select(
-        "shingle", F.col("set").alias("a"), F.col("component").alias("_c"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
+    one = rare.where(F.expr(f"rank <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent} + 1")).select("shingle", F.col("set").alias("a"), F.col("component").alias("_c"), F.col("n").alias("_n"),
+                      F.col("sketch").alias("_sketch"))
     return (
-        smaller.join(rare, "shingle")
-        .where(F.expr("_c <> component AND (_n < n OR _n = n AND a < set)") & _can_be_similar(percent))
+        one.join(rare, "shingle")
+        .where(F.expr("_n < n OR _n = n AND a < set") & (F.col("_c") != F.col("component"))
+               & (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
+               & F.expr(f"{DIFFERING_BITS} <= (n + _n) * {100 - percent} div {100 + percent}"))
         .select("a", F.col("set").alias("b")).distinct()
     )
 
@@ -260,8 +243,7 @@ def similar_documents(
     same_row = F.col("key").eqNullSafe(F.col("_key")) & F.col("keyless").eqNullSafe(F.col("_keyless"))
     sets = (
         with_shingles(texts.join(chosen, same_row), "_text", n)
-        .where("set = _set").dropDuplicates(["set"])
-        .select("set", "shingles", F.size("shingles").alias("n"), F.expr(SKETCH).alias("sketch")).checkpoint()
+        .where("set = _set").dropDuplicates(["set"]).select("set", "shingles").checkpoint()
     )
     links = _similar(_with_hubs(lists), sets, percent).checkpoint()
     rest = _still_apart(lists, connected_components(links)).join(sets, "set").checkpoint()

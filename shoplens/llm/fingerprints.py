@@ -28,9 +28,9 @@ def _bin(value: Column) -> Column:
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``, the fingerprint of the column ``text`` as an array of ``BINS`` small numbers.
+    """Add ``name``, the fingerprint of the column ``text`` with one byte for each of ``BINS`` bins.
 
-    A text of one to four words is one shingle. A null text, or one without words, has an empty array.
+    A text of one to four words is one shingle. A null text, or one without words, has no bytes.
     """
     # the largest hash of every bin marks it as empty, and puts all bins in order once sorted
     marks = [((b + 1) << _SHIFT) - 1 for b in range(-BINS // 2, BINS // 2)]
@@ -42,14 +42,15 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         # then the filled bin that comes first in an order hashed from the empty one's number
         nearest = F.array_min(F.transform("_bins", lambda v, b: F.when(
             v.isNotNull(), F.shiftleft(F.xxhash64(b, i), BITS).bitwiseOR(v.bitwiseAND(F.lit(2**BITS - 1))))))
-        return F.coalesce(value, *probes, nearest).bitwiseAND(F.lit(2**BITS - 1)).cast("short")
+        low = F.coalesce(value, *probes, nearest).bitwiseAND(F.lit(2**BITS - 1))
+        return F.substring(F.hex(low + 2**BITS), 2, 2)
 
     return (
         rows.withColumn("_words", words_of(F.col(text)))
         .withColumn("_sorted", F.sort_array(F.concat(shingle_hashes("_words", WORDS), F.array(*map(F.lit, marks)))))
         .withColumn("_bins", F.transform(firsts, lambda h: F.when(h.bitwiseAND(mark) != mark, h)))
-        .withColumn(name, F.when((F.size("_words") > 0) & computed_once(), F.transform("_bins", filled))
-                    .otherwise(F.array().cast("array<short>")))
+        .withColumn(name, F.when((F.size("_words") > 0) & computed_once(), F.unhex(F.array_join(F.transform("_bins", filled), "")))
+                    .otherwise(F.lit(b"")))
         .drop("_words", "_sorted", "_bins")
     )
 
@@ -59,19 +60,15 @@ def likeness(a: str, b: str) -> Column:
 
     Two texts without words are alike; one with and one without are not.
     """
-    same = F.size(F.filter(F.arrays_zip(F.col(a).alias("a"), F.col(b).alias("b")), lambda z: z["a"] == z["b"])) / F.lit(float(BINS))
+    equal = F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda i: F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1)))
+    same = F.size(equal) / F.lit(float(BINS))
     chance = 2.0**-BITS
     return (
-        F.when((F.size(a) == 0) | (F.size(b) == 0), (F.size(a) == F.size(b)).cast("double"))
+        F.when((F.length(a) == 0) | (F.length(b) == 0), (F.length(a) == F.length(b)).cast("double"))
         .otherwise(F.greatest(F.lit(0.0), (same - chance) / (1 - chance)))
     )
 
 
-def packed(fingerprint: str) -> Column:
-    """A fingerprint as hexadecimal text."""
-    return F.array_join(F.transform(fingerprint, lambda v: F.substring(F.hex(v.cast("long") + 2**BITS), 2, 2)), "")
-
-
 def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every text and an edit of it, and compare both and the next document's.
 
@@ -92,23 +89,26 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     after = ranked.select(F.col("_key").alias("_next"), "pick", (F.pmod(F.col("place") - 2, F.lit(max(total, 1))) + 1).alias("place"))
     links = ranked.select(F.col("_key").alias("_for"), "longest", "place").join(after, "place").drop("place")
 
-    # both joins below read all columns of this and nothing else, which lets Spark share one shuffle
-    printed = with_fingerprint(rows, "text", "own").repartition("_key")
+    # each side of the ring sends only what the other needs: the part of a text that an edit keeps, and
+    # the start of the next text
+    printed = with_fingerprint(rows, "text", "own")
     heads = (
         printed.join(links, F.col("_key") == F.col("_next"))
         .where(F.xxhash64("text") == F.col("pick"))
         .select("_for", F.substring("text", F.lit(1), F.floor(F.col("longest") / 2).cast("int")).alias("head"), F.col("own").alias("next"))
         .dropDuplicates(["_for"])
     )
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("head", F.lit(1), half))
-    both = printed.join(heads, F.col("_key") == F.col("_for")).withColumn("edited", edited)
+    half = F.floor(F.col("size") / 2).cast("int")
+    starts = printed.withColumn("size", F.length("text")).select(
+        "_key", "size", "own", F.substring("text", F.lit(1), F.col("size") - half).alias("start"))
+    both = starts.join(heads, F.col("_key") == F.col("_for")).withColumn(
+        "edited", F.concat("start", F.substring("head", F.lit(1), half)))
     return with_fingerprint(both, "edited", "other").select(
         named.alias(key),
-        F.length("text").cast("long").alias("n_chars"),
+        F.col("size").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        packed("own").alias("fingerprint"),
-        packed("other").alias("edited_fingerprint"),
+        F.hex("own").alias("fingerprint"),
+        F.hex("other").alias("edited_fingerprint"),
         likeness("own", "other").alias("near_edited"),
         likeness("own", "next").alias("near_next"),
     )

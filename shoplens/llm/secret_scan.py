@@ -29,7 +29,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # words of 20 or more key characters with a digit, a small and a capital letter
 KEY = re.compile(r"(?<![\w+/=-])(?=[\w+/=-]*[0-9])(?=[\w+/=-]*[a-z])(?=[\w+/=-]*[A-Z])[A-Za-z0-9_+/=-]{20,}(?![\w+/=-])")
 
-COMMON_OWNERS = 3  # a value that this many owners share counts as a copied example
+# a value that this many owners or repositories share counts as a copied example
+COMMON_OWNERS = 3
+COMMON_REPOSITORIES = 1000
 MASK = "[secret]"
 SALTS = 16
 
@@ -45,10 +47,13 @@ def spans_in(text: str) -> list[tuple[int, int, int, int]]:
             found.append((*m.span(), 0, m[2]))
     found += [(*m.span(), 1, m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), 2, m[0]) for m in HEX.finditer(text)]
-    taken = sorted(found)
+    taken, at, reach = sorted(found), 0, 0  # both lists are in order, so one walk finds the free words
     for word in (m for part in re.finditer(r"[\w+/=-]{20,}", text) for m in KEY.finditer(text, *part.span())):
         start, end = word.span()
-        if all(end <= s or start >= e for s, e, *_ in taken):
+        while at < len(taken) and taken[at][0] < end:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= start:
             found.append((start, end, 3, word[0]))
     return [(s, e, k, xxhash.xxh64_intdigest(v) - 2**63) for s, e, k, v in sorted(found, key=lambda x: (x[0], x[2]))]
 
@@ -78,7 +83,8 @@ def find_secrets(
 
     ``secrets`` lists the matches by position: ``start`` and ``end`` (code points, end exclusive),
     ``kind``, ``repositories`` and ``owners`` (how many distinct ones hold the value; a missing
-    name counts as one) and ``live``, true if fewer than ``COMMON_OWNERS`` owners hold it.
+    name counts as one) and ``live``, true if fewer than ``COMMON_OWNERS`` owners and
+    ``COMMON_REPOSITORIES`` repositories hold it.
 
     A null or empty text has no matches. Repeated rows are reported once each. An empty table
     gives an empty result. Other columns are not read.
@@ -117,7 +123,7 @@ def find_secrets(
             F.coalesce("spans", F.array()),
             lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["order"]).alias("kind"),
                                s["repositories"].alias("repositories"), s["owners"].alias("owners"),
-                               (s["owners"] < COMMON_OWNERS).alias("live")),
+                               ((s["owners"] < COMMON_OWNERS) & (s["repositories"] < COMMON_REPOSITORIES)).alias("live")),
         ).alias("secrets"))
     )
 

@@ -1,8 +1,10 @@
 """The corpus operators against brute force, exact round trips and hand-worked cases."""
 
+import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -147,8 +149,43 @@ def test_licences_inherit_from_the_nearest_folder(spark):
 
 
 def test_poisson_steps():
-    steps = source_mixing.poisson_steps(2.5)
-    assert abs(sum(1 - p for p in steps) - 2.5) < 1e-9 and steps == sorted(steps)
+    for mean in (0.01, 2.5, 40.0, 31_600.0):
+        first, steps = source_mixing.poisson_steps(mean)
+        assert abs(first + (1 - steps).sum() - mean) < 1e-6 * max(1, mean) and (np.diff(steps) >= 0).all() and len(steps) < 100 + 25 * mean**0.5
+
+
+def test_sources_meet_their_weights(spark):
+    rows = [(i, f"text {i}", "large" if i % 10 else "small", 100) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    weights = spark.createDataFrame([("large", 1.0), ("small", 1.0)], "source string, weight double")
+    found = {r.source: r["count"] for r in source_mixing.mix_sources(docs, weights).groupBy("source").count().collect()}
+    assert abs(found["large"] - 10_000) < 500 and abs(found["small"] - 10_000) < 1200
+    limited = source_mixing.mix_sources(docs, weights, most=1.0).groupBy("source").count().collect()
+    assert abs({r.source: r["count"] for r in limited}["small"] - 2000) < 250
+
+
+def test_long_dump_of_keys():
+    # made-up keys; every other one is the value of an assignment, so only the rest are free words
+    rng = random.Random(13)
+    keys = ["Ab3" + "".join(rng.choices("ghkmXYZ0123", k=27)) for _ in range(60_000)]
+    text = " ".join(k if i % 2 else f"token={k}" for i, k in enumerate(keys))
+    began = time.process_time()
+    found = secret_scan.spans_in(text)
+    assert time.process_time() - began < 20
+    assert [k for *_, k, _ in found] == [0, 3] * 30_000
+
+
+def test_edits_take_the_next_text(spark):
+    texts = {1: "one two three four five six", 2: None, 5: "é" * 7, 9: "ab", 12: "a longer text with a few more words in it"}
+    found = fingerprints.compare_edits(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    order = sorted(texts, reverse=True)
+    assert len(found) == len(texts)
+    for r in found:
+        text, after = texts[r.doc_id] or "", texts[order[(order.index(r.doc_id) + 1) % len(order)]] or ""
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.near_edited == 1) == (WORDS.findall(edited) == WORDS.findall(text))
 
 
 def test_shuffled_words_are_harder_to_predict(spark):

@@ -178,3 +178,14 @@ def snapshot_merge(
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def with_version_at(facts: DataFrame, versions: DataFrame, key: str, at: str, columns: list[str]) -> DataFrame:
+    """Every fact once, with ``columns`` and the start (``version_from``) of its key's version valid at ``at``.
+
+    A version is valid from valid_from until before valid_to. The versions of a key must not overlap.
+    Without a valid version, or with a NULL key or time, the added columns are NULL.
+    """
+    known = versions.select(F.col(key).alias("_key"), F.col("valid_to").alias("_to"), *columns, F.col("valid_from").alias("version_from"))
+    valid = (F.col("version_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
+    return facts.join(known, (F.col(key) == F.col("_key")) & valid, "left").drop("_key", "_to")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import ntz
 from shoplens.operators import history
+from shoplens.plans import marts
 from shoplens.session import shared_dir
 from shoplens.sources import read_raw
 from shoplens.sources.parts import PartedTable
@@ -121,6 +122,12 @@ def customer_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_dumps(spark, read_raw(spark, base_dir, "customer_extracts"), root)
 
 
+def sales_fact_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales facts with where the customer lived, and how old they were, when the order was placed."""
+    facts = marts.sales_fact(spark, base_dir).drop("unique_products")
+    return history.with_version_at(facts, customer_snapshot_replay(spark, base_dir), "customer_id", "order_date", ["country", "city", "age"])
+
+
 def load_day(loaded_at: Column | str) -> Column:
     """The day whose nightly load takes a row in. One loaded at midnight belongs to the day that ends."""
     return F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), loaded_at))

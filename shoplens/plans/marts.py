@@ -8,11 +8,14 @@ Clock values are fixed parameters so results are reproducible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import baskets, cohorts, features, funnel, growth, products, sales, segments, sessions, staging
+from shoplens.operators import baskets, cohorts, drift, features, funnel, growth, products, sales, segments, sessions, staging
 from shoplens.sources import read_raw
 
 AS_OF = "2026-01-01"
+TRAINED_AS_OF = "2025-07-01"  # when the lifetime-value model was trained
+DRIFT_FEATURES = ["total_orders", "avg_order_value", "lifetime_value", "customer_lifetime_days", "recency_days", "active_months"]
 
 
 def staged_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,6 +212,19 @@ def ltv_features_unwrapped(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each lifetime-value feature has moved since the model was trained. Mean line values count in cents."""
+    lines, orders = enriched(spark, base_dir), staged_orders(spark, base_dir)
+
+    def known(as_of: str) -> DataFrame:
+        placed = F.col("order_date") < F.lit(as_of).cast("timestamp_ntz")
+        found = features.ltv_features(lines.where(placed), orders.where(placed), as_of, with_lines=True)
+        return found.where(F.col("customer_id").isNotNull()).withColumns({
+            "avg_order_value": features.average_cents("lifetime_value", "priced_lines"), "lifetime_value": F.col("lifetime_value") * 100})
+
+    return drift.distribution_distance(known(TRAINED_AS_OF), known(AS_OF), DRIFT_FEATURES)
+
+
 def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """One wide row per known customer with order, value, recency, segment and clickstream facts."""
     orders = staged_orders(spark, base_dir)

@@ -331,3 +331,34 @@ SELECT customer_id, MIN("timestamp") AS session_start, MAX("timestamp") AS sessi
        COUNT(*) FILTER (event_type = 'view') AS views, COUNT(*) FILTER (event_type = 'add_to_cart') AS carts,
        COUNT(*) FILTER (event_type = 'purchase') AS purchases
 FROM numbered GROUP BY customer_id, session"""
+
+
+def _whole_features(name: str, as_of: str) -> str:
+    """The lifetime-value features known at ``as_of`` as whole numbers, one row per value."""
+    return f"""
+{name} AS (
+  SELECT customer_id, COUNT(DISTINCT order_id) AS total_orders, CAST(SUM(total_price) * 100 AS BIGINT) AS lifetime_value,
+         COUNT(total_price) AS n, MIN(order_date) AS a, MAX(order_date) AS b
+  FROM el WHERE order_date < '{as_of}' AND customer_id IS NOT NULL GROUP BY customer_id),
+{name}_values AS (UNPIVOT (
+  SELECT CAST(total_orders AS BIGINT) AS total_orders, lifetime_value,
+         CAST(sign(lifetime_value) * ((2 * abs(lifetime_value) + n) // (2 * NULLIF(n, 0))) AS BIGINT) AS avg_order_value,
+         CAST(trunc((epoch_us(b) - epoch_us(a)) / 86400000000.0) AS BIGINT) AS customer_lifetime_days,
+         CAST(trunc((epoch_us(TIMESTAMP '{as_of}') - epoch_us(latest)) / 86400000000.0) AS BIGINT) AS recency_days,
+         CAST((12 * (year(b) - year(a)) + month(b) - month(a)
+           - CASE WHEN strftime(b, '%d%H%M%S%f') < strftime(a, '%d%H%M%S%f') THEN 1 ELSE 0 END) % 12 + 1 AS BIGINT) AS active_months
+  FROM {name} LEFT JOIN (SELECT customer_id, MAX(order_date) AS latest FROM so WHERE order_date < '{as_of}' GROUP BY customer_id)
+    USING (customer_id)) ON COLUMNS(*) INTO NAME feature VALUE v)"""
+
+
+FEATURE_DRIFT_SQL = STAGED.rstrip() + "," + _whole_features("old", "2025-07-01") + "," + _whole_features("new", "2026-01-01") + """,
+sides AS (SELECT feature, v, 1 AS o, 0 AS n FROM old_values UNION ALL SELECT feature, v, 0, 1 FROM new_values),
+upto AS (
+  SELECT feature, SUM(o) OVER (PARTITION BY feature ORDER BY v) AS o, SUM(n) OVER (PARTITION BY feature ORDER BY v) AS n,
+         SUM(o) OVER (PARTITION BY feature) AS os, SUM(n) OVER (PARTITION BY feature) AS ns
+  FROM sides)
+SELECT f.feature, CAST(COALESCE(MAX(os), 0) AS BIGINT) AS values_before, CAST(COALESCE(MAX(ns), 0) AS BIGINT) AS values_after,
+       MAX(abs(o / NULLIF(os, 0) - n / NULLIF(ns, 0))) AS distance
+FROM (SELECT unnest(['total_orders', 'avg_order_value', 'lifetime_value', 'customer_lifetime_days', 'recency_days',
+                     'active_months']) AS feature) f LEFT JOIN upto ON f.feature = upto.feature
+GROUP BY f.feature"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import history
 from shoplens.plans import history as hplans
-from shoplens.plans import history_sql
+from shoplens.plans import history_sql, marts
 from tests.oracle import assert_same, duck, rows_of_spark
 
 COLS = ["customer_id", "email", "country", "city", "age", "updated_at"]
@@ -172,3 +172,21 @@ def test_closed_versions_keep_their_files(spark, sf_dir, tmp_path):
     after = hplans.HistoryStore(spark, root).table.parts
     assert len(before) > 2 and {k: v for k, v in before.items() if k != "open"}.items() <= after.items()
     assert after["open"] != before["open"] and len(after) > len(before)
+
+
+def test_facts_take_the_version_of_their_time(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    versions = spark.createDataFrame([("a", "x", day(2), day(5)), ("a", "y", day(5), day(7)), ("a", "z", day(9), None)],
+                                     "customer_id string, city string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    facts = [("a", day(d)) for d in (1, 2, 4, 5, 7, 9, 20)] + [("b", day(5)), (None, day(5)), ("a", None), ("a", day(5))]
+    found = history.with_version_at(spark.createDataFrame(facts, "customer_id string, at timestamp_ntz"), versions, "customer_id", "at", ["city"])
+    assert found.columns == ["customer_id", "at", "city", "version_from"]
+    cities = {1: None, 2: "x", 4: "x", 5: "y", 7: None, 9: "z", 20: "z"}
+    assert sorted(((r.customer_id, r.at, r.city) for r in found.collect()), key=str) == sorted(
+        ((c, t, cities[t.day] if c == "a" and t else None) for c, t in facts), key=str)
+
+
+def test_sales_facts_keep_rows_and_revenue(spark, sf_dir):
+    total = lambda rows: tuple(rows.selectExpr("count(*)", "sum(total_revenue)").first())
+    found = hplans.sales_fact_as_of(spark, sf_dir)
+    assert total(found) == total(marts.sales_fact(spark, sf_dir)) and found.where("country IS NOT NULL").count() > 0

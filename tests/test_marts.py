@@ -14,6 +14,7 @@ MARTS = [
     "abc_class_summary", "monthly_revenue", "sales_dynamics", "sales_dynamics_calendar", "customer_recency",
     "ltv_features", "ltv_features_unwrapped", "customer_360", "order_total_reconciliation",
     "orphan_order_lines", "revenue_by_country_monthly", "products_bought_together", "web_sessions",
+    "feature_drift",
 ]
 ORDERED = {"cohort_retention", "daily_sales_kpi", "daily_sales_kpi_per_order", "sales_dynamics",
            "sales_dynamics_calendar"}

@@ -1,10 +1,11 @@
 """Toxicity of text, by a weighted grammar over its clauses.
 
-Each clause is read word by word by small transducers: one recognises insults, one threats, one the
-person they aim at, one negation, and one reported speech. A threat is a sequence of words that may
-each be harmless: who speaks, what they intend, and harm to a target. What the first two find is weighed up
-if a target stands in the clause, and down after a negation or if somebody else is being quoted. A text's
-score joins its worst clause and the sum over all clauses.
+Each clause is read word by word by finite-state transducers. A first one turns words into symbols: a
+speaker, an intent, harm, a target, an insult and so on. The next ones read these symbols. A threat is a
+path such as speaker, intent, harm, target, in that order and near each other, whose words may each be
+harmless. An insult counts in full on a path with a target, and little by itself. What they find passes
+through two more that weigh it down after a negation or in reported speech. A text's score joins its
+worst clause and the sum over all clauses.
 
 The words of the insult transducer and how the sums become a score are learned from labelled texts,
 a bounded number of them, so the lexicon has a fixed largest size.
@@ -13,6 +14,7 @@ a bounded number of them, so the lexicon has a fixed largest size.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,22 +27,46 @@ FIT_ROWS = 20_000  # labelled texts to learn from, at most
 LEXICON = 2_000
 STEMS = (5, 7)  # lengths of the word beginnings that are learned beside whole words
 
-# words that change what an insult or threat in the same clause means
-TARGETS = frozenset("you your yours u du dich dir ihr euch tu te toi vous ton ta usted tú ti vosotros".split())
-NEGATIONS = frozenset("not no never isn't aren't wasn't don't nicht kein keine nie pas jamais aucun nunca ningún".split())
-REPORTS = frozenset("said says wrote called quoted claimed sagte schrieb nannte dit écrit dijo escribió llamó".split())
-# the steps of a threat. Harm is done to a target ("hurt you"), or the target is made to feel it ("make you pay")
-SPEAKERS = frozenset("i we i'll we'll i'm we're ich wir je j nous yo nosotros voy vamos".split())
-INTENTS = frozenset("will shall gonna going i'll we'll werde werden vais allons voy vamos".split())
-HARMS = frozenset("""kill hurt harm beat stab shoot strangle destroy punch smash murder töten umbringen schlagen verletzen erschießen
-tuer frapper blesser détruire matar golpear herir matarte golpearte herirte destruirte""".split())
-CAUSES = frozenset("make making lasse lassen faire haré hacer hacerte".split())
-SUFFERINGS = frozenset("pay suffer regret bleed cry büßen bezahlen leiden payer souffrir regretter pagar sufrir lamentar".split())
-HARMFUL = HARMS | SUFFERINGS
+# the words behind each symbol but insults, which are learned
+SYMBOLS = {
+    "target": "you your yours u du dich dir ihr euch dein deine deinen tu te toi vous ton ta tes votre usted tú ti vosotros",
+    "negation": "not no never isn't aren't wasn't don't won't nicht kein keine nie pas jamais aucun nunca ningún",
+    "report": "said says wrote called quoted claimed sagte schrieb nannte dit écrit dijo escribió llamó",
+    "speaker": "i we they he she ich wir sie er je j nous ils il elle yo nosotros ellos él ella",
+    "intent": "will shall gonna going werde werden wird vais allons va vont",
+    "own intent": "voy vamos van",  # the verb names the speaker, too
+    "harm": """kill hurt harm beat stab shoot strangle destroy punch smash murder burn break cut tuer frapper blesser détruire
+        brûler matar golpear herir destruir quemar romper""",
+    "late harm": "töten umbringen schlagen verletzen erschießen verbrennen verprügeln",  # German puts it last
+    "harm to target": "matarte golpearte herirte destruirte quemarte",
+    "cause": "make making lasse lassen faire hacer",
+    "suffering": "pay suffer regret bleed cry büßen bezahlen leiden payer souffrir regretter pagar sufrir lamentar",
+    "suffering target": "hacerte",
+}
+# paths of the transducers: symbols in order, each with how many other words may stand before it
+_MEANT = [[("speaker", 0), ("intent", 1)], [("own intent", 0)]]
+_DONE = [
+    [("harm", 5), ("target", 1)],  # "will find you and break your legs"
+    [("target", 1), ("late harm", 3)],  # "werde dich morgen umbringen"
+    [("target", 0), ("harm", 0)],  # "vais te tuer"
+    [("harm to target", 2)],  # "voy a matarte"
+    [("cause", 5), ("target", 0), ("suffering", 1)],  # "will make you pay"
+    [("suffering target", 2), ("suffering", 1)],  # "voy a hacerte pagar"
+]
+THREATS = [meant + done for meant in _MEANT for done in _DONE]
+AIMED = [[("target", 0), ("insult", 4)], [("insult", 0), ("target", 1)]]  # "you are such a fool", "fool like you"
 THREAT = 4.0  # as much as a clear insult
-TARGETED, NEGATED, REPORTED = 1.5, 0.4, 0.5
+TARGETED, UNTARGETED, NEGATED, REPORTED = 1.5, 0.2, 0.4, 0.5
 NEGATION_SPAN = 4  # words after a negation that it reaches
 
+_SYMBOLS_OF: dict[str, frozenset[str]] = {}
+for _name, _words in SYMBOLS.items():
+    for _word in _words.split():
+        _SYMBOLS_OF[_word] = _SYMBOLS_OF.get(_word, frozenset()) | {_name}
+HARMFUL = frozenset(w for w, names in _SYMBOLS_OF.items() if names & {"harm", "late harm", "harm to target", "suffering"})
+_SHORT = re.compile(r"\b(i|we|they|he|she|you)'(ll|m|re)\b")
+_FULL = {"ll": "will", "m": "am", "re": "are"}
+
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -60,38 +86,43 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     return {w: float(v) for v, w in strong}
 
 
-def threats(words: list[str]) -> list[int]:
-    """Where in a clause a threat is complete."""
-    found, speaker, intent, harm, cause, target = [], False, False, False, False, False
-    for i, word in enumerate(words):
-        speaker |= word in SPEAKERS
-        intent |= speaker and word in INTENTS
-        harm |= intent and word in HARMS
-        cause |= intent and word in CAUSES
-        target |= word in TARGETS or word.endswith("arte") or word.endswith("irte")
-        if (harm and target) or (cause and target and word in SUFFERINGS):
-            found.append(i)
-            harm = cause = target = False
-    return found
+def matches(paths: list[list[tuple[str, int]]], symbols: list[frozenset[str]]) -> list[tuple[int, int]]:
+    """First and last word of every match of a path. Matches of the same last word count once."""
+    found, active = {}, set()
+    for i, read in enumerate(symbols):
+        after = set()
+        for path, step, waited, first in active | {(p, 0, 0, i) for p in range(len(paths))}:
+            symbol, gap = paths[path][step]
+            if symbol in read:
+                if step + 1 == len(paths[path]):
+                    found[i] = max(first, found.get(i, first))
+                else:
+                    after.add((path, step + 1, 0, first))
+            if step and waited < gap:
+                after.add((path, step, waited + 1, first))
+        active = after
+    return [(first, last) for last, first in found.items()]
 
 
 def clause_weight(words: list[str], lexicon: dict[str, float]) -> float:
     """What the transducers make of one clause."""
-    total, since_negation, aimed, reported = 0.0, NEGATION_SPAN, False, False
-    threatening = threats(words) if not HARMFUL.isdisjoint(words) else ()
-    for i, word in enumerate(words):
-        found = max((lexicon.get(f, 0.0) for f in _forms(word)), default=0.0) + (THREAT if i in threatening else 0.0)
-        if found:
-            total += found * (NEGATED if since_negation < NEGATION_SPAN else 1.0)
-        since_negation = 0 if word in NEGATIONS else since_negation + 1
-        aimed |= word in TARGETS
-        reported |= word in REPORTS
-    return total * (TARGETED if aimed else 1.0) * (REPORTED if reported else 1.0)
+    insults = [max((lexicon.get(f, 0.0) for f in _forms(w)), default=0.0) for w in words]
+    symbols = [_SYMBOLS_OF.get(w, frozenset()) | ({"insult"} if v else set()) for w, v in zip(words, insults)]
+    aimed = {i for match in matches(AIMED, symbols) for i in match} if any(insults) else ()
+    weights = [v * (TARGETED if i in aimed else UNTARGETED) for i, v in enumerate(insults)]
+    if not HARMFUL.isdisjoint(words):
+        for _, last in matches(THREATS, symbols):
+            weights[last] += THREAT * TARGETED
+    total, since_negation = 0.0, NEGATION_SPAN
+    for weight, read in zip(weights, symbols):
+        total += weight * (NEGATED if since_negation < NEGATION_SPAN else 1.0)
+        since_negation = 0 if "negation" in read else since_negation + 1
+    return total * (REPORTED if any("report" in read for read in symbols) else 1.0)
 
 
 def features(text: str, lexicon: dict[str, float]) -> list[float]:
     """The sum over clauses, the worst clause, and both relative to the length of the text."""
-    low = text.lower()
+    low = _SHORT.sub(lambda m: f"{m[1]} {_FULL[m[2]]}", text.lower().replace("\u2019", "'"))
     words = _WORD.findall(low)
     hits = [w for w in set(words) if w in HARMFUL or any(f in lexicon for f in _forms(w))]
     if not hits:
@@ -131,13 +162,13 @@ def score_toxicity(
     chosen = usable.dropDuplicates(["_key"]).orderBy(F.xxhash64("_key"), "_key").limit(fit_rows)
     sample = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.coalesce(F.col(text), F.lit("")).alias("text"), "_label")
 
-    rows = sample.limit(fit_rows).toPandas()
+    rows = sample.limit(fit_rows).toPandas().sort_values(["text", "_label"])  # the order of the table must not matter
     toxic = rows["_label"].to_numpy(dtype=float)
     lexicon, b = {}, None
     if 0 < toxic.sum() < len(toxic):
         texts = rows["text"].tolist()
         # the lexicon comes from one half and the regression from the other, which it has not seen
-        half = np.arange(len(texts)) % 2 == 0
+        half = np.array([zlib.crc32(t.encode()) % 2 == 0 for t in texts])
         parts = [learn_lexicon([t for t, h in zip(texts, side) if h], toxic[side]) for side in (half, ~half)]
         x = np.array([features(t, parts[1] if h else parts[0]) for t, h in zip(texts, half)])
         b = fit_logistic(x, toxic)

@@ -246,14 +246,39 @@ def test_copyright_claims_give_way_to_licences(spark):
 
 def test_threats_need_no_insult():
     # made-up threats and harmless sentences with the same words
-    weigh = lambda clause: toxicity.clause_weight(clause.split(), {})
-    for threat in ("i will find you and make you pay", "i'll hurt you", "ich werde dich umbringen", "je vais te tuer", "voy a matarte"):
-        assert weigh(threat) > 0 and toxicity.features(threat, {})[1] > 0
-    for harmless in ("i will pay you tomorrow", "will you find the way", "they beat us", "i will find you a seat"):
-        assert weigh(harmless) == 0
+    weigh = lambda text: toxicity.features(text, {})[1]
+    for threat in ("i will find you and make you pay", "I'll hurt you", "ich werde dich umbringen", "je vais te tuer", "voy a matarte",
+                   "They are going to kill you", "I am going to find you and break your legs", "I'm gonna burn your house down"):
+        assert weigh(threat) > 0, threat
+    for harmless in ("i will pay you tomorrow", "will you find the way", "they beat us", "i will find you a seat",
+                     "you know I will beat the traffic", "I will visit you and we will kill time", "vamos a golpear la pelota en otra parte"):
+        assert weigh(harmless) == 0, harmless
     assert 0 < weigh("i will never hurt you") < weigh("i will hurt you") > weigh("he said i will hurt you") > 0
 
 
+def test_insults_need_a_target():
+    weigh = lambda clause: toxicity.clause_weight(clause.split(), {"fool": 2.0})
+    assert weigh("you are such a fool") == weigh("a fool like you") > 5 * weigh("a fool")
+    assert weigh("you saw the man who met a fool") == weigh("a fool")
+
+
+def test_toxicity_of_texts_not_learned_from(spark):
+    # made-up texts in random order; a toxic one insults somebody once
+    rng = random.Random(14)
+    def text(toxic):
+        words = [f"w{rng.randrange(200)}" for _ in range(60)]
+        return " ".join(words[:30] + (["you", rng.choice(["fool", "scum", "idiot"])] if toxic else []) + words[30:])
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(800)]
+    def scores(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        return {r.doc_id: r for r in toxicity.score_toxicity(docs.drop("toxic"), docs.drop("text")).collect()}
+    found = scores(rows)
+    held = [r for r in found.values() if r.held_out]
+    assert len(held) > 100 and sum(r.predicted == (r.doc_id % 4 == 0) for r in held) >= 0.95 * len(held)
+    again = scores(rng.sample(rows, len(rows)))
+    assert all(abs(found[i].score - again[i].score) < 1e-9 for i in found)
+
+
 def test_other_languages_have_their_own_usual_text(spark):
     # made-up texts: plain ones, some with many digits, in a common language without a list and in a rare one
     rng = random.Random(11)

@@ -90,16 +90,15 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     links = ranked.select(F.col("_key").alias("_for"), "longest", "place").join(after, "place").drop("place")
 
     # each side of the ring sends only what the other needs: the part of a text that an edit keeps, and
-    # the start of the next text
-    printed = with_fingerprint(rows, "text", "own")
+    # the start of the next text, which gets its fingerprint only once it has met its neighbour
+    met = rows.join(links, F.col("_key") == F.col("_next")).where(F.xxhash64("text") == F.col("pick"))
     heads = (
-        printed.join(links, F.col("_key") == F.col("_next"))
-        .where(F.xxhash64("text") == F.col("pick"))
-        .select("_for", F.substring("text", F.lit(1), F.floor(F.col("longest") / 2).cast("int")).alias("head"), F.col("own").alias("next"))
+        with_fingerprint(met, "text", "next")
+        .select("_for", F.substring("text", F.lit(1), F.floor(F.col("longest") / 2).cast("int")).alias("head"), "next")
         .dropDuplicates(["_for"])
     )
     half = F.floor(F.col("size") / 2).cast("int")
-    starts = printed.withColumn("size", F.length("text")).select(
+    starts = with_fingerprint(rows, "text", "own").withColumn("size", F.length("text")).select(
         "_key", "size", "own", F.substring("text", F.lit(1), F.col("size") - half).alias("start"))
     both = starts.join(heads, F.col("_key") == F.col("_for")).withColumn(
         "edited", F.concat("start", F.substring("head", F.lit(1), half)))

@@ -57,6 +57,19 @@ def test_pages_of_one_template_make_few_pairs(spark):
     assert ngram_join._sharing_rare(sets, 60).count() == 60 * 59 // 2
 
 
+def test_near_misses_are_told_apart_without_their_shingles(spark, monkeypatch):
+    rng = random.Random(8)
+    bases = [_made_up(rng, 300) for _ in range(20)]
+    texts = bases + [_edited(rng, base, 0.06) for base in bases]
+    shingles = [_shingles(t.lower(), 4) for t in texts]
+    assert all(100 * len(a & b) < 85 * len(a | b) for a, b in zip(shingles, shingles[20:]))
+    counted, sharing_rare = [], ngram_join._sharing_rare
+    monkeypatch.setattr(ngram_join, "_sharing_rare", lambda sets, percent: counted.append(sets.count()) or sharing_rare(sets, percent))
+    found = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 40
+    assert counted == [0]
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(6)
     pairs = [(t, _edited(rng, t, share)) for share in (0.0, 0.02, 0.1) for n in (6, 60, 900) for t in [_made_up(rng, n)] * 3]

@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from shoplens.llm import fingerprints, license_scan, ngram_join, packing, perplexity, quality_rules, secret_scan
-from shoplens.llm import source_mixing, token_files, toxicity
+from shoplens.llm import queries, source_mixing, token_files, toxicity
 from shoplens.llm.token_ids import ByteTokenizer, tokenizer_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -250,6 +250,19 @@ def test_licences_are_compared_as_wholes(spark):
     assert found == {i: name for i, (_, _, name) in enumerate(cases)}
 
 
+def test_documents_inherit_the_licence_text_of_their_source(spark, tmp_path):
+    # made-up sources; only the first has a document that is a licence text and nothing else
+    mit = (license_scan.Path(license_scan.__file__).parent / "licences" / "MIT.txt").read_text()
+    code = " ".join(f"let total{i} = price{i} * count{i};" for i in range(40))
+    rows = [(1, f"Copyright (c) 2020 Jane Doe\n\n{mit}", "en", "a"), (2, "some code", "fr", "a"), (3, "Licensed under CC BY 4.0.", "en", "a"),
+            (4, f"{mit}\n{code}", "en", "b"), (5, "some code", "en", "b"), (6, "Released under the MIT License.", "en", "c"), (7, "some code", "en", "c"),
+            (8, mit, "en", None), (9, "some code", "en", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.licence, r.inherited_from) for r in queries.document_licences(spark, str(tmp_path)).collect()}
+    assert found == {1: ("MIT", None), 2: ("MIT", "a"), 3: ("CC-BY-4.0", None), 4: ("MIT", None), 5: (None, None), 6: ("MIT", None),
+                     7: (None, None), 8: ("MIT", None), 9: (None, None)}
+
+
 def test_copyright_claims_give_way_to_licences(spark):
     rows = [(1, "Released under the MIT License.", "r/LICENSE"), (2, "Copyright 2020 Jane Doe. All rights reserved.", "r/a.c"),
             (3, "Copyright 2020 Jane Doe. All rights reserved.", "q/a.c")]

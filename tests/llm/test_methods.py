@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -212,6 +213,20 @@ def test_shuffled_words_are_harder_to_predict(spark):
     assert sum(found[i].kept for i in range(50, 60)) >= 8 and not any(found[i].kept for i in range(60, 70))
 
 
+def test_similar_sets_share_several_keys():
+    rng = np.random.default_rng(3)
+    few = 0
+    for n in range(20, 420):
+        one = rng.integers(0, 2**63, n, dtype=np.uint64)
+        other = np.concatenate([one[n // 9:], rng.integers(0, 2**63, n // 9, dtype=np.uint64)])  # at least 0.8 alike
+        batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([one.view(np.int64), other.view(np.int64)])], ["set", "shingles"])
+        listed = pa.Table.from_batches(ngram_join._keys(80)([batch])).to_pandas()
+        least = ngram_join.least_shared(np.array([n, n]), np.concatenate([one, other]), 80)
+        assert len(set(listed.key[listed.set == 1]) & set(listed.key[listed.set == 2])) >= least.max() >= 1
+        few += least.min() < 2
+    assert few < 100
+
+
 def test_word_probabilities_sum_to_one(spark):
     twos = spark.createDataFrame([(0, a, b, n) for a, b, n in ((1, 1, 1), (1, 2, 3), (1, 3, 2), (2, 1, 1), (3, 3, 5))], "model int, w2 long, w3 long, n long")
     ones = twos.groupBy("model", "w3").agg({"*": "count"}).toDF("model", "w3", "n")

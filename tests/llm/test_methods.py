@@ -148,6 +148,20 @@ def test_ids_of_words_are_those_of_the_text(spark):
         start += len(raw)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    # made-up words in three languages, with marks and line breaks
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choices("aeioubcdéüßñstĀɏ", k=rng.randint(1, 9))) + rng.choice(["", "", ",", ".", "!", ".\nThe"])
+    texts = [" ".join(word() for _ in range(50)) for _ in range(40)]
+    mine, calls = ByteTokenizer(tokenizer_path()), []
+    plain = [mine.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    whole = mine._encode
+    monkeypatch.setattr(mine, "_encode", lambda text: calls.append(text) or whole(text))
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in mine.encode(texts)] == plain
+    assert not calls
+
+
 def test_grammar_weighs_clauses():
     lexicon = {"fool": 2.0}
     weigh = lambda clause: toxicity.clause_weight(clause.split(), lexicon)

@@ -134,6 +134,17 @@ def test_coded_blocks_round_trip():
         assert (token_files.decode_block(data, n, symbols, frequency) == ids).all()
 
 
+def test_files_with_fewer_streams_are_read(spark, tmp_path, monkeypatch):
+    ids = np.arange(3000, dtype="<u4") % 70
+    symbols, frequency = token_files.frequencies(ids)
+    monkeypatch.setattr(token_files, "LANES", 256)
+    data = token_files.encode_block(ids.astype(np.int64), frequency)
+    row = (0, 0, 0, ["7"], [len(ids)], zlib.compress(symbols.tobytes()), zlib.compress(frequency.tobytes()),
+           [(0, len(ids), zlib.crc32(ids.tobytes()))], data)
+    spark.createDataFrame([row], token_files.SEGMENT.replace("lanes int, ", "")).write.parquet(f"{tmp_path}/old")
+    assert [(r.key, bytes(r.ids)) for r in token_files.read_token_files(spark, f"{tmp_path}/old").collect()] == [("7", ids.tobytes())]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_ids_of_words_are_those_of_the_text(spark):
     mine = ByteTokenizer(tokenizer_path())
